@@ -1,0 +1,124 @@
+"""BER (ASN.1 basic encoding rules) reading as built-in Spark expressions.
+
+An SNMPv2c Response has a fixed nesting: message, version, community, PDU,
+request id, error status, error index, varbind list, first varbind, OID and
+value.  Each step reads one tag-length-value item at a byte offset.  The
+helpers here build the column expressions for one step; the decoder in
+``operators.responses`` chains them in successive projections so every step
+is computed once per row and stays inside whole-stage code generation.
+
+Offsets are 0-based byte positions.  A step whose item cannot be read yields
+NULL, and so does every step after it, which is how the first failure is
+found without any branching in Python.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Tags of the items in a Response, from RFC 3416 and X.690.
+TAG_INTEGER = 0x02
+TAG_OCTET_STRING = 0x04
+TAG_OID = 0x06
+TAG_SEQUENCE = 0x30
+TAG_TIMETICKS = 0x43
+TAG_RESPONSE_PDU = 0xA2
+
+# Continuation bytes of a base-128 arc have the high bit set; an arc ends on
+# a byte without it, or at the end of the content when it is left unfinished.
+_ARC_TOKENS = "(?:[89A-F][0-9A-F])*[0-7][0-9A-F]|(?:[89A-F][0-9A-F])+$"
+
+
+def byte_at(digits: Column, pos: Column) -> Column:
+    """Unsigned value of the byte at 0-based ``pos`` of a payload's hex digits; NULL past the end.
+
+    The payload is turned into hex digits once per row; reading a byte is
+    then a substring and a base conversion, without any per-byte copy of
+    the binary value.
+    """
+    return F.conv(F.substring(digits, pos * 2 + 1, F.lit(2)), 16, 10).cast("int")
+
+
+def hex_span(digits: Column, start: Column, length: Column) -> Column:
+    """Hex digits of ``length`` bytes from 0-based ``start``."""
+    return F.substring(digits, start * 2 + 1, length * 2)
+
+
+def read_item(frame: DataFrame, digits: str, size: str, offset: Column, name: str) -> DataFrame:
+    """Add column ``name``: the item starting at ``offset``, read in a few projections.
+
+    The item is ``struct(tag, start, len)`` with its content's start offset
+    and length, or NULL when it does not fit in the datagram.  A length is
+    one byte below 0x80, or 0x81-0x88 followed by that many big-endian bytes;
+    0x80 (indefinite) and longer forms are errors.  Items are bounded by the
+    datagram only, as a receiver that trusts outer lengths would do.
+
+    Each byte is converted once into its own column, since an expression
+    repeated inside conditional branches would be evaluated again.
+    """
+    p = F.col(digits)
+    o, t, b, k, ll = (f"{name}_{x}" for x in "otbkl")
+    s = frame.select("*", offset.cast("bigint").alias(o))
+    s = s.select("*", byte_at(p, F.col(o)).alias(t), byte_at(p, F.col(o) + 1).alias(b))
+    extra = F.when(F.col(b) < 128, F.lit(0)).when((F.col(b) >= 129) & (F.col(b) <= 136), F.col(b) - 128)
+    s = s.select("*", extra.alias(k))
+    long_len = F.when(
+        F.col(k) > 0, F.conv(hex_span(p, F.col(o) + 2, F.col(k)), 16, 10).try_cast("bigint")
+    )
+    s = s.select("*", long_len.alias(ll))
+    length = F.when(F.col(k) == 0, F.col(b).cast("bigint")).otherwise(F.col(ll))
+    start = F.col(o) + 2 + F.col(k)
+    fits = F.col(o).isNotNull() & (F.col(o) + 2 <= F.col(size)) & length.isNotNull() & (start + length <= F.col(size))
+    item = F.when(fits, F.struct(F.col(t).alias("tag"), start.alias("start"), length.alias("len")))
+    return s.select("*", item.alias(name)).drop(o, t, b, k, ll)
+
+
+def item_end(item: Column) -> Column:
+    """Offset just past an item's content."""
+    return item["start"] + item["len"]
+
+
+def signed_content(digits: Column, start: Column, length: Column) -> Column:
+    """Two's-complement value of 1 to 8 content bytes (undefined otherwise)."""
+    span = hex_span(digits, start, length)
+    fill = F.when(F.substring(span, 1, 1) >= "8", F.lit("F")).otherwise(F.lit("0"))
+    return F.conv(F.lpad(span, 16, fill), 16, -10).cast("bigint")
+
+
+def integer_item(digits: Column, item: Column) -> Column:
+    """Value of an INTEGER item of 1 to 8 bytes, else NULL."""
+    good = (item["tag"] == TAG_INTEGER) & (item["len"] >= 1) & (item["len"] <= 8)
+    return F.when(good, signed_content(digits, item["start"], item["len"]))
+
+
+def content(payload: Column, item: Column) -> Column:
+    """The content bytes of an item."""
+    return F.substring(payload, item["start"] + 1, item["len"])
+
+
+def oid_text_from_hex(digits: Column) -> Column:
+    """Dotted text of an OBJECT IDENTIFIER from the hex digits of its content.
+
+    The first byte splits as ``b div 40`` and ``b mod 40``; later arcs are
+    base 128 and wrap at 32 bits, and an unfinished last arc is kept.  Only
+    the low 32 bits survive wrapping, so an arc needs just its last five
+    bytes.
+    """
+    first = F.conv(F.substring(digits, 1, 2), 16, 10).cast("bigint")
+    rest = F.substring(digits, 3, 1 << 30)
+    tokens = F.regexp_extract_all(rest, F.lit(_ARC_TOKENS), 0)
+
+    def arc(token: Column) -> Column:
+        last5 = F.lpad(F.substring(token, -10, 10), 10, "0")
+        value = F.lit(0).cast("bigint")
+        for i in range(5):
+            b = F.conv(F.substring(last5, 2 * i + 1, 2), 16, 10).cast("bigint")
+            value = value + F.shiftleft(F.pmod(b, F.lit(128)), 7 * (4 - i))
+        return F.pmod(value, F.lit(1 << 32)).cast("string")
+
+    head = F.concat(
+        F.floor(first / 40).cast("string"), F.lit("."), F.pmod(first, F.lit(40)).cast("string")
+    )
+    tail = F.array_join(F.transform(tokens, arc), ".")
+    return F.when(rest == "", head).otherwise(F.concat(head, F.lit("."), tail))
