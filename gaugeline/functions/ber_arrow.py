@@ -8,7 +8,14 @@ loop body is a handful of integer operations per item.
 
 from __future__ import annotations
 
+import sys
+
 import pyarrow as pa
+from pyspark import cloudpickle
+
+# Ship this module's functions to Python workers by value, so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DECODED_ARROW_FIELDS = [
     ("status", pa.string()),

@@ -108,7 +108,7 @@ def format_g10(x: Column) -> Column:
     d = sig.try_cast("bigint")
 
     def pow2(n: Column) -> Column:
-        return F.shiftleft(F.lit(1).cast("bigint"), n).cast("decimal(38,0)")
+        return F.pow(F.lit(2.0), n.cast("double")).cast("bigint").cast("decimal(38,0)")
 
     def pow5(n: Column) -> Column:
         return F.pow(F.lit(5.0), n.cast("double")).cast("bigint").cast("decimal(38,0)")

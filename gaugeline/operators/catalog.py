@@ -231,3 +231,100 @@ def targets_without_oids(resolved_targets: DataFrame, capped: DataFrame) -> Data
     valid = resolved_targets.filter(F.col("reason").isNull())
     lists = capped.select("watchlist_id").distinct()
     return valid.join(lists, "watchlist_id", "left_anti")
+
+
+# Reference SQL (DuckDB dialect) over tables registered as views by their names.
+
+WATCHLIST_SCAN_SQL = r"""
+SELECT watchlist_id, line_no, text
+FROM (
+    SELECT watchlist_id, line_no,
+           regexp_replace(regexp_replace(line, '\r$', ''), '^[ \t]+', '') AS text
+    FROM watchlist_lines
+)
+WHERE text <> '' AND NOT starts_with(text, '#')
+"""
+
+OID_VALIDATE_SQL = r"""
+WITH scanned AS (""" + WATCHLIST_SCAN_SQL + r"""),
+shaped AS (
+    SELECT *, regexp_full_match(text, '[0-9]+([.][0-9]+){0,63}') AS ok_shape FROM scanned
+),
+parsed AS (
+    SELECT *,
+           CASE WHEN ok_shape THEN list_transform(string_split(text, '.'),
+                lambda x: CASE WHEN length(ltrim(x, '0')) > 10 THEN NULL
+                          ELSE CAST(coalesce(nullif(ltrim(x, '0'), ''), '0') AS BIGINT) END) END AS a
+    FROM shaped
+),
+judged AS (
+    SELECT *,
+           CASE WHEN a IS NULL OR list_count(a) <> len(a) OR list_max(a) > 4294967295 THEN 'invalid_oid'
+                WHEN len(a) = 1 AND a[1] = 0 THEN 'invalid_oid'
+                WHEN a[len(a)] <> 0 THEN 'not_scalar' END AS reason
+    FROM parsed
+)
+SELECT watchlist_id, line_no, text,
+       CASE WHEN reason IS NULL THEN array_to_string(list_transform(a, lambda x: CAST(x AS VARCHAR)), '.') END AS oid,
+       CASE WHEN reason IS NULL THEN a END AS arcs,
+       reason
+FROM judged
+"""
+
+WATCHLIST_CAP_SQL = r"""
+SELECT watchlist_id, ordinal, line_no, oid, arcs
+FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY watchlist_id ORDER BY line_no) AS INTEGER) AS ordinal
+    FROM (""" + OID_VALIDATE_SQL + r""")
+    WHERE reason IS NULL
+)
+WHERE ordinal <= 128
+"""
+
+TARGET_RESOLVE_SQL = r"""
+WITH t AS (
+    SELECT target_id, host, coalesce(port, 161) AS port, coalesce(community, 'public') AS community,
+           watchlist_id, mapping_id, endpoint_url,
+           coalesce(interval_s, 10) AS interval_s, coalesce(retries, 2) AS retries,
+           coalesce(timeout_ms, 1000) AS timeout_ms,
+           strpos(endpoint_url, '://') AS sep
+    FROM targets
+),
+u AS (
+    SELECT *,
+           CASE WHEN sep > 0 THEN substr(endpoint_url, 1, sep - 1) END AS scheme,
+           CASE WHEN sep > 0 THEN substr(endpoint_url, sep + 3) END AS rest
+    FROM t
+),
+v AS (
+    SELECT *,
+           CASE WHEN strpos(rest, '/') > 0 THEN substr(rest, 1, strpos(rest, '/') - 1) ELSE rest END AS hostport,
+           CASE WHEN strpos(rest, '/') > 0 THEN substr(rest, strpos(rest, '/')) ELSE '/' END AS path
+    FROM u
+),
+w AS (
+    SELECT *,
+           CASE WHEN strpos(hostport, ':') > 0 THEN substr(hostport, 1, strpos(hostport, ':') - 1) ELSE hostport END AS ep_host,
+           CASE WHEN strpos(hostport, ':') > 0
+                THEN coalesce(TRY_CAST(nullif(ltrim(regexp_extract(substr(hostport, strpos(hostport, ':') + 1), '^[0-9]*'), '0'), '') AS BIGINT), 0)
+                WHEN scheme = 'https' THEN 443 ELSE 80 END AS ep_port
+    FROM v
+),
+r AS (
+    SELECT *,
+           CASE WHEN host IS NULL OR host = '' THEN 'missing_host'
+                WHEN watchlist_id IS NULL OR watchlist_id = '' THEN 'missing_watchlist'
+                WHEN endpoint_url IS NULL OR endpoint_url = '' THEN 'missing_endpoint'
+                WHEN interval_s <= 0 THEN 'bad_interval'
+                WHEN sep = 0 OR strlen(scheme) > 7 OR ep_host = '' OR ep_port < 1 OR ep_port > 65535
+                     OR ep_port IS NULL THEN 'invalid_endpoint' END AS reason
+    FROM w
+)
+SELECT target_id, host, port, community, watchlist_id, mapping_id, interval_s, retries, timeout_ms,
+       CASE WHEN reason IS NULL THEN scheme END AS endpoint_scheme,
+       CASE WHEN reason IS NULL THEN ep_host END AS endpoint_host,
+       CASE WHEN reason IS NULL THEN CAST(ep_port AS INTEGER) END AS endpoint_port,
+       CASE WHEN reason IS NULL THEN path END AS endpoint_path,
+       reason
+FROM r
+"""

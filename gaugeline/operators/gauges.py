@@ -127,3 +127,18 @@ POINT_COLUMNS = ("poll_id", "target_id", "name", "unit", "value", "time_unix_nan
 def points_of(rows: DataFrame) -> DataFrame:
     """The gauge points among ``point_rows`` output."""
     return rows.filter(F.col("reason").isNull()).select(*POINT_COLUMNS)
+
+
+def poll_fates(resolved: DataFrame) -> DataFrame:
+    """Add ``fate`` to every resolved poll: ``point``, or why it gave no point.
+
+    The fate needs no mapping lookup: it follows from the outcome, the value
+    tag and whether the number is finite.
+    """
+    ok = F.col("outcome") == "ok"
+    typed = resolved.withColumn(
+        "reason",
+        F.when(~ok, F.col("outcome")).when(~F.col("value_tag").isin(*SUPPORTED_TAGS), F.lit("unsupported_type")),
+    )
+    valued = with_gauge_value(typed)
+    return valued.withColumn("fate", F.coalesce(F.col("reason"), F.lit("point")))

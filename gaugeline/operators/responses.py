@@ -218,12 +218,13 @@ def decisive(status: Column, id_match: Column) -> Column:
     )
 
 
-def resolve_matched(matched: DataFrame) -> DataFrame:
+def resolve_matched(matched: DataFrame, keys: tuple[str, ...] = ("poll_id",)) -> DataFrame:
     """Reduce matched attempts to one row per poll.
 
     Keeps the poll columns, ``outcome``, ``winning_attempt``, ``recv_ts``,
-    ``attempts`` and the winning attempt's decoded fields.  The grouping key
-    is the join key, so no new shuffle is needed.
+    ``attempts``, ``timeouts``, ``stale_replies`` and the winning attempt's
+    decoded fields.  The grouping key is the join key, so no new shuffle is
+    needed.  Streams add their event-time column to ``keys``.
     """
     order = F.when(decisive(F.col("status"), F.col("id_match")), F.col("attempt"))
     winner = F.struct(
@@ -231,15 +232,13 @@ def resolve_matched(matched: DataFrame) -> DataFrame:
         F.col("recv_ts").alias("recv_ts"),
         *[F.col(c).alias(c) for c in DECODED_COLUMNS],
     )
-    g = matched.groupBy("poll_id").agg(
-        F.first("target_id").alias("target_id"),
-        F.first("mapping_id").alias("mapping_id"),
-        F.first("requested_oid").alias("requested_oid"),
-        F.first("request_id").alias("request_id"),
-        F.first("retries").alias("retries"),
-        F.first("poll_ts").alias("poll_ts"),
+    poll_cols = [c for c in ("target_id", "mapping_id", "requested_oid", "request_id", "retries", "poll_ts") if c not in keys]
+    g = matched.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in poll_cols],
         F.min_by(winner, order).alias("_w"),
         F.count("attempt").alias("attempts"),
+        F.sum(F.when(F.col("status") == "timeout", 1).otherwise(0)).alias("timeouts"),
+        F.sum(F.when(F.col("id_match") == F.lit(False), 1).otherwise(0)).alias("stale_replies"),
     )
     outcome = (
         F.when(F.col("_w").isNotNull(), F.col("_w.status"))
@@ -247,17 +246,14 @@ def resolve_matched(matched: DataFrame) -> DataFrame:
         .otherwise(F.lit("no_capture"))
     )
     return g.select(
-        "poll_id",
-        "target_id",
-        "mapping_id",
-        "requested_oid",
-        "request_id",
-        "retries",
-        "poll_ts",
+        *keys,
+        *poll_cols,
         outcome.alias("outcome"),
         F.col("_w.attempt").alias("winning_attempt"),
         F.col("_w.recv_ts").alias("recv_ts"),
         "attempts",
+        "timeouts",
+        "stale_replies",
         *[F.col("_w")[c].alias(c) for c in DECODED_COLUMNS],
     )
 

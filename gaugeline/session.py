@@ -50,3 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), "gaugeline", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def ensure_checkpointing(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write under the session's checkpoint folder."""
+    if spark.sparkContext.getCheckpointDir():
+        return
+    spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
