@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import oidurl
 from gaugeline.operators.gauges import sized_broadcast
+from gaugeline.functions.plan import fence
 
 WATCHLIST_LIMIT = 128
 
@@ -111,7 +112,7 @@ def parse_mapping_files(files: DataFrame) -> DataFrame:
     kept in file order; a field repeated in one entry keeps its last value.
     """
     parsed = F.from_json(F.col("body"), _ENTRY_SCHEMA, _STRICT_JSON)
-    s = files.select("mapping_id", "body", parsed.alias("_m"))
+    s = fence(files.select("mapping_id", parsed.alias("_m")))
 
     def is_text(v):
         return v.isNull() | (F.schema_of_variant(v) == "STRING")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import numbers
+from gaugeline.functions.plan import fence
 from gaugeline.functions.timecols import epoch_nanos
 
 INTEGER = 2
@@ -19,18 +20,23 @@ OCTET_STRING = 4
 TIMETICKS = 67
 SUPPORTED_TAGS = (INTEGER, OCTET_STRING, TIMETICKS)
 
-# Dimension tables up to this many rows are broadcast to the join.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Dimension tables whose planned size is at most this many bytes are broadcast.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+def planned_size_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``, from file sizes and operator statistics."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    Counting a dimension table is cheap; beyond the limit the join falls back
-    to a shuffled sort-merge join instead of shipping a large table to every
-    executor.
+
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when its planned size is at most ``max_bytes``, else ``df`` unchanged.
+
+    The estimate comes from the files under the plan, so checking it runs no
+    job.  Beyond the limit the join stays a shuffled sort-merge join instead
+    of shipping a large table to every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if planned_size_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 
@@ -108,13 +114,24 @@ def with_metric_naming(joined: DataFrame) -> DataFrame:
     ).withColumn("unit", metric_unit(F.col("mapped_name"), F.col("mapped_unit"), F.col("value_tag")))
 
 
+def with_poll_reason(resolved: DataFrame) -> DataFrame:
+    """Add ``reason`` to every resolved poll: its failed outcome, unsupported_type, or NULL."""
+    return resolved.withColumn(
+        "reason",
+        F.when(F.col("outcome") != "ok", F.col("outcome")).when(
+            ~F.col("value_tag").isin(*SUPPORTED_TAGS), F.lit("unsupported_type")
+        ),
+    )
+
+
 def point_rows(resolved: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Every ``ok`` poll carried through typing, conversion, mapping and naming.
+    """Every resolved poll carried through typing, conversion, mapping and naming, in one pass.
 
-    One pass: rows keep a ``reason`` (unsupported_type or non_finite) so the
-    ledger can report them, and the points are the rows whose reason is NULL.
+    ``reason`` is NULL for a gauge point, else why the poll gives none: the
+    failed outcome, unsupported_type or non_finite.  One pass serves both
+    the points and the ledger, so the replies are decoded once.
     """
-    valued = with_gauge_value(with_type_reason(varbinds(resolved)))
+    valued = fence(with_gauge_value(with_poll_reason(resolved)))
     named = with_metric_naming(join_mapping(valued, mapping))
     return named.withColumn(
         "time_unix_nano", F.when(F.col("reason").isNull(), epoch_nanos(F.col("recv_ts")))
@@ -135,10 +152,5 @@ def poll_fates(resolved: DataFrame) -> DataFrame:
     The fate needs no mapping lookup: it follows from the outcome, the value
     tag and whether the number is finite.
     """
-    ok = F.col("outcome") == "ok"
-    typed = resolved.withColumn(
-        "reason",
-        F.when(~ok, F.col("outcome")).when(~F.col("value_tag").isin(*SUPPORTED_TAGS), F.lit("unsupported_type")),
-    )
-    valued = with_gauge_value(typed)
+    valued = with_gauge_value(with_poll_reason(resolved))
     return valued.withColumn("fate", F.coalesce(F.col("reason"), F.lit("point")))

@@ -61,19 +61,16 @@ def mapping_rejects(bad_files: DataFrame) -> DataFrame:
     )
 
 
-def poll_rejects(resolved: DataFrame, point_rows: DataFrame) -> DataFrame:
+def poll_rejects(point_rows: DataFrame) -> DataFrame:
     """Polls that give no point: a failed outcome, an unsupported type or a non-finite value."""
-    failed = resolved.filter(F.col("outcome") != "ok")
-    a = _rows(
-        failed, "poll", F.col("poll_id"), F.col("outcome"),
-        F.concat(F.lit("attempts "), F.col("attempts").cast("string")),
-    )
     rejected = point_rows.filter(F.col("reason").isNotNull())
-    b = _rows(
-        rejected, "poll", F.col("poll_id"), F.col("reason"),
-        F.concat(F.lit("value tag "), F.col("value_tag").cast("string"), F.lit(" oid "), F.col("oid")),
+    detail = F.concat_ws(
+        " ",
+        F.lit("attempts"), F.col("attempts").cast("string"),
+        F.when(F.col("value_tag").isNotNull(), F.concat(F.lit("value tag "), F.col("value_tag").cast("string"))),
+        F.when(F.col("oid").isNotNull(), F.concat(F.lit("oid "), F.col("oid"))),
     )
-    return a.unionByName(b)
+    return _rows(rejected, "poll", F.col("poll_id"), F.col("reason"), detail)
 
 
 def export_rejects(unaddressed_points: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugeline.functions import ber, ber_arrow
+from gaugeline.functions.plan import fence
 
 # Failures of the envelope end the poll whatever the request id says.
 ENVELOPE_FAILURES = (
@@ -45,15 +46,6 @@ DECODED_COLUMNS = (
 )
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Stop the optimizer from copying expensive projections into filters.
-
-    Filters above a projection are rewritten in terms of its expressions; a
-    generator in between keeps the decoder computed once per row.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def decode_payloads(
     df: DataFrame, payload: str = "payload", keep_community: bool = False, engine: str = "arrow"
 ) -> DataFrame:
@@ -198,7 +190,11 @@ def match_attempts(polls: DataFrame, decoded: DataFrame) -> DataFrame:
     ``no_capture`` and NULL attempt.
     """
     att = decoded.drop("target_id", "ingest_ts", "payload")
-    joined = distinct_polls(polls).join(att, "poll_id", "left")
+    # Both sides are already hash-partitioned on poll_id: a sort-merge join
+    # needs no further shuffle and leaves rows sorted for the per-poll
+    # aggregation, where broadcasting the decoded replies would copy the
+    # largest table to every executor.
+    joined = distinct_polls(polls).join(att.hint("merge"), "poll_id", "left")
     return joined.withColumn("status", F.coalesce(F.col("status"), F.lit("no_capture"))).withColumn(
         "id_match",
         F.when(F.col("response_id").isNotNull(), F.col("response_id") == F.col("request_id")),

@@ -89,7 +89,7 @@ class Fleet:
             ledger.no_oid_rejects(catalog.targets_without_oids(self.targets, self.capped)),
             ledger.watchlist_rejects(self.validated, self.overflow),
             ledger.mapping_rejects(self.bad_mappings),
-            ledger.poll_rejects(self.resolved, self.point_rows),
+            ledger.poll_rejects(self.point_rows),
         ]
 
     @cached_property

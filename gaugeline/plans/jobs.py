@@ -64,25 +64,36 @@ def _attempt_dir(table_dir: str, label: str) -> str:
 # Export cycle.
 
 
+RESULT_COLUMNS = (
+    "poll_id", "target_id", "name", "unit", "value", "time_unix_nano", "reason", "attempts", "value_tag", "oid",
+)
+
+
 def fleet_export(spark: SparkSession, tables_dir: str, out_dir: str, engine: str = "arrow") -> DataFrame:
     """The whole batch cycle: validate inputs, render documents per endpoint, write the ledger.
 
-    Writes ``documents`` (partitioned by endpoint scheme, host and port) and
-    ``ledger`` under a fresh attempt folder of ``out_dir``, then commits it.
-    A rerun on the same input writes the same rows to a new attempt and
-    becomes the committed output; nothing is appended twice.  Returns the
-    committed documents.
+    Every poll is decoded and settled once, into a ``poll_results`` table
+    written under a fresh attempt folder of ``out_dir``; documents
+    (partitioned by endpoint scheme, host and port) and the full ledger are
+    then derived from that table, and the attempt is committed.  A rerun on
+    the same input writes the same rows to a new attempt and becomes the
+    committed output; nothing is appended twice.  Returns the committed
+    documents.
     """
     f = Fleet(spark, tables_dir, engine=engine)
-    docs = addressed_documents(f.points, f.targets)
-    valid_ids = gauges.sized_broadcast(f.targets.filter(F.col("reason").isNull()).select("target_id"))
-    unaddressed = f.points.join(valid_ids, "target_id", "left_anti")
-    full_ledger = ledger.failure_ledger(*f.ledger_parts(), ledger.export_rejects(unaddressed))
     attempt = _attempt_dir(out_dir, "cycle")
+    results_path = os.path.join(attempt, "poll_results")
+    f.point_rows.select(*RESULT_COLUMNS).write.mode("errorifexists").parquet(results_path)
+    results = spark.read.parquet(results_path)
+    points = results.filter(F.col("reason").isNull()).select(*gauges.POINT_COLUMNS)
+    docs = addressed_documents(points, f.targets)
+    valid_ids = gauges.sized_broadcast(f.targets.filter(F.col("reason").isNull()).select("target_id"))
+    unaddressed = points.join(valid_ids, "target_id", "left_anti")
+    parts = f.ledger_parts()[:-1] + [ledger.poll_rejects(results), ledger.export_rejects(unaddressed)]
     docs.write.mode("errorifexists").partitionBy("endpoint_scheme", "endpoint_host", "endpoint_port").parquet(
         os.path.join(attempt, "documents")
     )
-    full_ledger.write.mode("errorifexists").parquet(os.path.join(attempt, "ledger"))
+    ledger.failure_ledger(*parts).write.mode("errorifexists").parquet(os.path.join(attempt, "ledger"))
     seq = len(committed(out_dir))
     commit(out_dir, seq, {"attempt": attempt})
     return read_export(spark, out_dir)
