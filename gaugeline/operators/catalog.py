@@ -7,11 +7,12 @@ in a separate list of bad files) so the failure ledger can report them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import oidurl
 from gaugeline.operators.gauges import sized_broadcast
+from gaugeline.operators.series import with_ordinal
 from gaugeline.functions.plan import fence
 
 WATCHLIST_LIMIT = 128
@@ -41,21 +42,18 @@ def watchlist_scan_files(spark, path: str) -> DataFrame:
     """Read OID list text files as ``watchlist_lines`` rows (one row per physical line).
 
     ``watchlist_id`` is the file path and ``line_no`` the 1-based line number.
-    Each file is read whole so line numbers follow file order.
+    Each file is read whole so line numbers follow file order; a final
+    newline does not start another line.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("watchlist_id"), F.col("value")
+        F.input_file_name().alias("watchlist_id"), F.split(F.col("value"), "\n", -1).alias("_lines")
     )
     parts = files.select(
-        "watchlist_id",
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
+        "watchlist_id", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("pos", "line")
     )
-    # A final newline does not start another line.
-    last = F.max("pos").over(Window.partitionBy("watchlist_id"))
-    return (
-        parts.withColumn("_last", last)
-        .filter(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
-        .select("watchlist_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
+    return parts.filter(~last_empty).select(
+        "watchlist_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
 
 
@@ -78,12 +76,17 @@ def oid_validate(scanned: DataFrame) -> DataFrame:
     )
 
 
+# Lines per bucket when numbering a list's valid lines; a huge list is
+# numbered bucket by bucket in parallel.
+ORDINAL_BUCKET_LINES = 100_000
+
+
 def valid_ordinals(validated: DataFrame) -> DataFrame:
     """Valid lines numbered 1, 2, ... in line order within each list."""
-    w = Window.partitionBy("watchlist_id").orderBy("line_no")
-    return validated.filter(F.col("reason").isNull()).withColumn(
-        "ordinal", F.row_number().over(w).cast("int")
-    )
+    valid = validated.filter(F.col("reason").isNull())
+    bucket = F.floor(F.col("line_no") / F.lit(ORDINAL_BUCKET_LINES))
+    numbered = with_ordinal(valid, ["watchlist_id"], ["line_no"], bucket)
+    return numbered.withColumn("ordinal", F.col("ordinal").cast("int"))
 
 
 def watchlist_cap(validated: DataFrame, limit: int = WATCHLIST_LIMIT) -> DataFrame:

@@ -300,7 +300,7 @@ def poll_schedule_drift(polls: DataFrame, resolved_targets: DataFrame) -> DataFr
         F.max("_gap").alias("max_gap_s"),
     )
     avg_gap = F.when(F.col("polls") > 1, seconds_between(F.col("_last"), F.col("_first")) / (F.col("polls") - 1))
-    conf = resolved_targets.select("target_id", "interval_s")
+    conf = sized_broadcast(resolved_targets.select("target_id", "interval_s"))
     return g.join(conf, "target_id", "left").select(
         "target_id", "requested_oid", "polls", avg_gap.alias("avg_gap_s"), "max_gap_s", "interval_s"
     )
@@ -416,10 +416,10 @@ def gauge_value_quantiles(points: DataFrame) -> DataFrame:
 
 
 def _interval_of(resolved_targets: DataFrame) -> DataFrame:
-    return resolved_targets.select(
+    return sized_broadcast(resolved_targets.select(
         "target_id",
         F.when(F.col("interval_s") > 0, F.col("interval_s")).otherwise(F.lit(DEFAULT_INTERVAL_S)).alias("_interval"),
-    )
+    ))
 
 
 def point_gaps(points: DataFrame, resolved_targets: DataFrame, factor: float = 3.0) -> DataFrame:
