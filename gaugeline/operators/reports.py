@@ -440,11 +440,11 @@ def point_gaps(points: DataFrame, resolved_targets: DataFrame, factor: float = 3
 
 def silent_series(points: DataFrame, resolved_targets: DataFrame, factor: float = 3.0) -> DataFrame:
     """Series whose last point is more than ``factor`` intervals before the newest point overall."""
-    newest = points.agg(F.max("time_unix_nano").alias("t")).first()["t"]
     last = points.groupBy("target_id", "name").agg(F.max("time_unix_nano").alias("last_time_unix_nano"))
+    newest = last.select(F.max("last_time_unix_nano")).scalar()
     j = last.join(_interval_of(resolved_targets), "target_id", "left")
     interval = F.coalesce(F.col("_interval"), F.lit(DEFAULT_INTERVAL_S))
-    silent = (F.lit(newest) - F.col("last_time_unix_nano")) / F.lit(1e9)
+    silent = (newest - F.col("last_time_unix_nano")) / F.lit(1e9)
     return j.filter(silent > F.lit(factor) * interval).select(
         "target_id", "name", "last_time_unix_nano", silent.alias("silent_s")
     )
