@@ -591,3 +591,41 @@ SELECT target_id, request_id, list_sort(list(poll_id)) AS poll_ids, min(gap) AS
 FROM x
 GROUP BY 1, 2
 """
+
+
+def capture_ingest_lag(captures: DataFrame, late_after_s: int = LATE_AFTER_S) -> DataFrame:
+    """Per target and UTC day of receipt: how long captures took to land, to size a stream's delay.
+
+    ``p50_s`` and ``p99_s`` are approximate percentiles of ingest minus
+    receive time (rank error at most n / 10,000); ``late`` counts captures
+    that landed more than ``late_after_s`` seconds after their receipt.
+    """
+    d = captures.distinct().select(
+        "target_id", utc_day(F.col("recv_ts")).alias("day"),
+        seconds_between(F.col("ingest_ts"), F.col("recv_ts")).alias("_lag"),
+    )
+    q = F.percentile_approx("_lag", [0.5, 0.99], QUANTILE_ACCURACY)
+    g = d.groupBy("target_id", "day").agg(
+        F.count("*").alias("captures"),
+        q.alias("_q"),
+        F.max("_lag").alias("max_s"),
+        F.sum(F.when(F.col("_lag") > late_after_s, 1).otherwise(0)).cast("long").alias("late"),
+    )
+    return g.select("target_id", "day", "captures", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p99_s"), "max_s", "late")
+
+
+def metric_catalog(points: DataFrame) -> DataFrame:
+    """One row per metric name: the units it was exported with, its series, targets and time span."""
+    per_series = points.groupBy("name", "target_id").agg(
+        F.count("*").alias("_n"),
+        F.min("time_unix_nano").alias("_first"),
+        F.max("time_unix_nano").alias("_last"),
+    )
+    units = points.select("name", "unit").distinct().groupBy("name").agg(F.array_sort(F.collect_list("unit")).alias("units"))
+    g = per_series.groupBy("name").agg(
+        F.count("*").alias("targets"),
+        F.sum("_n").alias("points"),
+        F.min("_first").alias("first_time_unix_nano"),
+        F.max("_last").alias("last_time_unix_nano"),
+    )
+    return g.join(units, "name").select("name", "units", "targets", "points", "first_time_unix_nano", "last_time_unix_nano")

@@ -316,3 +316,13 @@ def uptime_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gauge_anomaly_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points far from their series' usual level."""
     return identity.gauge_anomaly_flags(Fleet(spark, tables_dir).points)
+
+
+def capture_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long captures took to land, per target and day."""
+    return reports.capture_ingest_lag(Fleet(spark, tables_dir).tables.captures)
+
+
+def metric_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exported metric name with its units, targets and time span."""
+    return reports.metric_catalog(Fleet(spark, tables_dir).points)
