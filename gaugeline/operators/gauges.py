@@ -20,23 +20,20 @@ OCTET_STRING = 4
 TIMETICKS = 67
 SUPPORTED_TAGS = (INTEGER, OCTET_STRING, TIMETICKS)
 
-# Dimension tables whose planned size is at most this many bytes are broadcast.
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+# Dimension tables of at most this many rows are broadcast to their join.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def planned_size_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``, from file sizes and operator statistics."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
 
-
-def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its planned size is at most ``max_bytes``, else ``df`` unchanged.
-
-    The estimate comes from the files under the plan, so checking it runs no
-    job.  Beyond the limit the join stays a shuffled sort-merge join instead
-    of shipping a large table to every executor.
+    The row count is a proven bound, unlike the optimizer's size estimate;
+    counting stops after ``max_rows + 1`` rows, so the check stays cheap for
+    the dimension tables it is meant for.  Beyond the limit the join stays a
+    shuffled sort-merge join instead of shipping a large table to every
+    executor.
     """
-    if planned_size_bytes(df) <= max_bytes:
+    if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -1,66 +1,29 @@
 """Batch jobs that write tables: the export cycle, capture ingest, point upserts and delivery.
 
-Each job takes table locations and an output folder.  Outputs that must
-survive a crash are written to a fresh folder per attempt and made visible
-by a small commit record written afterwards; readers only look at
-committed folders, so a crashed attempt leaves nothing half-visible and a
-rerun never duplicates rows.
+Each job takes table locations and an output folder.  Outputs are written
+to a fresh folder per attempt and made visible by a commit record written
+afterwards (``plans.commits``); readers only look at committed folders, so
+a crashed attempt leaves nothing half-visible and a rerun never duplicates
+rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.timecols import utc_day
 from gaugeline.operators import gauges, ledger, otlp, responses
+from gaugeline.plans.commits import attempt_dir as _attempt_dir
+from gaugeline.plans.commits import commit, committed, read_parquet_or_empty
 from gaugeline.plans.fleet import Fleet
 from gaugeline.session import new_work_dir
-from gaugeline.sources.tables import CAPTURES, POLLS, SCHEMAS, Tables
+from gaugeline.sources.tables import CAPTURES, POLLS, Tables, table_path
 from gaugeline.streaming.polls import EXPORT_COLUMNS, addressed_documents
 
-# Commit records.
-
-
-def _commit_dir(table_dir: str) -> str:
-    return os.path.join(table_dir, "_commits")
-
-
-def committed(table_dir: str) -> list[dict]:
-    """Commit records of a table folder, in commit order."""
-    d = _commit_dir(table_dir)
-    if not os.path.isdir(d):
-        return []
-    out = []
-    for name in sorted(os.listdir(d)):
-        if name.endswith(".json"):
-            with open(os.path.join(d, name), encoding="utf-8") as fh:
-                out.append(json.load(fh))
-    return out
-
-
-def commit(table_dir: str, seq: int, record: dict) -> None:
-    """Write commit record ``seq`` once; an existing record wins."""
-    d = _commit_dir(table_dir)
-    os.makedirs(d, exist_ok=True)
-    path = os.path.join(d, f"{seq:012d}.json")
-    if os.path.exists(path):
-        return
-    tmp = os.path.join(d, f".{seq:012d}-{uuid.uuid4().hex}.tmp")
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump(record, fh)
-    os.replace(tmp, path)
-
-
-def _attempt_dir(table_dir: str, label: str) -> str:
-    return os.path.join(table_dir, f"{label}-{uuid.uuid4().hex[:12]}")
-
-
 # Export cycle.
 
 
@@ -94,13 +57,12 @@ def fleet_export(spark: SparkSession, tables_dir: str, out_dir: str, engine: str
         os.path.join(attempt, "documents")
     )
     ledger.failure_ledger(*parts).write.mode("errorifexists").parquet(os.path.join(attempt, "ledger"))
-    seq = len(committed(out_dir))
-    commit(out_dir, seq, {"attempt": attempt})
+    commit(spark, out_dir, len(committed(spark, out_dir)), attempt)
     return read_export(spark, out_dir)
 
 
-def _latest_attempt(table_dir: str) -> str:
-    records = committed(table_dir)
+def _latest_attempt(spark: SparkSession, table_dir: str) -> str:
+    records = committed(spark, table_dir)
     if not records:
         raise FileNotFoundError(f"no committed output under {table_dir}")
     return records[-1]["attempt"]
@@ -108,13 +70,13 @@ def _latest_attempt(table_dir: str) -> str:
 
 def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
     """The committed documents of the newest export cycle."""
-    path = os.path.join(_latest_attempt(out_dir), "documents")
+    path = os.path.join(_latest_attempt(spark, out_dir), "documents")
     return spark.read.option("basePath", path).parquet(path).select(*EXPORT_COLUMNS)
 
 
 def read_export_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """The committed failure ledger of the newest export cycle."""
-    return spark.read.parquet(os.path.join(_latest_attempt(out_dir), "ledger"))
+    return spark.read.parquet(os.path.join(_latest_attempt(spark, out_dir), "ledger"))
 
 
 def fleet_export_at(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +100,7 @@ def otlp_delivery(spark: SparkSession, documents: DataFrame, transport, out_dir:
     receipts = otlp.deliver(documents, transport)
     path = _attempt_dir(out_dir, "receipts")
     receipts.write.mode("errorifexists").parquet(path)
-    commit(out_dir, len(committed(out_dir)), {"attempt": path})
+    commit(spark, out_dir, len(committed(spark, out_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -165,7 +127,7 @@ def ingest_captures(spark: SparkSession, captures_path: str, polls_path: str, ta
     it.  Each run writes new folders and then commits them with the ingest
     time it reached, so a crashed run is simply redone.
     """
-    runs = committed(table_dir)
+    runs = committed(spark, table_dir)
     upto = runs[-1]["upto_us"] if runs else None
     src = spark.read.schema(CAPTURES).parquet(captures_path)
     if upto is not None:
@@ -207,37 +169,38 @@ def ingest_captures(spark: SparkSession, captures_path: str, polls_path: str, ta
     j.filter(F.col("reason").isNotNull()).select(*cols, "reason").write.mode("errorifexists").parquet(
         os.path.join(attempt, "quarantine")
     )
-    commit(table_dir, len(runs), {"attempt": attempt, "upto_us": int(hi)})
+    commit(spark, table_dir, len(runs), attempt, upto_us=int(hi))
     return {"attempt": attempt}
 
 
 def _committed_paths(spark: SparkSession, table_dir: str, part: str) -> list[str]:
-    return [os.path.join(r["attempt"], part) for r in committed(table_dir)]
+    return [os.path.join(r["attempt"], part) for r in committed(spark, table_dir)]
+
+
+_CLEAN_SCHEMA = "poll_id long, attempt int, target_id long, recv_ts timestamp, ingest_ts timestamp, payload binary, day date"
 
 
 def read_clean(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean capture table: every committed run's rows, partitioned by day."""
-    paths = _committed_paths(spark, table_dir, "clean")
-    frames = [spark.read.option("basePath", p).parquet(p) for p in paths if os.path.isdir(p)]
-    if not frames:
-        return spark.createDataFrame([], SCHEMAS["captures"]).withColumn("day", F.lit(None).cast("date"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select(*CLEAN_COLUMNS)
+    out = spark.createDataFrame([], _CLEAN_SCHEMA)
+    for p in _committed_paths(spark, table_dir, "clean"):
+        out = out.unionByName(read_parquet_or_empty(spark, p, _CLEAN_SCHEMA).select(*CLEAN_COLUMNS))
+    return out
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quarantined capture rows of every committed run, with their reason."""
-    paths = [p for p in _committed_paths(spark, table_dir, "quarantine") if os.path.isdir(p)]
-    return spark.read.parquet(*paths)
+    schema = _CLEAN_SCHEMA.replace("day date", "reason string")
+    out = spark.createDataFrame([], schema)
+    for p in _committed_paths(spark, table_dir, "quarantine"):
+        out = out.unionByName(read_parquet_or_empty(spark, p, schema))
+    return out
 
 
 def capture_ingest_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest a fleet's captures into a fresh clean table and return it."""
-    t = Tables(spark, tables_dir)
     table_dir = new_work_dir(spark, "capture_ingest")
-    ingest_captures(spark, os.path.join(t.tables_dir, "captures.parquet"), os.path.join(t.tables_dir, "polls.parquet"), table_dir)
+    ingest_captures(spark, table_path(tables_dir, "captures"), table_path(tables_dir, "polls"), table_dir)
     return read_clean(spark, table_dir)
 
 
@@ -280,7 +243,7 @@ def upsert_points(
     if stats["lo"] is None:
         return 0
     first_k, last_k = stats["lo"] // period, stats["hi"] // period
-    done = {r["batch"] for r in committed(table_dir)}
+    done = {r["seq"] for r in committed(spark, table_dir)}
     merged = 0
     for k in range(first_k, last_k + 1):
         if k in done:
@@ -290,7 +253,7 @@ def upsert_points(
         deltas = _point_deltas(spark, tables_dir, lo_us, hi_us, k, engine)
         attempt = _attempt_dir(table_dir, f"batch{k}")
         deltas.write.mode("errorifexists").parquet(attempt)
-        commit(table_dir, k, {"batch": k, "attempt": attempt})
+        commit(spark, table_dir, k, attempt, batch=k)
         merged += 1
         if stop_after is not None and merged >= stop_after:
             break
@@ -299,7 +262,7 @@ def upsert_points(
 
 def read_points_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current points: for each poll the state written by its newest committed batch."""
-    paths = [r["attempt"] for r in committed(table_dir)]
+    paths = [r["attempt"] for r in committed(spark, table_dir)]
     if not paths:
         return spark.createDataFrame([], "poll_id long, target_id long, name string, unit string, value double, time_unix_nano long")
     d = spark.read.parquet(*paths)
