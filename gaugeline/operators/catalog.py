@@ -38,25 +38,6 @@ def watchlist_scan(lines: DataFrame) -> DataFrame:
     )
 
 
-def watchlist_scan_files(spark, path: str) -> DataFrame:
-    """Read OID list text files as ``watchlist_lines`` rows (one row per physical line).
-
-    ``watchlist_id`` is the file path and ``line_no`` the 1-based line number.
-    Each file is read whole so line numbers follow file order; a final
-    newline does not start another line.
-    """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("watchlist_id"), F.split(F.col("value"), "\n", -1).alias("_lines")
-    )
-    parts = files.select(
-        "watchlist_id", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("pos", "line")
-    )
-    last_empty = (F.col("pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return parts.filter(~last_empty).select(
-        "watchlist_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
-
-
 def oid_validate(scanned: DataFrame) -> DataFrame:
     """Check each scanned line as a scalar OID.
 

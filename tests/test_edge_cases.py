@@ -6,6 +6,7 @@ Every datagram, text value, list line and URL here is made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -308,3 +309,35 @@ def test_first_decisive_attempt_wins(spark):
     assert (got[3]["outcome"], got[3]["winning_attempt"]) == ("version_mismatch", 0)
     assert (got[4]["outcome"], got[4]["winning_attempt"], got[4]["timeouts"]) == ("exhausted", None, 2)
     assert (got[5]["outcome"], got[5]["attempts"]) == ("no_capture", 0)
+
+
+def test_configuration_files(spark, scratch_dir):
+    from gaugeline.sources import files
+
+    lists = os.path.join(scratch_dir, "lists")
+    maps = os.path.join(scratch_dir, "maps")
+    os.makedirs(lists)
+    os.makedirs(maps)
+    # Made-up configuration files for the test.
+    with open(os.path.join(lists, "core.oids"), "w", newline="") as fh:
+        fh.write("# core\r\n1.3.6.1.2.1.1.3.0\r\n\r\n\t1.3.6.1.2.1.1.5.0\r\n")
+    with open(os.path.join(maps, "m.json"), "w") as fh:
+        fh.write('{"1.3.6.1.2.1.1.3.0": {"name": "uptime", "unit": "ms"}}\n')
+    lines = files.watchlist_lines_from_files(spark, lists)
+    assert [r["line_no"] for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4]
+    kept = catalog.watchlist_cap(catalog.oid_validate(catalog.watchlist_scan(lines)))
+    assert [r["oid"] for r in kept.orderBy("ordinal").collect()] == ["1.3.6.1.2.1.1.3.0", "1.3.6.1.2.1.1.5.0"]
+    scanned = catalog.mapping_scan(files.mapping_files_from_files(spark, maps)).collect()
+    assert [(r["oid"], r["name"], r["unit"]) for r in scanned] == [("1.3.6.1.2.1.1.3.0", "uptime", "ms")]
+
+
+def test_document_with_target_attribute_is_valid_json(spark):
+    import json
+
+    df = spark.createDataFrame([(1, 42, "n", "ms", 5.0, 7)], "poll_id long, target_id long, name string, unit string, value double, time_unix_nano long")
+    body = otlp.otlp_documents(df, with_target=True).first()["body"]
+    doc = json.loads(body)
+    attrs = doc["resourceMetrics"][0]["resource"]["attributes"]
+    assert attrs == [{"key": "snmp.target.id", "value": {"intValue": "42"}}]
+    point = doc["resourceMetrics"][0]["scopeMetrics"][0]["metrics"][0]["gauge"]["dataPoints"][0]
+    assert point == {"asDouble": 5, "timeUnixNano": "7"}
