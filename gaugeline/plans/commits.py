@@ -36,9 +36,14 @@ def committed(spark: SparkSession, table_dir: str) -> list[dict]:
     return [first[k] for k in sorted(first)]
 
 
-def commit(spark: SparkSession, table_dir: str, seq: int, attempt: str, **fields) -> bool:
-    """Record ``attempt`` as sequence ``seq`` unless that sequence is already committed."""
-    if any(r["seq"] == seq for r in committed(spark, table_dir)):
+def commit(spark: SparkSession, table_dir: str, seq: int, attempt: str, known: list[dict] | None = None, **fields) -> bool:
+    """Record ``attempt`` as sequence ``seq`` unless that sequence is already committed.
+
+    ``known`` are commit records the caller has just read, which saves
+    reading them again.
+    """
+    records = committed(spark, table_dir) if known is None else known
+    if any(r["seq"] == seq for r in records):
         return False
     record = {"seq": seq, "attempt": attempt, "batch": fields.get("batch"), "upto_us": fields.get("upto_us"),
               "written_us": int(time.time() * 1_000_000)}

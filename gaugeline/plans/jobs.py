@@ -207,21 +207,11 @@ def capture_ingest_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Points upsert.
 
 _MICROS_PER_DAY = 86_400_000_000
-
-
-def _point_deltas(spark: SparkSession, tables_dir: str, lo_us: int | None, hi_us: int, batch: int, engine: str) -> DataFrame:
-    """Re-resolve every poll touched by captures ingested in (lo, hi] from all captures up to hi."""
-    t = Tables(spark, tables_dir)
-    caps = t.captures.filter(F.unix_micros("ingest_ts") <= F.lit(hi_us))
-    window = caps if lo_us is None else caps.filter(F.unix_micros("ingest_ts") > F.lit(lo_us))
-    touched = window.select("poll_id").distinct()
-    polls = t.polls.join(touched, "poll_id", "left_semi")
-    seen = caps.join(touched, "poll_id", "left_semi")
-    resolved = responses.resolve_matched(responses.match_attempts(polls, responses.decoded_captures(seen, engine=engine)))
-    pts = gauges.points_of(gauges.point_rows(resolved, Fleet(spark, tables_dir).mapping))
-    touched_polls = resolved.select("poll_id")
-    deltas = touched_polls.join(pts, "poll_id", "left")
-    return deltas.select(*gauges.POINT_COLUMNS, F.col("name").isNull().alias("deleted"), F.lit(batch).alias("batch"))
+_ATTEMPT_COLUMNS = ("poll_id", "attempt", "recv_ts", *responses.DECODED_COLUMNS)
+_DELTA_SCHEMA = (
+    "poll_id long, target_id long, name string, unit string, value double, time_unix_nano long, "
+    "deleted boolean, batch long, batch_tag string"
+)
 
 
 def upsert_points(
@@ -231,11 +221,15 @@ def upsert_points(
     """Merge captures batch by batch into the points table at ``table_dir``.
 
     Batch k holds the captures whose ingest time falls in the k-th period of
-    ``batch_length_s`` seconds.  Each batch re-resolves the polls it touches
-    from all captures seen so far and writes their new state: a point, or a
-    deletion when the poll no longer gives one.  A batch is committed once;
-    a rerun starts at the first uncommitted batch and merging a committed
-    batch again changes nothing.  Returns the number of batches merged.
+    ``batch_length_s`` seconds.  Only those captures are decoded.  Their
+    decoded attempts are kept in ``attempts``, partitioned by the UTC day of
+    their poll, so a later batch re-resolves the polls it touches from every
+    attempt seen so far by reading just those polls' days.  Each batch then
+    writes the new state of every touched poll to ``deltas``: its point, or
+    a deletion when it no longer gives one.  Rows of a batch only count once
+    the batch is committed; a rerun starts at the first uncommitted batch,
+    and merging a committed batch again changes nothing.  Returns the number
+    of batches merged.
     """
     t = Tables(spark, tables_dir)
     period = batch_length_s * 1_000_000
@@ -243,17 +237,41 @@ def upsert_points(
     if stats["lo"] is None:
         return 0
     first_k, last_k = stats["lo"] // period, stats["hi"] // period
-    done = {r["seq"] for r in committed(spark, table_dir)}
+    attempts_root = os.path.join(table_dir, "attempts")
+    deltas_root = os.path.join(table_dir, "deltas")
+    mapping = gauges.sized_broadcast(Fleet(spark, tables_dir, engine=engine).mapping)
+    records = committed(spark, table_dir)
+    tags = [os.path.basename(r["attempt"]) for r in records]
+    done = {r["seq"] for r in records}
     merged = 0
     for k in range(first_k, last_k + 1):
         if k in done:
             continue
-        lo_us = None if k == first_k else k * period - 1
-        hi_us = (k + 1) * period - 1
-        deltas = _point_deltas(spark, tables_dir, lo_us, hi_us, k, engine)
-        attempt = _attempt_dir(table_dir, f"batch{k}")
-        deltas.write.mode("errorifexists").parquet(attempt)
-        commit(spark, table_dir, k, attempt, batch=k)
+        tag = os.path.basename(_attempt_dir(table_dir, f"batch{k}"))
+        lo = F.timestamp_micros(F.lit(k * period - 1 if k > first_k else stats["lo"] - 1))
+        hi = F.timestamp_micros(F.lit((k + 1) * period - 1))
+        new_caps = responses.distinct_captures(t.captures.filter((F.col("ingest_ts") > lo) & (F.col("ingest_ts") <= hi)))
+        touched = responses.distinct_polls(t.polls).join(new_caps.select("poll_id").distinct(), "poll_id", "left_semi")
+        touched = touched.withColumn("poll_day", utc_day(F.col("poll_ts"))).persist()
+        fresh = responses.decode_payloads(new_caps, engine=engine).select(*_ATTEMPT_COLUMNS)
+        fresh = fresh.join(touched.select("poll_id", "poll_day"), "poll_id")
+        fresh.withColumn("batch_tag", F.lit(tag)).write.mode("append").partitionBy("poll_day", "batch_tag").parquet(
+            attempts_root
+        )
+        # Joining on the partition column lets Spark prune the stored
+        # attempts to the touched polls' days at run time.
+        stored = spark.read.parquet(attempts_root).filter(F.col("batch_tag").isin(tags + [tag]))
+        seen = stored.join(touched.select("poll_id", "poll_day"), ["poll_id", "poll_day"], "left_semi")
+        seen = seen.select(*_ATTEMPT_COLUMNS).distinct()
+        matched = responses.match_attempts(touched.drop("poll_day"), seen)
+        points = gauges.points_of(gauges.point_rows(responses.resolve_matched(matched), mapping))
+        deltas = touched.select("poll_id").join(points, "poll_id", "left").select(
+            *gauges.POINT_COLUMNS, F.col("name").isNull().alias("deleted"), F.lit(k).alias("batch"),
+        )
+        deltas.withColumn("batch_tag", F.lit(tag)).write.mode("append").partitionBy("batch_tag").parquet(deltas_root)
+        commit(spark, table_dir, k, os.path.join(table_dir, tag), known=records, batch=k)
+        touched.unpersist()
+        tags.append(tag)
         merged += 1
         if stop_after is not None and merged >= stop_after:
             break
@@ -262,10 +280,8 @@ def upsert_points(
 
 def read_points_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current points: for each poll the state written by its newest committed batch."""
-    paths = [r["attempt"] for r in committed(spark, table_dir)]
-    if not paths:
-        return spark.createDataFrame([], "poll_id long, target_id long, name string, unit string, value double, time_unix_nano long")
-    d = spark.read.parquet(*paths)
+    tags = [os.path.basename(r["attempt"]) for r in committed(spark, table_dir)]
+    d = read_parquet_or_empty(spark, os.path.join(table_dir, "deltas"), _DELTA_SCHEMA).filter(F.col("batch_tag").isin(tags))
     newest = d.groupBy("poll_id").agg(F.max_by(F.struct(*gauges.POINT_COLUMNS[1:], "deleted"), F.col("batch")).alias("_r"))
     live = newest.filter(~F.col("_r.deleted"))
     return live.select("poll_id", *[F.col("_r")[c].alias(c) for c in gauges.POINT_COLUMNS[1:]])
