@@ -34,8 +34,11 @@ def request_id_reuse(polls: DataFrame) -> DataFrame:
     p = polls.select("target_id", "request_id", "poll_id", "poll_ts")
     reused = p.groupBy("target_id", "request_id").agg(F.count("*").alias("_n")).filter("_n >= 2")
     r = p.join(reused.select("target_id", "request_id"), ["target_id", "request_id"], "left_semi")
-    w = Window.partitionBy("target_id", "request_id").orderBy("poll_ts", "poll_id")
-    r = r.withColumn("_gap", seconds_between(F.col("poll_ts"), F.lag("poll_ts").over(w)))
+    r = series.with_previous(
+        r, ["target_id", "request_id"], ["poll_ts", "poll_id"], ["poll_ts"],
+        series.day_bucket_micros(F.unix_micros("poll_ts")),
+    )
+    r = r.withColumn("_gap", seconds_between(F.col("poll_ts"), F.col("prev_poll_ts")))
     return r.groupBy("target_id", "request_id").agg(
         F.sort_array(F.collect_list("poll_id")).alias("poll_ids"),
         F.min("_gap").alias("min_gap_s"),

@@ -218,3 +218,36 @@ def pipeline(folder: str):
         micros = int(pd.Timestamp(a.recv_ts).value // 1000)
         points.append((int(p.poll_id), int(p.target_id), name, unit_out, value, micros * 1000))
     return points, ledger
+
+
+def resolved_table(folder: str) -> pd.DataFrame:
+    """One row per distinct poll: outcome, winning attempt and its decoded fields, attempt counters."""
+    polls = pd.read_parquet(os.path.join(folder, "polls.parquet")).drop_duplicates("poll_id")
+    caps = pd.read_parquet(os.path.join(folder, "captures.parquet")).drop_duplicates(["poll_id", "attempt"])
+    by_poll = {}
+    for r in caps.itertuples(index=False):
+        by_poll.setdefault(r.poll_id, []).append(r)
+    rows = []
+    for p in polls.itertuples(index=False):
+        attempts = sorted(by_poll.get(p.poll_id, []), key=lambda r: r.attempt)
+        timeouts = stale = 0
+        win = None
+        for a in attempts:
+            d = decode(a.payload)
+            timeouts += d["status"] == "timeout"
+            if d["response_id"] is not None and d["response_id"] != p.request_id:
+                stale += 1
+            match = d["response_id"] is not None and d["response_id"] == p.request_id
+            if win is None and (d["status"] in HEADER_FAILS or (match and d["status"] in MATCHED)):
+                win = (a, d)
+        outcome = win[1]["status"] if win else ("exhausted" if attempts else "no_capture")
+        d = win[1] if win else {}
+        rows.append({
+            "poll_id": p.poll_id, "target_id": p.target_id, "requested_oid": p.requested_oid,
+            "mapping_id": p.mapping_id, "poll_ts": p.poll_ts, "outcome": outcome,
+            "winning_attempt": win[0].attempt if win else None, "recv_ts": win[0].recv_ts if win else None,
+            "attempts": len(attempts), "timeouts": timeouts, "stale_replies": stale,
+            "oid": d.get("oid"), "value_tag": d.get("value_tag"), "error_status": d.get("error_status"),
+            "error_index": d.get("error_index"), "raw_value": d.get("raw_value"),
+        })
+    return pd.DataFrame(rows)
