@@ -70,9 +70,10 @@ def decode(payload):
             step = "version_mismatch"
             raise Bad
         step = "no_community"
-        tag, _, nxt, _ = read_tlv(data, nxt)
+        tag, community, nxt, _ = read_tlv(data, nxt)
         if tag != 4:
             raise Bad
+        out["community"] = community
         step = "no_pdu"
         tag, _, _, inner = read_tlv(data, nxt)
         step = "bad_pdu_tag"
