@@ -122,4 +122,7 @@ def format_g10(x: Column) -> Column:
     down_value = F.concat(F.substring(sig, 1, 10), F.lit("E"), (k + 1).cast("string")).cast("double")
     down_value = F.when(x < 0, -down_value).otherwise(down_value)
     exact = F.when(in_range & round_down, _strip_zeros(F.format_string("%.10g", down_value)))
-    return F.when(candidate & in_range, F.coalesce(exact, java)).otherwise(java)
+    # A shortest form ending in 5 (before any exponent) is the only one that
+    # can need the exact path; this cheap test keeps the rest off it.
+    may_tie = (F.substring(shortest, -1, 1) == "5") | (F.instr(shortest, "5E") > 0)
+    return F.when(~may_tie, java).when(candidate & in_range, F.coalesce(exact, java)).otherwise(java)
