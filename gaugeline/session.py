@@ -8,6 +8,7 @@ them under the cluster's shared checkpoint folder, read from the session's
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,12 +35,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Falls back to the folder set with ``SparkContext.setCheckpointDir``.
-    Raises when neither is set, since a machine-local folder would not be
-    visible to other executors.
+    A single-machine session (``local`` master) with neither gets a fresh
+    temporary folder, since its executors share the machine; on a cluster
+    a machine-local folder would not be visible to other executors, so it
+    raises instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeline-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     if root.startswith("file:"):
