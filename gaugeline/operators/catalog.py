@@ -218,7 +218,7 @@ def targets_without_oids(resolved_targets: DataFrame, capped: DataFrame) -> Data
     return valid.join(lists, "watchlist_id", "left_anti")
 
 
-# Reference SQL (DuckDB dialect) over tables registered as views by their names.
+# The same results in plain SQL (DuckDB dialect), over tables registered as views by their names; tests compare the two.
 
 WATCHLIST_SCAN_SQL = r"""
 SELECT watchlist_id, line_no, text

@@ -543,7 +543,7 @@ def ledger_summary(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("stage", "reason").agg(F.count("*").alias("rows"))
 
 
-# Reference SQL (DuckDB dialect) over tables registered as views by their names.
+# The same results in plain SQL (DuckDB dialect), over tables registered as views by their names; tests compare the two.
 
 DUPLICATE_TARGET_HOSTS_SQL = r"""
 WITH k AS (

@@ -248,7 +248,7 @@ def test_metric_naming(spark):
         assert (r["name"], r["unit"]) == (name, unit), (n, u, t)
 
 
-# Ticks and receive times of the eight exported documents of the reference's receiver log.
+# Ticks and receive times of eight documents as a collector logged them from a single-device exporter.
 GOLDEN = [
     (7296532, 1759500732003603000), (7297533, 1759500742014181000), (7298534, 1759500752021713000),
     (7299535, 1759500762028939000), (7300536, 1759500772037354000), (7301536, 1759500782043293000),
