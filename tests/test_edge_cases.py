@@ -341,3 +341,15 @@ def test_document_with_target_attribute_is_valid_json(spark):
     assert attrs == [{"key": "snmp.target.id", "value": {"intValue": "42"}}]
     point = doc["resourceMetrics"][0]["scopeMetrics"][0]["metrics"][0]["gauge"]["dataPoints"][0]
     assert point == {"asDouble": 5, "timeUnixNano": "7"}
+
+
+def test_anomaly_flags_mark_a_spike(spark):
+    from gaugeline.operators import identity
+
+    # Made-up series for the test: a steady one with one spike, and a flat one.
+    rows = [(i, 1, "cpu", "1", 50.0 + (i % 5), i * 10) for i in range(40)]
+    rows.append((99, 1, "cpu", "1", 500.0, 400))
+    rows += [(200 + i, 2, "flat", "", 7.0, i * 10) for i in range(20)]
+    df = spark.createDataFrame(rows, "poll_id long, target_id long, name string, unit string, value double, time_unix_nano long")
+    flagged = {r["poll_id"] for r in identity.gauge_anomaly_flags(df).filter("anomalous").collect()}
+    assert flagged == {99}
