@@ -58,8 +58,13 @@ def attempt_dir(table_dir: str, label: str) -> str:
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str):
-    """``spark.read.parquet(path)``, or an empty frame of ``schema`` when nothing was written there."""
+    """The Parquet table at ``path`` read with ``schema`` (partition columns included), or an empty frame.
+
+    Giving the schema keeps partition values typed as written: a host that
+    looks like a number stays a string.
+    """
     try:
-        return spark.read.parquet(path)
+        spark.read.parquet(path).schema
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

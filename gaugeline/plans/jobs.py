@@ -22,7 +22,7 @@ from gaugeline.plans.commits import commit, committed, read_parquet_or_empty
 from gaugeline.plans.fleet import Fleet
 from gaugeline.session import new_work_dir
 from gaugeline.sources.tables import CAPTURES, POLLS, Tables, table_path
-from gaugeline.streaming.polls import EXPORT_COLUMNS, addressed_documents
+from gaugeline.streaming.polls import EXPORT_COLUMNS, EXPORT_SCHEMA, addressed_documents
 
 # Export cycle.
 
@@ -37,7 +37,7 @@ def fleet_export(spark: SparkSession, tables_dir: str, out_dir: str, engine: str
 
     Every poll is decoded and settled once, into a ``poll_results`` table
     written under a fresh attempt folder of ``out_dir``; documents
-    (partitioned by endpoint scheme, host and port) and the full ledger are
+    (partitioned by endpoint scheme, host, port and path) and the full ledger are
     then derived from that table, and the attempt is committed.  A rerun on
     the same input writes the same rows to a new attempt and becomes the
     committed output; nothing is appended twice.  Returns the committed
@@ -53,7 +53,7 @@ def fleet_export(spark: SparkSession, tables_dir: str, out_dir: str, engine: str
     valid_ids = gauges.sized_broadcast(f.targets.filter(F.col("reason").isNull()).select("target_id"))
     unaddressed = points.join(valid_ids, "target_id", "left_anti")
     parts = f.ledger_parts()[:-1] + [ledger.poll_rejects(results), ledger.export_rejects(unaddressed)]
-    docs.write.mode("errorifexists").partitionBy("endpoint_scheme", "endpoint_host", "endpoint_port").parquet(
+    docs.write.mode("errorifexists").partitionBy("endpoint_scheme", "endpoint_host", "endpoint_port", "endpoint_path").parquet(
         os.path.join(attempt, "documents")
     )
     ledger.failure_ledger(*parts).write.mode("errorifexists").parquet(os.path.join(attempt, "ledger"))
@@ -71,7 +71,7 @@ def _latest_attempt(spark: SparkSession, table_dir: str) -> str:
 def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
     """The committed documents of the newest export cycle."""
     path = os.path.join(_latest_attempt(spark, out_dir), "documents")
-    return spark.read.option("basePath", path).parquet(path).select(*EXPORT_COLUMNS)
+    return read_parquet_or_empty(spark, path, EXPORT_SCHEMA).select(*EXPORT_COLUMNS)
 
 
 def read_export_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
