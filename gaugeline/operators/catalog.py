@@ -102,7 +102,7 @@ def parse_mapping_files(files: DataFrame) -> DataFrame:
         return v.isNull() | (F.schema_of_variant(v) == "STRING")
 
     fields_ok = F.forall(
-        F.map_values(F.col("_m")), lambda e: is_text(e["name"]) & is_text(e["unit"])
+        F.map_values(F.col("_m")), lambda e: e.isNotNull() & is_text(e["name"]) & is_text(e["unit"])
     )
     ok = F.col("_m").isNotNull() & fields_ok
     entries = F.transform(

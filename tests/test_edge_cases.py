@@ -222,6 +222,9 @@ MAPPING_FILES = [
     ("blank", ""),
     ("numeric name", '{"1.3.0": {"name": 5}}'),
     ("not object entry", '{"1.3.0": "a"}'),
+    ("null entry", '{"1.3.0": null}'),
+    ("null name", '{"1.3.0": {"name": null}}'),
+    ("single quotes", "{'1.3.0': {'name': 'a'}}"),
 ]
 
 
@@ -231,7 +234,8 @@ def test_mapping_scan(spark):
     assert rows == {("m1", "1.3.0"): ("a", "u"), ("m1", "1.4.0"): ("", "only"), ("m1", "1.5.0"): ("y", ""),
                     ("m1", "1.6.0"): ("\u00b0C", "")}
     bad = {r["mapping_id"] for r in catalog.bad_mapping_files(df).collect()}
-    assert bad == {"trailing", "cut", "array", "blank", "numeric name", "not object entry"}
+    assert bad == {"trailing", "cut", "array", "blank", "numeric name", "not object entry", "null entry", "null name",
+                   "single quotes"}
 
 
 NAMING = [
