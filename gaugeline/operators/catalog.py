@@ -84,18 +84,23 @@ def watchlist_overflow_lines(validated: DataFrame, limit: int = WATCHLIST_LIMIT)
     return valid_ordinals(validated).filter(F.col("ordinal") > limit)
 
 
-_ENTRY_SCHEMA = "map<string, struct<name: variant, unit: variant>>"
+# The body is parsed inside brackets, as a one-element array: Spark's JSON
+# reader stops after the first complete value, so text after the object
+# only fails the parse once the object is no longer the last value.
+_ENTRY_SCHEMA = "array<map<string, struct<name: variant, unit: variant>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_mapping_files(files: DataFrame) -> DataFrame:
     """Parse each mapping file body; adds ``entries`` (NULL for a bad file) and ``ok``.
 
-    A good body is one JSON object whose values are all objects, whose
-    ``name`` and ``unit`` are strings where present.  Repeated OID keys are
-    kept in file order; a field repeated in one entry keeps its last value.
+    A good body is one JSON object, with nothing but white space around it,
+    whose values are all objects, whose ``name`` and ``unit`` are strings
+    where present.  Repeated OID keys are kept in file order; a field
+    repeated in one entry keeps its last value.
     """
-    parsed = F.from_json(F.col("body"), _ENTRY_SCHEMA, _STRICT_JSON)
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _ENTRY_SCHEMA, _STRICT_JSON)
+    parsed = F.when(F.size(wrapped) == 1, wrapped[0])
     s = fence(files.select("mapping_id", parsed.alias("_m")))
 
     def is_text(v):

@@ -225,6 +225,9 @@ MAPPING_FILES = [
     ("null entry", '{"1.3.0": null}'),
     ("null name", '{"1.3.0": {"name": null}}'),
     ("single quotes", "{'1.3.0': {'name': 'a'}}"),
+    ("trailing text", '{"1.3.0": {"name": "a"}} x'),
+    ("two objects", '{"1.3.0": {"name": "a"}}, {}'),
+    ("padded", ' \n{"1.9.0": {"name": "p"}}\n\n'),
 ]
 
 
@@ -232,10 +235,10 @@ def test_mapping_scan(spark):
     df = spark.createDataFrame(MAPPING_FILES, "mapping_id string, body string")
     rows = {(r["mapping_id"], r["oid"]): (r["name"], r["unit"]) for r in catalog.mapping_scan(df).collect()}
     assert rows == {("m1", "1.3.0"): ("a", "u"), ("m1", "1.4.0"): ("", "only"), ("m1", "1.5.0"): ("y", ""),
-                    ("m1", "1.6.0"): ("\u00b0C", "")}
+                    ("m1", "1.6.0"): ("\u00b0C", ""), ("padded", "1.9.0"): ("p", "")}
     bad = {r["mapping_id"] for r in catalog.bad_mapping_files(df).collect()}
     assert bad == {"trailing", "cut", "array", "blank", "numeric name", "not object entry", "null entry", "null name",
-                   "single quotes"}
+                   "single quotes", "trailing text", "two objects"}
 
 
 NAMING = [
