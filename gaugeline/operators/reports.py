@@ -229,7 +229,7 @@ def capture_quality_daily(captures: DataFrame, polls: DataFrame, late_after_s: i
 def unpolled_targets(resolved_targets: DataFrame, plan: DataFrame, polls: DataFrame) -> DataFrame:
     """Valid targets the poll log never shows, with their planned OID count."""
     valid = resolved_targets.filter(F.col("reason").isNull()).select("target_id", "host", "watchlist_id")
-    missing = valid.join(polls.select("target_id"), "target_id", "left_anti")
+    missing = valid.join(polls.select("target_id").distinct(), "target_id", "left_anti")
     planned = plan.groupBy("target_id").agg(F.count("*").alias("planned_oids"))
     return missing.join(planned, "target_id", "left").select(
         "target_id", "host", "watchlist_id", F.coalesce(F.col("planned_oids"), F.lit(0)).cast("long").alias("planned_oids")

@@ -74,7 +74,7 @@ def poll_plan_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unpolled_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid targets absent from the poll log."""
     f = Fleet(spark, tables_dir)
-    return reports.unpolled_targets(f.targets, f.plan, f.polls)
+    return reports.unpolled_targets(f.targets, f.plan, f.tables.polls)
 
 
 # Replies and polls.
