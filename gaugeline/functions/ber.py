@@ -58,20 +58,22 @@ def read_item(frame: DataFrame, digits: str, size: str, offset: Column, name: st
     repeated inside conditional branches would be evaluated again.
     """
     p = F.col(digits)
-    o, t, b, k, ll = (f"{name}_{x}" for x in "otbkl")
+    o, w, k, ll = (f"{name}_{x}" for x in "owkl")
     s = frame.select("*", offset.cast("bigint").alias(o))
-    s = s.select("*", byte_at(p, F.col(o)).alias(t), byte_at(p, F.col(o) + 1).alias(b))
-    extra = F.when(F.col(b) < 128, F.lit(0)).when((F.col(b) >= 129) & (F.col(b) <= 136), F.col(b) - 128)
+    # Tag and first length byte in one conversion of four hex digits.
+    two = F.when(F.col(o) + 2 <= F.col(size), F.conv(F.substring(p, F.col(o) * 2 + 1, F.lit(4)), 16, 10).cast("int"))
+    s = s.select("*", two.alias(w))
+    tag = F.floor(F.col(w) / 256).cast("int")
+    b = F.pmod(F.col(w), F.lit(256))
+    extra = F.when(b < 128, F.lit(0)).when((b >= 129) & (b <= 136), b - 128)
     s = s.select("*", extra.alias(k))
-    long_len = F.when(
-        F.col(k) > 0, F.conv(hex_span(p, F.col(o) + 2, F.col(k)), 16, 10).try_cast("bigint")
-    )
-    s = s.select("*", long_len.alias(ll))
-    length = F.when(F.col(k) == 0, F.col(b).cast("bigint")).otherwise(F.col(ll))
+    long_len = F.when(F.col(k) > 0, F.conv(hex_span(p, F.col(o) + 2, F.col(k)), 16, 10).try_cast("bigint"))
+    length = F.when(F.col(k) == 0, b.cast("bigint")).otherwise(long_len)
+    s = s.select("*", length.alias(ll))
     start = F.col(o) + 2 + F.col(k)
-    fits = F.col(o).isNotNull() & (F.col(o) + 2 <= F.col(size)) & length.isNotNull() & (start + length <= F.col(size))
-    item = F.when(fits, F.struct(F.col(t).alias("tag"), start.alias("start"), length.alias("len")))
-    return s.select("*", item.alias(name)).drop(o, t, b, k, ll)
+    fits = F.col(ll).isNotNull() & (start + F.col(ll) <= F.col(size))
+    item = F.when(fits, F.struct(tag.alias("tag"), start.alias("start"), F.col(ll).alias("len")))
+    return s.select("*", item.alias(name)).drop(o, w, k, ll)
 
 
 def item_end(item: Column) -> Column:
