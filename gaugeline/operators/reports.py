@@ -478,8 +478,9 @@ def outage_intervals(resolved: DataFrame, min_polls: int = 3) -> DataFrame:
     p = resolved.select("target_id", "poll_id", "poll_ts", (F.col("outcome") != "ok").alias("_down"))
     bucket = series.day_bucket_micros(F.unix_micros("poll_ts"))
     order = ["poll_ts", "poll_id"]
-    p = series.with_ordinal(p, ["target_id"], order, bucket, "_pos_all")
-    p = series.with_ordinal(p, ["target_id"], order, bucket, "_pos_down", where=F.col("_down"))
+    p = series.with_running_counts(
+        p, ["target_id"], order, bucket, {"_pos_all": F.lit(True), "_pos_down": F.col("_down")}
+    )
     runs = p.filter("_down").withColumn("_island", F.col("_pos_all") - F.col("_pos_down"))
     g = runs.groupBy("target_id", "_island").agg(
         F.min_by("poll_id", F.struct(*order)).alias("first_poll_id"),

@@ -84,3 +84,35 @@ def with_ordinal(
     return joined.withColumn(
         name, F.when(F.col("_cnt_me"), F.col("_off") + F.col("_pos"))
     ).drop("_bkt", "_cnt_me", "_pos", "_off")
+
+
+def with_running_counts(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    counters: dict[str, Column],
+) -> DataFrame:
+    """Add, for each ``name: condition``, how many rows of the series up to this one satisfy it.
+
+    All counters share one bucketed window and one per-bucket offset table,
+    so several running counts cost the same shuffles as one.
+    """
+    keys = list(keys)
+    d = df.withColumn("_bkt", bucket)
+    flags = {n: F.coalesce(c, F.lit(False)).cast("long") for n, c in counters.items()}
+    for n, c in flags.items():
+        d = d.withColumn(f"_f_{n}", c)
+    w = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    for n in flags:
+        d = d.withColumn(f"_p_{n}", F.sum(f"_f_{n}").over(w))
+    counts = d.groupBy(*keys, "_bkt").agg(*[F.sum(f"_f_{n}").alias(f"_n_{n}") for n in flags])
+    wb = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *keys, "_bkt", *[F.coalesce(F.sum(f"_n_{n}").over(wb), F.lit(0)).alias(f"_o_{n}") for n in flags]
+    )
+    joined = d.join(offsets, [*keys, "_bkt"], "left")
+    for n in flags:
+        joined = joined.withColumn(n, F.col(f"_o_{n}") + F.col(f"_p_{n}"))
+    drop = ["_bkt"] + [f"_{x}_{n}" for n in flags for x in "fpo"]
+    return joined.drop(*drop)
