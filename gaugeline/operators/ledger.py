@@ -61,16 +61,20 @@ def mapping_rejects(bad_files: DataFrame) -> DataFrame:
     )
 
 
-def poll_rejects(point_rows: DataFrame) -> DataFrame:
-    """Polls that give no point: a failed outcome, an unsupported type or a non-finite value."""
-    rejected = point_rows.filter(F.col("reason").isNotNull())
-    detail = F.concat_ws(
+def poll_detail():
+    """Free-text detail of a rejected poll: attempts seen, value tag and reply OID."""
+    return F.concat_ws(
         " ",
         F.lit("attempts"), F.col("attempts").cast("string"),
         F.when(F.col("value_tag").isNotNull(), F.concat(F.lit("value tag "), F.col("value_tag").cast("string"))),
         F.when(F.col("oid").isNotNull(), F.concat(F.lit("oid "), F.col("oid"))),
     )
-    return _rows(rejected, "poll", F.col("poll_id"), F.col("reason"), detail)
+
+
+def poll_rejects(point_rows: DataFrame) -> DataFrame:
+    """Polls that give no point: a failed outcome, an unsupported type or a non-finite value."""
+    rejected = point_rows.filter(F.col("reason").isNotNull())
+    return _rows(rejected, "poll", F.col("poll_id"), F.col("reason"), poll_detail())
 
 
 def export_rejects(unaddressed_points: DataFrame) -> DataFrame:
