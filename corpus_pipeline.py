@@ -38,16 +38,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
+    """One document, the one with the smallest id, of each group of near copies.
+
+    Documents without an id stay, as nothing names them as a copy.
+    """
     groups = simhash.near_duplicates(docs, **NEAR_COPY)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix of sources; documents that it takes twice appear twice."""
-    size = word_count(F.col("text"))
-    return mixing.repeated(mixing.mix(docs, size, importance=F.log1p(size)))
+    return mixing.repeated(mixing.mix(docs, word_count(F.col("text")), importance=F.log1p))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

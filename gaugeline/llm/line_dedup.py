@@ -48,12 +48,11 @@ def keep_bitmaps(
     count nor lose lines.
     """
     split = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), lines(F.col(text_col)).alias("lines")
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+        F.transform(lines(F.col(text_col)), line_key).alias("keys"),
     )
-    key = line_key(F.col("line"))
     found = (
-        split.select("id", "text_hash", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("pos", "line"))
-        .select("id", "text_hash", "n_lines", "pos", key.alias("key"))
+        split.select("id", "text_hash", F.size("keys").alias("n_lines"), F.posexplode("keys").alias("pos", "key"))
         .where(F.char_length("key") >= min_chars)
         # Two hashes with different seeds: 128 bits keep unequal lines apart.
         .select(

@@ -10,11 +10,13 @@ unequal chances.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.plan import fence
+
 #: Rank cells per source; a running total first adds up cells, then the rows of a cell.
 CELLS = 1 << 16
 
@@ -65,29 +67,29 @@ def mix(
     weights: Sequence[float] = (3, 1, 2),
     share: float = 1.5,
     most: float = 2.0,
-    importance: Column | None = None,
+    importance: Callable[[Column], Column] | None = None,
     seed: int = 17,
 ) -> DataFrame:
     """How often the mix takes each document.
 
     Returns one row per input row: ``row`` (all its columns), ``size``,
-    ``source_size``, ``target`` and ``copies``.  ``importance`` multiplies a
-    document's odds of being in the sample; by default all documents of a
-    source have the same odds.  A missing size counts as 0, rows with the
+    ``source_size``, ``target`` and ``copies``.  ``importance`` turns the size
+    into a factor for a document's odds of being in the sample; by default all
+    documents of a source have the same odds.  A missing size counts as 0, rows with the
     same id get the same random number, and an empty table gives no rows.
     Documents without a source form a source of their own.
     """
-    odds = F.greatest(F.coalesce(importance if importance is not None else F.lit(1.0), F.lit(0.0)), F.lit(1e-9))
-    u = uniform(F.col(id_col), seed)
-    rows = docs.select(
+    sized = docs.select(
         F.struct("*").alias("row"),
         F.col(id_col).alias("id"),
         source_key(F.col(source_col)).alias("source"),
         F.coalesce(size, F.lit(0)).cast("long").alias("size"),
-        # Sampling odds of one source differ only by the importance; their common
-        # factor doesn't change the order.
-        (u / (1 - u) / odds).alias("ratio"),
     )
+    # Sampling odds of one source differ only by the importance; their common
+    # factor doesn't change the order.
+    odds = F.greatest(importance(F.col("size")), F.lit(1e-9)) if importance else F.lit(1.0)
+    u = uniform(F.col("id"), seed)
+    rows = fence(sized).withColumn("ratio", u / (1 - u) / odds)
     rows = rows.withColumn("rank", F.col("ratio") / (1 + F.col("ratio"))).withColumn("cell", F.floor(F.col("rank") * CELLS))
 
     cells = rows.groupBy("source", "cell").agg(F.sum("size").alias("words"))

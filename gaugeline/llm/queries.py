@@ -52,7 +52,7 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, long documents being likelier."""
     docs = documents(spark, tables_dir).select("doc_id", "source", word_count(F.col("text")).alias("words"))
-    mixed = mixing.mix(docs, F.col("words"), importance=F.log1p("words"))
+    mixed = mixing.mix(docs, F.col("words"), importance=F.log1p)
     return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
