@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.llm.text import SPACE, ascii_lower, whole
+from gaugeline.session import ensure_checkpointing
 
 #: Each line's documents are dealt into so many bands, which sort apart from each
 #: other, so that a line found everywhere doesn't land in one task.
@@ -60,7 +61,9 @@ def keep_bitmaps(
             F.pmod(F.xxhash64("id"), F.lit(BANDS)).alias("band"), "id", "text_hash", "n_lines", "pos",
         )
     )
-    ranged = found.repartitionByRange("h1", "h2", "band")
+    # Both branches below start from these small rows, not from the texts.
+    ensure_checkpointing(docs.sparkSession)
+    ranged = found.checkpoint().repartitionByRange("h1", "h2", "band")
     stream = Window.partitionBy("h1", "h2", "band").orderBy(F.col("id").desc(), "pos")
     first = ranged.withColumn("first", ~F.col("id").eqNullSafe(F.lag("id").over(stream)))
     shared = (
