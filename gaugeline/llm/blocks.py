@@ -127,7 +127,12 @@ def row(kind: str, owner: int, block: str | None, arrays: dict[str, np.ndarray],
     return pa.RecordBatch.from_pydict(columns)
 
 
-def ask(rows: DataFrame, question: Callable[[str, list[dict]], Iterable[Question]]) -> DataFrame:
+def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """All rows of a block together; the number is given so that few small rows still make many tasks."""
+    return rows.repartition(n_blocks, "block").sortWithinPartitions("block")
+
+
+def ask(rows: DataFrame, n_blocks: int, question: Callable[[str, list[dict]], Iterable[Question]]) -> DataFrame:
     """Let every block put its questions.
 
     ``rows`` are what is known of the blocks so far, one or more rows each;
@@ -139,7 +144,7 @@ def ask(rows: DataFrame, question: Callable[[str, list[dict]], Iterable[Question
             for owner, arrays in question(block, known):
                 yield row("", owner, block, arrays).select(["owner", "block", "arrays"])
 
-    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(questions, ASKED)
+    return by_block(rows, n_blocks).mapInArrow(questions, ASKED)
 
 
 Reply = tuple[list[dict[str, np.ndarray]], dict[str, np.ndarray], np.ndarray]

@@ -213,7 +213,8 @@ def score(docs: DataFrame, learn: Column, folder: str, *, id_col: str = "doc_id"
         docs, packed, pack_documents, id_col=id_col, text_col=text_col, extra=F.coalesce(learn, F.lit(False))
     ).write.parquet(listed)
     known = spark.read.parquet(listed)
-    owners = int((known.agg(F.sum("n_bytes")).first()[0] or 0) // OWNER_BYTES) + 1
+    n_blocks, n_bytes = known.agg(F.greatest(F.count("*"), F.lit(1)), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
+    owners = n_bytes // OWNER_BYTES + 1
 
     def ask_words(path: str, _: list[dict]) -> Iterable[blocks.Question]:
         block = Block(packed, path)
@@ -221,7 +222,7 @@ def score(docs: DataFrame, learn: Column, folder: str, *, id_col: str = "doc_id"
         for owner, at in blocks.split(block.hashes % np.uint64(owners)):
             yield owner, {"hashes": block.hashes[at], "counts": counts[at]}
 
-    blocks.answer(blocks.ask(known, ask_words), owners, lambda asking, owner: count_words(asking, owner, owners)).write.partitionBy("kind").parquet(told_words)
+    blocks.answer(blocks.ask(known, n_blocks, ask_words), owners, lambda asking, owner: count_words(asking, owner, owners)).write.partitionBy("kind").parquet(told_words)
     words = spark.read.schema(blocks.TOLD).parquet(told_words)
     sums = words.where("kind = 'table'").agg(F.sum(F.col("sums")[0]), F.sum(F.col("sums")[1])).first()
     totals = Totals(sums[0] or 0.0, sums[1] or 0.0)
@@ -244,7 +245,7 @@ def score(docs: DataFrame, learn: Column, folder: str, *, id_col: str = "doc_id"
             }
 
     answers = words.where("kind = 'answer'")
-    blocks.answer(blocks.ask(answers, ask_bigrams), owners, lambda asking, _: count_bigrams(asking)).write.partitionBy("kind").parquet(told_bigrams)
+    blocks.answer(blocks.ask(answers, n_blocks, ask_bigrams), owners, lambda asking, _: count_bigrams(asking)).write.partitionBy("kind").parquet(told_bigrams)
     bigrams = spark.read.schema(blocks.TOLD).parquet(told_bigrams)
     seen = bigrams.where("kind = 'table'").agg(*[F.sum(F.col("sums")[k]) for k in range(DISCOUNTED + 1)]).first()
     totals = Totals(totals.tokens, totals.distinct, discounts(np.array([n or 0 for n in seen], float)))
@@ -267,7 +268,7 @@ def score(docs: DataFrame, learn: Column, folder: str, *, id_col: str = "doc_id"
 
     everything = answers.withColumn("of_bigrams", F.lit(False)).union(bigrams.where("kind = 'answer'").withColumn("of_bigrams", F.lit(True)))
     return (
-        everything.repartition("block").sortWithinPartitions("block")
+        blocks.by_block(everything, n_blocks)
         .mapInArrow(scores, f"id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
         .withColumnRenamed("id", id_col)
     )

@@ -100,14 +100,15 @@ def remove_repeated(
     packed, listed, told = (os.path.join(folder, name) for name in ("blocks", "listed", "windows"))
     blocks.write_blocks(docs, packed, pack_documents, id_col=id_col, text_col=text_col, extra=F.lit(None).cast("int")).write.parquet(listed)
     known = spark.read.parquet(listed)
-    owners = int((known.agg(F.sum("n_bytes")).first()[0] or 0) // OWNER_BYTES) + 1
+    n_blocks, n_bytes = known.agg(F.greatest(F.count("*"), F.lit(1)), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
+    owners = n_bytes // OWNER_BYTES + 1
 
     def ask_windows(path: str, _: list[dict]) -> Iterable[blocks.Question]:
         block = Block(packed, path, window)
         for owner, at in blocks.split(block.keys % np.uint64(owners)):
             yield owner, {"steps": np.diff(block.keys[at], prepend=np.uint64(0)), "ids": block.first_ids[at]}
 
-    blocks.answer(blocks.ask(known, ask_windows), owners, lambda asking, _: find_earlier(asking)).write.parquet(told)
+    blocks.answer(blocks.ask(known, n_blocks, ask_windows), owners, lambda asking, _: find_earlier(asking)).write.parquet(told)
     answers = spark.read.schema(blocks.TOLD).parquet(told).where("kind = 'answer'").select("block", "owner", "arrays")
     # Blocks too short for any window get no answer but are written out all the same.
     everything = answers.unionByName(known.select("block"), allowMissingColumns=True)
@@ -130,7 +131,7 @@ def remove_repeated(
                 )
 
     return (
-        everything.repartition("block").sortWithinPartitions("block")
+        blocks.by_block(everything, n_blocks)
         .mapInArrow(cut, f"id {kind}, n_words bigint, n_removed bigint, kept_text string")
         .withColumnRenamed("id", id_col)
     )
