@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm import bpe, exact_dedup, katz, license_scan, line_dedup, mixing, quality_rules, simhash, substring_dedup, warc
 from gaugeline.llm.text import whole, word_count
-from gaugeline.session import new_work_dir
+from gaugeline.session import new_work_dir, ship_package
 
 
 #: The vocabulary file in ``TOKENIZER_DIR`` that ends words with a mark.
@@ -17,6 +17,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
 
 
@@ -96,6 +97,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pages written to web archives and read back, without their payloads."""
+    ship_package(spark)
     folder = new_work_dir(spark, "archives")
     pages = spark.read.parquet(os.path.join(tables_dir, "pages.parquet"))
     warc.write_archives(pages, os.path.join(folder, "warc")).write.parquet(os.path.join(folder, "written"))
