@@ -36,8 +36,8 @@ def fleet_export(spark: SparkSession, tables_dir: str, out_dir: str, engine: str
     """The whole batch cycle: validate inputs, render documents per endpoint, write the ledger.
 
     Every poll is decoded and settled once, into a ``poll_results`` table
-    written under a fresh attempt folder of ``out_dir``; documents
-    (partitioned by endpoint scheme, host, port and path) and the full ledger are
+    written under a fresh attempt folder of ``out_dir``; documents (sorted by
+    endpoint scheme, host, port and path) and the full ledger are
     then derived from that table, and the attempt is committed.  A rerun on
     the same input writes the same rows to a new attempt and becomes the
     committed output; nothing is appended twice.  Returns the committed
@@ -53,7 +53,9 @@ def fleet_export(spark: SparkSession, tables_dir: str, out_dir: str, engine: str
     valid_ids = gauges.sized_broadcast(f.targets.filter(F.col("reason").isNull()).select("target_id"))
     unaddressed = points.join(valid_ids, "target_id", "left_anti")
     parts = f.ledger_parts()[:-1] + [ledger.poll_rejects(results), ledger.export_rejects(unaddressed)]
-    docs.write.mode("errorifexists").partitionBy("endpoint_scheme", "endpoint_host", "endpoint_port", "endpoint_path").parquet(
+    # Sorted by endpoint rather than in a folder for each, so the number of files follows the data.
+    by_endpoint = ["endpoint_scheme", "endpoint_host", "endpoint_port", "endpoint_path", "poll_id"]
+    docs.repartitionByRange(*by_endpoint).sortWithinPartitions(*by_endpoint).write.mode("errorifexists").parquet(
         os.path.join(attempt, "documents")
     )
     ledger.failure_ledger(*parts).write.mode("errorifexists").parquet(os.path.join(attempt, "ledger"))
@@ -119,10 +121,12 @@ CLEAN_COLUMNS = ("poll_id", "attempt", "target_id", "recv_ts", "ingest_ts", "pay
 def ingest_captures(spark: SparkSession, captures_path: str, polls_path: str, table_dir: str) -> dict:
     """Load capture rows ingested since the last committed run into the clean table.
 
-    Rows identical in every column count once.  A row is quarantined as
-    ``unknown_poll`` (no such poll), ``bad_attempt`` (attempt outside
-    0..retries) or ``conflict`` (same poll and attempt as another row that
-    differs elsewhere, in this run or already clean).  Clean rows get
+    Rows identical in every column count once, whenever they arrive.  A row is
+    quarantined as ``unknown_poll`` (no such poll), ``bad_attempt`` (attempt
+    outside 0..retries) or ``conflict`` (same poll and attempt as another row
+    that differs elsewhere, in this run or an earlier one).  A clean row that
+    a later run contradicts counts as quarantined from then on, so the tables
+    don't depend on how the captures were split into runs.  Clean rows get
     ``day``, the UTC date of ``recv_ts``, and are written partitioned by
     it.  Each run writes new folders and then commits them with the ingest
     time it reached, so a crashed run is simply redone.
@@ -131,7 +135,8 @@ def ingest_captures(spark: SparkSession, captures_path: str, polls_path: str, ta
     upto = runs[-1]["upto_us"] if runs else None
     src = spark.read.schema(CAPTURES).parquet(captures_path)
     if upto is not None:
-        src = src.filter(F.col("ingest_ts") > F.timestamp_micros(F.lit(upto)))
+        # Rows of the last ingest time may have landed since; those already stored drop out below.
+        src = src.filter(F.col("ingest_ts") >= F.timestamp_micros(F.lit(upto)))
     hi = src.agg(F.max(F.unix_micros("ingest_ts")).alias("hi")).first()["hi"]
     if hi is None:
         return {"attempt": None}
@@ -139,22 +144,16 @@ def ingest_captures(spark: SparkSession, captures_path: str, polls_path: str, ta
     polls = spark.read.schema(POLLS).parquet(polls_path).select("poll_id", "retries").distinct()
     polls = polls.groupBy("poll_id").agg(F.max("retries").alias("retries"))
 
-    keyed = batch.withColumn("_rows_per_key", F.count("*").over(Window.partitionBy("poll_id", "attempt")))
-    previous = read_clean(spark, table_dir) if runs else None
-    if previous is not None:
-        seen = previous.select("poll_id", "attempt", F.lit(True).alias("_seen"), F.col("payload").alias("_old_payload"),
-                               F.col("recv_ts").alias("_old_recv"), F.col("target_id").alias("_old_target"))
-        keyed = keyed.join(seen, ["poll_id", "attempt"], "left")
-        same_as_clean = (
-            F.col("_seen")
-            & F.col("payload").eqNullSafe(F.col("_old_payload"))
-            & (F.col("recv_ts") == F.col("_old_recv"))
-            & (F.col("target_id") == F.col("_old_target"))
-        )
-        keyed = keyed.filter(~F.coalesce(same_as_clean, F.lit(False)))
+    clash = F.lit(False)
+    if runs:
+        stored = _stored_rows(spark, table_dir)
+        batch = batch.subtract(stored.select(*batch.columns))
+        if batch.isEmpty():
+            return {"attempt": None}
+        seen = stored.select("poll_id", "attempt").distinct().withColumn("_seen", F.lit(True))
+        batch = batch.join(seen, ["poll_id", "attempt"], "left")
         clash = F.coalesce(F.col("_seen"), F.lit(False))
-    else:
-        clash = F.lit(False)
+    keyed = batch.withColumn("_rows_per_key", F.count("*").over(Window.partitionBy("poll_id", "attempt")))
     j = keyed.join(polls, "poll_id", "left")
     reason = (
         F.when(F.col("retries").isNull(), F.lit("unknown_poll"))
@@ -180,23 +179,42 @@ def _committed_paths(spark: SparkSession, table_dir: str, part: str) -> list[str
 _CLEAN_SCHEMA = "poll_id long, attempt int, target_id long, recv_ts timestamp, ingest_ts timestamp, payload binary, day date"
 
 
-def read_clean(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The clean capture table: every committed run's rows, partitioned by day."""
-    out = spark.createDataFrame([], _CLEAN_SCHEMA)
-    for p in _committed_paths(spark, table_dir, "clean"):
-        out = out.unionByName(read_parquet_or_empty(spark, p, _CLEAN_SCHEMA).select(*CLEAN_COLUMNS))
-    return out
+_QUARANTINE_SCHEMA = _CLEAN_SCHEMA.replace("day date", "reason string")
 
 
-def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Quarantined capture rows of every committed run, with their reason."""
-    schema = _CLEAN_SCHEMA.replace("day date", "reason string")
+def _written(spark: SparkSession, table_dir: str, part: str, schema: str) -> DataFrame:
+    """One part of every committed run, as it was written."""
     out = spark.createDataFrame([], schema)
-    for p in _committed_paths(spark, table_dir, "quarantine"):
+    for p in _committed_paths(spark, table_dir, part):
         out = out.unionByName(read_parquet_or_empty(spark, p, schema))
     return out
 
 
+def _stored_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every capture row stored so far, clean or quarantined."""
+    clean = _written(spark, table_dir, "clean", _CLEAN_SCHEMA).drop("day")
+    return clean.unionByName(_written(spark, table_dir, "quarantine", _QUARANTINE_SCHEMA).drop("reason"))
+
+
+def _contradicted(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Polls' attempts that some run found in conflict."""
+    rows = _written(spark, table_dir, "quarantine", _QUARANTINE_SCHEMA).filter(F.col("reason") == "conflict")
+    return rows.select("poll_id", "attempt").distinct()
+
+
+def read_clean(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The clean capture table: every committed run's rows that no later run contradicts."""
+    rows = _written(spark, table_dir, "clean", _CLEAN_SCHEMA)
+    return rows.join(_contradicted(spark, table_dir), ["poll_id", "attempt"], "left_anti").select(*CLEAN_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Quarantined capture rows with their reason, clean ones contradicted later among them."""
+    withdrawn = _written(spark, table_dir, "clean", _CLEAN_SCHEMA).join(_contradicted(spark, table_dir), ["poll_id", "attempt"], "left_semi")
+    rows = _written(spark, table_dir, "quarantine", _QUARANTINE_SCHEMA)
+    return rows.unionByName(withdrawn.drop("day").withColumn("reason", F.lit("conflict")))
+
+
 def capture_ingest_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest a fleet's captures into a fresh clean table and return it."""
     table_dir = new_work_dir(spark, "capture_ingest")
@@ -255,12 +273,13 @@ def upsert_points(
         touched = touched.withColumn("poll_day", utc_day(F.col("poll_ts"))).persist()
         fresh = responses.decode_payloads(new_caps, engine=engine).select(*_ATTEMPT_COLUMNS)
         fresh = fresh.join(touched.select("poll_id", "poll_day"), "poll_id")
-        fresh.withColumn("batch_tag", F.lit(tag)).write.mode("append").partitionBy("poll_day", "batch_tag").parquet(
+        fresh = fresh.withColumn("batch_tag", F.lit(tag))
+        fresh.write.mode("append").partitionBy("poll_day", "batch_tag").parquet(
             attempts_root
         )
         # Joining on the partition column lets Spark prune the stored
         # attempts to the touched polls' days at run time.
-        stored = spark.read.parquet(attempts_root).filter(F.col("batch_tag").isin(tags + [tag]))
+        stored = spark.read.schema(fresh.schema).parquet(attempts_root).filter(F.col("batch_tag").isin(tags + [tag]))
         seen = stored.join(touched.select("poll_id", "poll_day"), ["poll_id", "poll_day"], "left_semi")
         seen = seen.select(*_ATTEMPT_COLUMNS).distinct()
         matched = responses.match_attempts(touched.drop("poll_day"), seen)

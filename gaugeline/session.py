@@ -8,6 +8,7 @@ them under the cluster's shared checkpoint folder, read from the session's
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -63,3 +64,19 @@ def ensure_checkpointing(spark: SparkSession) -> None:
     if spark.sparkContext.getCheckpointDir():
         return
     spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers that have no copy installed.
+
+    Does once per application what ``--py-files`` does at submission.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = os.path.dirname(os.path.abspath(__file__))
+        target = os.path.join(tempfile.mkdtemp(prefix="gaugeline-"), "gaugeline")
+        context.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package), os.path.basename(package)))
+        _shipped.add(context.applicationId)
