@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 
 #: Chunks of text whose ids a worker remembers; it starts afresh when they are full.
 REMEMBERED = 400_000
+#: Texts turned into Arrow data at a time, which keeps Python's copies few.
+TEXTS = 500
 NEVER = 1 << 60
 
 
@@ -182,10 +185,36 @@ def encoder(spec: str) -> Encoder:
 
 @lru_cache(maxsize=2)
 def token_texts(spec: str) -> np.ndarray:
-    """Token texts by id."""
+    """Token texts in UTF-8 by id."""
     parsed = json.loads(spec)
     by_id = {i: t for t, i in parsed["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parsed["added_tokens"]}
-    return np.array([by_id.get(i, "") for i in range(max(by_id) + 1)], object)
+    return np.array([by_id.get(i, "").encode() for i in range(max(by_id) + 1)], object)
+
+
+def in_parts(values: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    return pa.concat_arrays([convert(values.slice(at, TEXTS)) for at in range(0, max(len(values), 1), TEXTS)])
+
+
+def encode_texts(spec: str, texts: pa.Array) -> pa.Array:
+    encode = encoder(spec).encode
+
+    def part(some: pa.Array) -> pa.Array:
+        packed = [encode(t.as_py() or "") for t in some]
+        offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+    return in_parts(texts, part)
+
+
+def decode_ids(spec: str, lists: pa.Array) -> pa.Array:
+    known = token_texts(spec)
+
+    def part(some: pa.Array) -> pa.Array:
+        ids, offsets = some.flatten().to_numpy(), some.offsets.to_numpy()
+        stops = (offsets - offsets[0]).tolist()
+        return pa.array([b" ".join(known[ids[a:b]].tolist()) for a, b in zip(stops, stops[1:])], pa.binary()).cast(pa.string())
+
+    return in_parts(lists, part)
 
 
 class Tokenizer:
@@ -202,27 +231,29 @@ class Tokenizer:
         """Token ids as an array; missing and empty texts have none."""
         spec = self.spec
 
-        @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            encode = encoder(spec.value).encode
-            packed = [encode(t.as_py() or "") for t in texts]
-            offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed])]).astype(np.int32)
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            return encode_texts(spec.value, texts)
 
-        return ids(text)
+        return F.arrow_udf(ids, "array<int>")(text)
 
     def decode(self, ids: Column) -> Column:
         """Token texts joined by spaces, as the vocabulary names no decoder."""
         spec = self.spec
 
-        @F.arrow_udf("string")
         def texts(lists: pa.Array) -> pa.Array:
-            known, ids = token_texts(spec.value), lists.flatten().to_numpy()
-            offsets = lists.offsets.to_numpy()
-            stops = (offsets - offsets[0]).tolist()
-            return pa.array([" ".join(known[ids[a:b]].tolist()) for a, b in zip(stops, stops[1:])], pa.string())
+            return decode_ids(spec.value, lists)
+
+        return F.arrow_udf(texts, "string")(F.coalesce(ids, F.array().cast("array<int>")))
+
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` and what they decode to as ``decoded``, in one struct and one pass through Python."""
+        spec = self.spec
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode_texts(spec.value, texts)
+            return pa.StructArray.from_arrays([ids, decode_ids(spec.value, ids)], ["ids", "decoded"])
 
-        return texts(F.coalesce(ids, F.array().cast("array<int>")))
+        return F.arrow_udf(both, "ids array<int>, decoded string")(text)
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, *, text_col: str = "text", ids_col: str = "ids") -> DataFrame:

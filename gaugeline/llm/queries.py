@@ -60,12 +60,12 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     tokenizer = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
-    encoded = bpe.encode_documents(documents(spark, tables_dir).select("doc_id", "text"), tokenizer)
+    encoded = documents(spark, tables_dir).select("doc_id", tokenizer.round_trip(F.col("text")).alias("token"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size("token.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("token.decoded", 256).alias("decoded_sha256"),
     )
 
 
