@@ -102,7 +102,7 @@ def parse_mapping_files(files: DataFrame) -> DataFrame:
     wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), _ENTRY_SCHEMA, _STRICT_JSON)
     # Text that closes the array early, such as "] x", would pass; inside an
     # object it can't, and what closes the object early fails in the array.
-    named = F.from_json(F.concat(F.lit('{"b":'), F.col("body"), F.lit("}")), "b map<string, variant>", _STRICT_JSON)
+    named = F.from_json(F.concat(F.lit('{"b":'), F.col("body"), F.lit("}")), "b map<string, struct<name: variant, unit: variant>>", _STRICT_JSON)
     parsed = F.when((F.size(wrapped) == 1) & named["b"].isNotNull(), wrapped[0])
     s = fence(files.select("mapping_id", parsed.alias("_m")))
 
