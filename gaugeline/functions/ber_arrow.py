@@ -73,24 +73,43 @@ def _oid(buf: bytes, start: int, length: int) -> str:
     return ".".join(arcs)
 
 
-def decode_one(buf):
-    """Decoded fields of one datagram (``None`` payload is a timeout)."""
-    none = None
-    if buf is None:
-        return ("timeout", none, none, none, none, none, none, none, none)
+def _community(buf: bytes):
+    """The community's item and, where it can't be reached, the check that failed."""
     size = len(buf)
     msg = _item(buf, 0, size)
     if msg is None or msg[0] != 0x30:
-        return ("bad_message", none, none, none, none, none, none, none, none)
-    ver_item = _item(buf, msg[1], size)
-    version = _integer(buf, ver_item)
+        return None, "bad_message"
+    version_item = _item(buf, msg[1], size)
+    version = _integer(buf, version_item)
     if version is None:
-        return ("no_version", none, none, none, none, none, none, none, none)
+        return None, "no_version"
     if version != 1:
-        return ("version_mismatch", none, none, none, none, none, none, none, none)
-    com = _item(buf, ver_item[1] + ver_item[2], size)
+        return None, "version_mismatch"
+    com = _item(buf, version_item[1] + version_item[2], size)
     if com is None or com[0] != 0x04:
-        return ("no_community", none, none, none, none, none, none, none, none)
+        return None, "no_community"
+    return com, None
+
+
+def mask_community(payloads: pa.Array) -> pa.Array:
+    """Datagrams with each byte of their community turned into ``*``; null where it can't be found."""
+
+    def masked(buf):
+        com, _ = (None, None) if buf is None else _community(buf)
+        return com and buf[: com[1]] + b"*" * com[2] + buf[com[1] + com[2] :]
+
+    return pa.array([masked(b) for b in payloads.to_pylist()], pa.binary())
+
+
+def decode_one(buf):
+    """Decoded fields of one datagram (``None`` payload is a timeout)."""
+    none = None
+    if buf is None:
+        return ("timeout", none, none, none, none, none, none, none, none)
+    size = len(buf)
+    com, failed = _community(buf)
+    if failed:
+        return (failed, none, none, none, none, none, none, none, none)
     community = buf[com[1] : com[1] + com[2]]
     pdu = _item(buf, com[1] + com[2], size)
     if pdu is None:

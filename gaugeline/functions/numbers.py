@@ -9,6 +9,7 @@ ties rounded to even.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,14 +36,14 @@ def octet_text(raw: Column) -> Column:
 
 
 def _hex_value(sign: Column, digits: Column) -> Column:
+    """The double nearest to a hexadecimal number of any length."""
     trimmed = F.regexp_replace(digits, "^0+", "")
-    n = F.length(trimmed)
-    head = F.conv(F.substring(trimmed, 1, 16), 16, 10).cast("double")
-    magnitude = (
-        F.when(n == 0, F.lit(0.0))
-        .when(n <= 16, head)
-        .otherwise(head * F.pow(F.lit(16.0), (n - 16).cast("double")))
-    )
+    head, rest = F.substring(trimmed, 1, 16), F.substring(trimmed, 17, 200)
+    # Sixteen digits hold more bits than a double; of the rest only matters whether
+    # anything is left, which an odd last digit says just as well.
+    odd = F.concat(F.substring(head, 1, 15), F.translate(F.substring(head, 16, 1), "02468ACEace", "13579BDFBDF"))
+    whole = F.conv(F.when(rest.rlike("[^0]"), odd).otherwise(head), 16, 10).cast("double")
+    magnitude = F.when(trimmed == "", F.lit(0.0)).otherwise(whole * F.pow(F.lit(16.0), F.length(rest).cast("double")))
     return F.when(sign == "-", -magnitude).otherwise(magnitude)
 
 
@@ -73,56 +74,14 @@ def is_finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(_INF))
 
 
-def _strip_zeros(s: Column) -> Column:
-    return F.regexp_replace(s, r"(?:(\.[0-9]*?[1-9])0+|\.0+)(?=e|$)", "$1")
-
-
 def format_g10(x: Column) -> Column:
-    """C ``%.10g`` of a finite double, trailing zeros removed.
+    """C ``%.10g`` of a finite double: rounded from its exact binary value, ties to even.
 
-    Java's formatter rounds the shortest decimal form half up, which agrees
-    with C's exact rounding except when that form has exactly eleven
-    significant digits ending in 5.  Only then is the binary value compared
-    exactly with the midpoint, using its bits, and rounded down when it lies
-    below it or is an exact tie with an even tenth digit.
+    Java's formatter rounds the shortest decimal form instead, which differs
+    for some values, so Python's does the work, an Arrow batch at a time.
     """
-    java = _strip_zeros(F.format_string("%.10g", x))
-
-    ax = F.abs(x)
-    shortest = ax.cast("string")
-    mant = F.regexp_extract(shortest, r"^([0-9.]+)", 1)
-    exp10 = F.coalesce(F.regexp_extract(shortest, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    frac_len = F.length(F.regexp_extract(mant, r"\.([0-9]*)$", 1))
-    all_digits = F.regexp_replace(F.regexp_replace(mant, r"\.", ""), "^0+", "")
-    sig = F.regexp_replace(all_digits, "0+$", "")
-    trailing = F.length(all_digits) - F.length(sig)
-    k = exp10 - frac_len + trailing
-    candidate = (F.length(sig) == 11) & sig.endswith("5")
-
-    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), ax).cast("bigint")
-    biased = F.shiftright(bits, 52).bitwiseAND(F.lit(0x7FF))
-    frac = bits.bitwiseAND(F.lit((1 << 52) - 1))
-    m2 = F.when(biased > 0, frac + F.lit(1 << 52)).otherwise(frac)
-    e2 = F.when(biased > 0, biased - 1075).otherwise(F.lit(-1074))
-    t = e2 - k
-    d = sig.try_cast("bigint")
-
-    def pow2(n: Column) -> Column:
-        return F.pow(F.lit(2.0), n.cast("double")).cast("bigint").cast("decimal(38,0)")
-
-    def pow5(n: Column) -> Column:
-        return F.pow(F.lit(5.0), n.cast("double")).cast("bigint").cast("decimal(38,0)")
-
-    zero = F.lit(0)
-    in_range = (F.abs(t) <= 62) & (F.abs(k) <= 22)
-    lhs = m2.cast("decimal(38,0)") * pow2(F.greatest(t, zero)) * pow5(F.greatest(-k, zero))
-    rhs = d.cast("decimal(38,0)") * pow2(F.greatest(-t, zero)) * pow5(F.greatest(k, zero))
-    tenth_even = F.pmod(F.substring(sig, 10, 1).cast("int"), F.lit(2)) == 0
-    round_down = (lhs < rhs) | ((lhs == rhs) & tenth_even)
-    down_value = F.concat(F.substring(sig, 1, 10), F.lit("E"), (k + 1).cast("string")).cast("double")
-    down_value = F.when(x < 0, -down_value).otherwise(down_value)
-    exact = F.when(in_range & round_down, _strip_zeros(F.format_string("%.10g", down_value)))
-    # A shortest form ending in 5 (before any exponent) is the only one that
-    # can need the exact path; this cheap test keeps the rest off it.
-    may_tie = (F.substring(shortest, -1, 1) == "5") | (F.instr(shortest, "5E") > 0)
-    return F.when(~may_tie, java).when(candidate & in_range, F.coalesce(exact, java)).otherwise(java)
+
+    def printed(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else f"{v:.10g}" for v in values.to_pylist()], pa.string())
+
+    return F.arrow_udf(printed, "string")(x)

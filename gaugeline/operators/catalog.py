@@ -7,7 +7,7 @@ in a separate list of bad files) so the failure ledger can report them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions import oidurl
@@ -16,6 +16,8 @@ from gaugeline.operators.series import with_ordinal
 from gaugeline.functions.plan import fence
 
 WATCHLIST_LIMIT = 128
+#: Groups of targets whose loads are added up in parallel; one row each is broadcast.
+ASSIGNMENT_GROUPS = 1024
 
 DEFAULT_PORT = 161
 DEFAULT_COMMUNITY = "public"
@@ -219,6 +221,43 @@ def poll_plan(resolved_targets: DataFrame, capped: DataFrame) -> DataFrame:
     return valid.join(entries, "watchlist_id").select(*PLAN_COLUMNS)
 
 
+def collector_endpoints(targets: DataFrame) -> DataFrame:
+    """Valid targets with their collector: the URL as configured (``endpoint``) and its parts."""
+    valid = target_resolve(targets).filter(F.col("reason").isNull())
+    parts = ["endpoint_scheme", "endpoint_host", "endpoint_port", "endpoint_path"]
+    urls = targets.select("target_id", F.col("endpoint_url").alias("endpoint"))
+    return valid.select("target_id", *parts).join(urls, "target_id")
+
+
+def poller_assignment(plan: DataFrame, pollers: int = 16) -> DataFrame:
+    """Share one polling cycle's targets out so that no poller waits much longer than the rest.
+
+    A target's weight is how long its poller waits when it never answers.
+    Laid end to end, the weights are cut into ``pollers`` equal stretches
+    and each target goes to the poller whose stretch it starts in, so no
+    poller exceeds the mean by more than one target.
+    """
+    wait_ms = (
+        F.count("*") * F.greatest(F.first("retries").cast("double") + 1, F.lit(0.0))
+        * F.greatest(F.first("timeout_ms").cast("double"), F.lit(0.0))
+    )
+    loads = plan.groupBy("target_id").agg(F.count("*").alias("oids"), wait_ms.alias("_ms"))
+    loads = loads.withColumn("_group", F.pmod(F.xxhash64("target_id"), F.lit(ASSIGNMENT_GROUPS)))
+    # Running totals inside each group start from the totals of the groups before it.
+    groups = loads.groupBy("_group").agg(F.sum("_ms").alias("_sum"))
+    before = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select(
+        "_group", F.coalesce(F.sum("_sum").over(before), F.lit(0.0)).alias("_offset"),
+        F.sum("_sum").over(Window.partitionBy(F.lit(0))).alias("_total"),
+    )
+    inside = Window.partitionBy("_group").orderBy("target_id").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("_offset") + F.coalesce(F.sum("_ms").over(inside), F.lit(0.0))
+    laid = loads.join(F.broadcast(groups), "_group").withColumn("_start", start)
+    stretch = F.floor(F.col("_start") * pollers / F.nullif("_total", F.lit(0.0)))
+    poller = F.least(F.coalesce(stretch, F.pmod("_group", F.lit(pollers))), F.lit(pollers - 1)).cast("int")
+    return laid.select("target_id", poller.alias("poller"), "oids", (F.col("_ms") / 1000).alias("worst_s"))
+
+
 def targets_without_oids(resolved_targets: DataFrame, capped: DataFrame) -> DataFrame:
     """Valid targets whose list is missing or has no valid line."""
     valid = resolved_targets.filter(F.col("reason").isNull())

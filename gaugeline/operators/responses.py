@@ -182,6 +182,20 @@ def response_decode(captures: DataFrame, engine: str = "arrow") -> DataFrame:
     return d.select("poll_id", "attempt", "recv_ts", *DECODED_COLUMNS)
 
 
+def capture_redact(captures: DataFrame) -> DataFrame:
+    """Distinct captures with the community masked in every datagram.
+
+    Nothing else changes.  A datagram whose community can't be located is
+    withheld: its payload is NULL and ``withheld`` true.
+    """
+    masked = F.arrow_udf(ber_arrow.mask_community, "binary")(F.col("payload"))
+    shared = fence(distinct_captures(captures).withColumn("_masked", masked))
+    return shared.select(
+        "poll_id", "attempt", "target_id", "recv_ts", "ingest_ts", F.col("_masked").alias("payload"),
+        (F.col("payload").isNotNull() & F.col("_masked").isNull()).alias("withheld"),
+    )
+
+
 def match_attempts(polls: DataFrame, decoded: DataFrame) -> DataFrame:
     """Polls left-joined to their decoded attempts on ``poll_id``.
 

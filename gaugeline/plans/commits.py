@@ -15,7 +15,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_SCHEMA = "seq long, attempt string, batch long, upto_us long, written_us long"
 
@@ -68,3 +68,29 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str):
     except AnalysisException:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def publish(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame], split_by: str | None = None) -> dict[str, DataFrame]:
+    """Write tables together and commit them as the newest output of ``out_dir``.
+
+    Readers see all of them or none; an earlier output stays until the new
+    one is committed.  ``split_by`` gives each value of that column, where a
+    table has it, a folder of its own.  Returns the written tables.
+    """
+    attempt = attempt_dir(out_dir, "run")
+    for name, table in tables.items():
+        writer = table.write.mode("errorifexists")
+        if split_by in table.columns:
+            writer = writer.partitionBy(split_by)
+        writer.parquet(os.path.join(attempt, name))
+    commit(spark, out_dir, len(committed(spark, out_dir)), attempt)
+    return {name: published(spark, out_dir, name, table.schema) for name, table in tables.items()}
+
+
+def published(spark: SparkSession, out_dir: str, name: str, schema) -> DataFrame:
+    """Table ``name`` of the newest committed output of ``out_dir``."""
+    records = committed(spark, out_dir)
+    if not records:
+        raise FileNotFoundError(f"no committed output under {out_dir}")
+    columns = schema.names
+    return read_parquet_or_empty(spark, os.path.join(records[-1]["attempt"], name), schema).select(*columns)

@@ -83,15 +83,17 @@ class Fleet:
         return gauges.points_of(self.point_rows)
 
     # Rejections.
-    def ledger_parts(self) -> list[DataFrame]:
+    def catalog_ledger_parts(self) -> list[DataFrame]:
         return [
             ledger.target_rejects(self.targets),
             ledger.no_oid_rejects(catalog.targets_without_oids(self.targets, self.capped)),
             ledger.watchlist_rejects(self.validated, self.overflow),
             ledger.mapping_rejects(self.bad_mappings),
-            ledger.poll_rejects(self.point_rows),
         ]
 
+    def ledger_parts(self) -> list[DataFrame]:
+        return [*self.catalog_ledger_parts(), ledger.poll_rejects(self.point_rows)]
+
     @cached_property
     def ledger(self) -> DataFrame:
         return ledger.failure_ledger(*self.ledger_parts())

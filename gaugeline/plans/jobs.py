@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.timecols import utc_day
-from gaugeline.operators import gauges, ledger, otlp, responses
+from gaugeline.operators import catalog, gauges, ledger, otlp, responses
 from gaugeline.plans.commits import attempt_dir as _attempt_dir
-from gaugeline.plans.commits import commit, committed, read_parquet_or_empty
+from gaugeline.plans.commits import commit, committed, publish, read_parquet_or_empty
 from gaugeline.plans.fleet import Fleet
 from gaugeline.session import new_work_dir
 from gaugeline.sources.tables import CAPTURES, POLLS, Tables, table_path
@@ -97,20 +97,11 @@ def endpoint_load_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Delivery.
 
 
-def otlp_delivery(spark: SparkSession, documents: DataFrame, transport, out_dir: str) -> DataFrame:
-    """Post every document once through ``transport`` and return the written receipts."""
-    receipts = otlp.deliver(documents, transport)
-    path = _attempt_dir(out_dir, "receipts")
-    receipts.write.mode("errorifexists").parquet(path)
-    commit(spark, out_dir, len(committed(spark, out_dir)), path)
-    return spark.read.parquet(path)
-
-
-def otlp_delivery_at(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spool a fresh export cycle's documents into per-endpoint folders and record receipts."""
-    work = new_work_dir(spark, "otlp_delivery")
-    docs = fleet_export(spark, tables_dir, os.path.join(work, "export"))
-    return otlp_delivery(spark, docs, otlp.SpoolTransport(os.path.join(work, "spool")), os.path.join(work, "receipts"))
+def otlp_delivery(spark: SparkSession, tables_dir: str, transport, out_dir: str) -> DataFrame:
+    """Post a fleet's documents once each through ``transport`` and return the written receipts."""
+    f = Fleet(spark, tables_dir)
+    documents = otlp.addressed(f.points, catalog.collector_endpoints(f.tables.targets))
+    return publish(spark, out_dir, {"receipts": otlp.deliver(documents, transport)})["receipts"]
 
 
 # Capture ingest.
@@ -332,14 +323,17 @@ def points_for_window(spark: SparkSession, tables_dir: str, start, end, engine:
     """Gauge points of the polls sent in ``[start, end)`` (UTC), whatever their captures' times.
 
     The window filter reaches the polls scan as pushed-down Parquet
-    predicates; captures are cut to the window's polls by a semi join.
+    predicates.  Poll ids rise with time, so the smallest and largest id in
+    the window do the same for the captures scan; a semi join then leaves
+    exactly the window's polls.
     """
     t = Tables(spark, tables_dir)
     lo = F.timestamp_micros(F.lit(to_epoch_micros(start)))
     hi = F.timestamp_micros(F.lit(to_epoch_micros(end)))
     polls = t.polls.filter((F.col("poll_ts") >= lo) & (F.col("poll_ts") < hi))
     ids = polls.select("poll_id").distinct()
-    caps = t.captures.join(ids, "poll_id", "left_semi")
+    first, last = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
+    caps = t.captures.filter(F.col("poll_id").between(first, last)).join(ids, "poll_id", "left_semi")
     resolved = responses.resolve_matched(responses.match_attempts(polls, responses.decoded_captures(caps, engine=engine)))
     return gauges.points_of(gauges.point_rows(resolved, Fleet(spark, tables_dir).mapping))
 

@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the five input tables.
+"""Declared schemas and readers for the input tables.
 
 Every job reads its inputs with these schemas instead of inferring them, so a
 file with an unexpected layout fails at read time rather than half-way
@@ -65,12 +65,28 @@ CAPTURES = T.StructType(
     ]
 )
 
+COLLECTOR_REPLIES = T.StructType(
+    [
+        T.StructField("poll_id", T.LongType()),
+        T.StructField("response", T.BinaryType()),
+    ]
+)
+
+FEED_CLOCK = T.StructType(
+    [
+        T.StructField("tick_id", T.LongType()),
+        T.StructField("clock_ts", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "targets": TARGETS,
     "watchlist_lines": WATCHLIST_LINES,
     "mapping_files": MAPPING_FILES,
     "polls": POLLS,
     "captures": CAPTURES,
+    "collector_replies": COLLECTOR_REPLIES,
+    "feed_clock": FEED_CLOCK,
 }
 
 
@@ -85,7 +101,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The five input tables of one fleet, read lazily from a directory."""
+    """The input tables of one fleet, read lazily from a directory."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -113,3 +129,7 @@ class Tables:
     @property
     def captures(self) -> DataFrame:
         return self._read("captures")
+
+    @property
+    def collector_replies(self) -> DataFrame:
+        return self._read("collector_replies")
