@@ -101,7 +101,7 @@ def otlp_delivery(spark: SparkSession, tables_dir: str, transport, out_dir: str)
     """Post a fleet's documents once each through ``transport`` and return the written receipts."""
     f = Fleet(spark, tables_dir)
     documents = otlp.addressed(f.points, catalog.collector_endpoints(f.tables.targets))
-    return publish(spark, out_dir, {"receipts": otlp.deliver(documents, transport)})["receipts"]
+    return publish(spark, out_dir, {"receipts": otlp.deliver(documents, transport).select(*otlp.RECEIPT_COLUMNS)})["receipts"]
 
 
 # Capture ingest.
