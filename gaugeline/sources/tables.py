@@ -100,10 +100,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def table_pattern(tables_dir: str, name: str) -> str:
+    """Pattern that matches only table ``name``: streams take a single file in no other way."""
+    return os.path.join(tables_dir, f"{name}.parque[t]")
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table as a stream, its files in the order they were written."""
-    # Streams take a single file only through a pattern; this one also matches a folder.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(os.path.join(tables_dir, f"{name}.parque[t]"))
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_pattern(tables_dir, name))
 
 
 class Tables:

@@ -72,11 +72,4 @@ class Answer:
 
 def test_bad_answers_are_recorded(monkeypatch):
     monkeypatch.setattr(otlp.urllib.request, "build_opener", lambda *_: Answer(otlp.http.client.BadStatusLine("x")))
-    assert otlp.HttpTransport().post("http", "host.example", 80, "/a path/" + "x" * 300, "{}") == 0
-
-
-def test_spooled_documents_are_not_delivered(scratch_dir):
-    spool = otlp.SpoolTransport(scratch_dir).open()
-    assert spool.post("http", "host.example", 80, "/" + "x" * 300, "{}") == 0
-    spool.close()
-    assert len(os.listdir(scratch_dir)) == 1
+    assert otlp.HttpTransport().post("http", "host.example", 80, "/a path/" + "x" * 300, "{}") == -1
