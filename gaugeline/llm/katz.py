@@ -39,17 +39,26 @@ NO_WORD = 2**32 - 1
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
-    """Good-Turing factors for counts 1 to k, from how many bigrams occur 1 to k + 1 times.
-
-    Where the counts are too few or too odd for the formula to give factors
-    between 0 and 1, half a count is taken off instead.
+    """Good-Turing factors for counts 1 to k, from how many n-grams occur 1 to k + 1 times.
+
+    A group of copies gives all its n-grams the same count, which puts bumps
+    into these numbers.  As in Simple Good-Turing a straight line is laid
+    through their logarithms, each number first being spread over the empty
+    counts around it.  Any line steeper than -1 gives factors between 0 and 1;
+    where the numbers fall more slowly or there is only one, half a count is
+    taken off instead.
     """
     k = len(seen) - 1
     r = np.arange(1, k + 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        common = (k + 1) * seen[k] / seen[0]
-        factors = ((r + 1) * seen[1:] / (r * seen[:-1]) - common) / (1 - common)
-    return factors if np.all((factors > 0) & (factors < 1)) else (r - 0.5) / r
+    found = np.flatnonzero(seen) + 1
+    if len(found) > 1:
+        before = np.concatenate([[0], found[:-1]])
+        after = np.concatenate([found[1:], [2 * found[-1] - found[-2]]])
+        slope = np.polyfit(np.log(found), np.log(2 * seen[found - 1] / (after - before)), 1)[0]
+        if slope < -1:
+            common = (k + 1) ** (slope + 1)
+            return ((1 + 1 / r) ** (slope + 1) - common) / (1 - common)
+    return (r - 0.5) / r
 
 
 @dataclass(frozen=True)

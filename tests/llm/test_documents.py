@@ -207,6 +207,18 @@ def test_language_model(docs, texts, scratch_dir, monkeypatch):
         assert scored[i].base_score == pytest.approx(sum(math.log10(unigram(w)) for w in t))
 
 
+def test_copies_leave_good_turing_discounts():
+    # Made-up texts with rare and frequent words; every tenth stands there five times.
+    rng = random.Random(5)
+    texts = [[f"w{int(rng.paretovariate(0.8))}" for _ in range(60)] for _ in range(400)]
+    pairs = Counter(p for k, t in enumerate(texts) for p in zip(t, t[1:]) for _ in range(1 if k % 10 else 5))
+    seen = np.array([sum(n == k for n in pairs.values()) for k in range(1, katz.DISCOUNTED + 2)], float)
+    assert seen[4] > seen[3]
+    factors = katz.discounts(seen)
+    assert np.all((factors > 0) & (factors < 1)) and np.all(np.diff(factors) > 0)
+    assert not np.allclose(factors, [(r - 0.5) / r for r in range(1, katz.DISCOUNTED + 1)])
+
+
 def test_empty_tables(spark, docs, scratch_dir):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
