@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from gaugeline.llm.text import let, whole, words
 
 SYMBOLS = r"[#*$%&|<>]"
+#: Letters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}\p{IsJavanese}\p{IsBalinese}]"
 WINDOW = 8
 
 
@@ -35,10 +37,19 @@ def symbol_count(text: Column) -> Column:
     return (F.char_length(text) - F.char_length(F.regexp_replace(text, SYMBOLS, ""))).cast("long")
 
 
+def lines_with_words(text: Column) -> Column:
+    return F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+
+
 def repeated_line_count(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
+    return let(lines_with_words(text), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
+
+
+def repeated_line_chars(text: Column) -> Column:
+    """Characters in lines with a word that equal an earlier line."""
+    chars = lambda lines: F.char_length(F.array_join(lines, ""))
+    return let(lines_with_words(text), lambda x: chars(x) - chars(F.array_distinct(x))).cast("long")
 
 
 def repeated_word_count(words_: Column, window: int = WINDOW) -> Column:
@@ -97,16 +108,21 @@ def base_rules(n_words: Column, n_repeat_words: Column) -> list[Rule]:
 def content_rules(text: Column, n_words: Column, word_chars: Column, n_symbols: Column, n_dup_lines: Column) -> list[Rule]:
     """Mark-up debris, shouting, repeated lines, and words too short or long for prose.
 
-    Letter case and word length are judged the same way in any language with
-    an alphabet; texts in other scripts have no capitals and pass.
+    Repeated lines count by the characters they hold, so a page whose header
+    returns as its footer passes.  Letter case and word length are judged the
+    same way in any language with an alphabet.  Texts in other scripts have
+    no capitals; where a script puts no spaces between words, each letter
+    passes for a word of ordinary length.
     """
     text = whole(text)
-    n_lines = F.char_length(text) - F.char_length(F.translate(text, "\n", "")) + 1
     capitals = F.char_length(text) - F.char_length(F.regexp_replace(text, r"\p{Lu}", ""))
+    unspaced = F.char_length(text) - F.char_length(F.regexp_replace(text, UNSPACED, ""))
+    too_short = (word_chars < 2 * n_words) & (word_chars + unspaced < 2 * n_words)
+    too_long = (word_chars > 15 * n_words) & (word_chars > 15 * (n_words + unspaced))
     return [
         Rule("symbols", 10 * n_symbols > n_words),
-        Rule("repeated_lines", 10 * n_dup_lines > 3 * n_lines),
-        Rule("word_length", (word_chars < 2 * n_words) | (word_chars > 15 * n_words)),
+        Rule("repeated_lines", (n_dup_lines > 0) & (10 * repeated_line_chars(text) > 3 * F.char_length(text))),
+        Rule("word_length", too_short | too_long),
         Rule("capitals", 2 * capitals > word_chars),
     ]
 

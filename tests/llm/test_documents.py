@@ -92,6 +92,24 @@ def test_rule_order_never_changes_the_verdict(docs):
     assert 6 in kept and not kept & {0, 1, 2, 3}
 
 
+def test_clean_pages_pass_the_quality_rules(spark):
+    # Made-up pages.
+    rng = random.Random(11)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    unspaced = lambda first, n: "".join(chr(first + rng.randrange(40)) for _ in range(n))
+    pages = {
+        "header and footer": f"Made-up Gazette\n{prose(80)}\nMade-up Gazette",
+        "mostly one line": "\n".join([prose(30), *[prose(6)] * 2, *["the same line of this page again"] * 12]),
+        "chinese": " ".join(unspaced(0x4E00, 60) + "。" for _ in range(30)),
+        "chinese, word by word": " ".join(unspaced(0x4E00, 1) for _ in range(60)),
+        "thai": " ".join(unspaced(0x0E01, 50) for _ in range(30)),
+        "blobs": " ".join("".join(rng.choices("abcdefgh0123", k=60)) for _ in range(30)),
+        "single letters": " ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=60)),
+    }
+    kept = quality_rules.quality_filter(spark.createDataFrame(list(pages.items()), "name string, text string"))
+    assert {r.name for r in kept.collect()} == {"header and footer", "chinese", "chinese, word by word", "thai"}
+
+
 def test_near_copies_are_grouped(docs, texts):
     prints = {i: simhash.fingerprint(t, 3) & (2**64 - 1) for i, t in texts.items()}
     group = {i: i for i in texts}
