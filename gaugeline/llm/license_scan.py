@@ -32,28 +32,33 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Licence families: label | keyword that any notice holds | the licence's name | its short identifier.
+#: Licence families: label | keywords, one of which any notice by name holds | the licence's names | its short identifiers.
 #: Names and identifiers are regular expressions over normalised words.
 FAMILIES = """
-gpl-1.0 | general public | gnu general public licen[sc]e (?:version |v )?1(?: 0)? | gpl 1 0(?: only| or later)?
-gpl-2.0 | general public | gnu general public licen[sc]e (?:version |v )?2(?: 0)? | gpl 2 0(?: only| or later)?
-gpl-3.0 | general public | gnu general public licen[sc]e (?:version |v )?3(?: 0)? | gpl 3 0(?: only| or later)?
-lgpl-2.0 | general public | gnu (?:library|lesser) general public licen[sc]e (?:version |v )?2(?: 0)? | lgpl 2 0(?: only| or later)?
-lgpl-2.1 | general public | gnu lesser general public licen[sc]e (?:version |v )?2 1 | lgpl 2 1(?: only| or later)?
-lgpl-3.0 | general public | gnu lesser general public licen[sc]e (?:version |v )?3(?: 0)? | lgpl 3 0(?: only| or later)?
-agpl-3.0 | general public | gnu affero general public licen[sc]e (?:version |v )?3(?: 0)? | agpl 3 0(?: only| or later)?
+gpl-1.0 | general public, gpl | {gnu}(?:general public licen[sc]e|gpl) {version}1(?: 0)?{later}|gplv1(?: 0)?{later}|version 1(?: 0)? of the {gnu}(?:general public licen[sc]e|gpl) | gpl ?v?1(?: 0)?(?: only| or later)?
+gpl-2.0 | general public, gpl | {gnu}(?:general public licen[sc]e|gpl) {version}2(?: 0)?{later}|gplv2(?: 0)?{later}|version 2(?: 0)? of the {gnu}(?:general public licen[sc]e|gpl) | gpl ?v?2(?: 0)?(?: only| or later)?
+gpl-3.0 | general public, gpl | {gnu}(?:general public licen[sc]e|gpl) {version}3(?: 0)?{later}|gplv3(?: 0)?{later}|version 3(?: 0)? of the {gnu}(?:general public licen[sc]e|gpl) | gpl ?v?3(?: 0)?(?: only| or later)?
+lgpl-2.0 | general public, gpl | {gnu}(?:(?:library|lesser) general public licen[sc]e|lgpl) {version}2(?: 0)?{later}|lgplv2(?: 0)?{later}|version 2(?: 0)? of the {gnu}(?:(?:library|lesser) general public licen[sc]e|lgpl) | lgpl ?v?2(?: 0)?(?: only| or later)?
+lgpl-2.1 | general public, gpl | {gnu}(?:(?:library|lesser) general public licen[sc]e|lgpl) {version}2 1{later}|lgplv2 1{later}|version 2 1 of the {gnu}(?:(?:library|lesser) general public licen[sc]e|lgpl) | lgpl ?v?2 1(?: only| or later)?
+lgpl-3.0 | general public, gpl | {gnu}(?:(?:library|lesser) general public licen[sc]e|lgpl) {version}3(?: 0)?{later}|lgplv3(?: 0)?{later}|version 3(?: 0)? of the {gnu}(?:(?:library|lesser) general public licen[sc]e|lgpl) | lgpl ?v?3(?: 0)?(?: only| or later)?
+agpl-3.0 | general public, gpl | {gnu}(?:affero general public licen[sc]e|agpl) {version}3(?: 0)?{later}|agplv3(?: 0)?{later}|version 3(?: 0)? of the {gnu}(?:affero general public licen[sc]e|agpl) | agpl ?v?3(?: 0)?(?: only| or later)?
+gpl | general public, gpl | gnu (?:general public licen[sc]e|gpl)|gpl licen[sc]ed? | gpl
+lgpl | general public, gpl | gnu (?:(?:library|lesser) general public licen[sc]e|lgpl)|lgpl licen[sc]ed? | lgpl
+agpl | general public, gpl | gnu (?:affero general public licen[sc]e|agpl)|agpl licen[sc]ed? | agpl
 gfdl | free documentation | gnu free documentation licen[sc]e(?: version 1 [123])? | gfdl 1 [123](?: only| or later)?
 apache-1.1 | apache | apache (?:software )?licen[sc]e (?:version |v )?1 1 | apache 1 1
-apache-2.0 | apache | apache (?:software )?licen[sc]e (?:version |v )?2(?: 0)? | apache 2 0
-mit | mit licen | (?:the )?(?:mit|expat) licen[sc]e | mit
-mit-0 | no attribution | mit no attribution(?: licen[sc]e)? | mit 0
-bsd-2-clause | bsd | (?:simplified bsd|bsd 2 clause|freebsd)(?: simplified)? licen[sc]e | bsd 2 clause
-bsd-3-clause | bsd | (?:new bsd|modified bsd|revised bsd|bsd 3 clause)(?: new)?(?: or revised)? licen[sc]e | bsd 3 clause
-bsd-4-clause | bsd | (?:original bsd|bsd 4 clause) licen[sc]e | bsd 4 clause
-0bsd | bsd | (?:zero clause bsd|bsd zero clause) licen[sc]e | 0bsd
+apache-2.0 | apache, asl | apache (?:software )?licen[sc]e {version}2(?: 0)?|apache {version}2(?: 0)? licen[sc]e|asl 2 0 | apache ?v?2(?: 0)?
+mit | mit licen, expat licen, x11 licen | (?:the )?(?:mit|expat|mit x11|x11) licen[sc]ed? | mit|expat
+mit-0 | no attribution, mit 0 | mit no attribution(?: licen[sc]e)?|mit 0 licen[sc]e | mit 0
+bsd-2-clause | bsd | (?:simplified bsd|bsd 2 clause|(?:2|two) clause bsd|freebsd)(?: simplified)? licen[sc]e | bsd 2(?: clause)?|(?:2|two) clause bsd
+bsd-3-clause | bsd | (?:new bsd|modified bsd|revised bsd|bsd 3 clause|(?:3|three) clause bsd)(?: new)?(?: or revised)? licen[sc]e | bsd 3(?: clause)?|(?:3|three) clause bsd
+bsd-4-clause | bsd | (?:original bsd|bsd 4 clause|(?:4|four) clause bsd) licen[sc]e | bsd 4(?: clause)?|(?:4|four) clause bsd
+bsd | bsd | bsd(?: style| type)? licen[sc]ed? | bsd
+0bsd | bsd | (?:zero clause bsd|bsd zero clause|0bsd) licen[sc]e | 0bsd
 isc | isc licen | isc licen[sc]e | isc
-mpl-1.1 | mozilla | mozilla public licen[sc]e (?:version |v )?1 1 | mpl 1 1
-mpl-2.0 | mozilla | mozilla public licen[sc]e (?:version |v )?2(?: 0)? | mpl 2 0
+mpl-1.1 | mozilla, mpl | mozilla public licen[sc]e {version}1 1|mpl ?v?1 1 | mpl 1 1
+mpl-2.0 | mozilla, mpl | mozilla public licen[sc]e {version}2(?: 0)?|mpl ?v?2(?: 0)? | mpl ?v?2(?: 0)?
+mpl | mozilla | mozilla public licen[sc]e | mpl
 epl-1.0 | eclipse | eclipse public licen[sc]e (?:version |v )?1(?: 0)? | epl 1 0
 epl-2.0 | eclipse | eclipse public licen[sc]e (?:version |v )?2(?: 0)? | epl 2 0
 cddl-1.0 | common development | common development and distribution licen[sc]e(?: (?:version |v )?1 0)? | cddl 1 0
@@ -63,8 +68,8 @@ artistic-2.0 | artistic | artistic licen[sc]e(?: (?:version |v )?[12] 0)? | arti
 bsl-1.0 | boost | boost software licen[sc]e(?: (?:version |v )?1 0)? | bsl 1 0
 zlib | zlib | zlib(?: libpng)? licen[sc]e | zlib
 unlicense | unlicense | (?:the )?unlicense | unlicense
-wtfpl | want to public | do what the (?:fuck|f k) you want to public licen[sc]e | wtfpl
-cc0-1.0 | cc0 | cc0(?: 1 0)?(?: universal)? | cc0 1 0
+wtfpl | want to public, wtfpl | do what the (?:fuck|f k) you want to public licen[sc]e|wtfpl | wtfpl
+cc0-1.0 | cc0, creative commons zero | (?:cc0|creative commons zero)(?: 1 0)?(?: universal)? | cc0(?: 1 0)?
 cc-by-2.0 | cc by | cc by 2 [05] | cc by 2 [05]
 cc-by-3.0 | cc by | cc by 3 0 | cc by 3 0
 cc-by-4.0 | cc by | cc by 4 0 | cc by 4 0
@@ -93,24 +98,59 @@ upl-1.0 | universal permissive | universal permissive licen[sc]e(?: (?:version |
 busl-1.1 | business source | business source licen[sc]e(?: (?:version |v )?1 1)? | busl 1 1
 sspl-1.0 | server side | server side public licen[sc]e(?: (?:version |v )?1)? | sspl 1 0
 llama | llama | (?:meta )?llama [234](?: [123])? community licen[sc]e(?: agreement)? | llama [234](?: [123])?
-openrail | openrail | (?:creativeml |bigscience )?open ?rail(?: ?m)?(?: licen[sc]e)? | openrail
+openrail | openrail, open rail | (?:creativeml |bigscience )?open ?rail(?: ?m)?(?: licen[sc]e)? | openrail
 """
 
-#: Ways to give notice of a licence, strongest first: priority | score | keyword or "-" for the family's | expression.
+#: Parts that many names share.
+PARTS = {
+    "{gnu}": "(?:gnu )?",
+    "{version}": "(?:as published by the free software foundation(?: inc)? )?(?:either )?(?:version |v ?)?",
+    "{later}": "(?: of the licen[sc]e)?(?: only)?(?: or(?: at your option)? (?:any )?later(?: version)?)?",
+}
+
+#: Ways to give notice of a licence, strongest first: priority | score | keywords or "-" for the family's | expression.
 NOTICES = """
 4 | 1.0 | spdx | spdx licen[sc]e identifier {short}
 3 | 0.9 | - | (?:licen[sc]ed|released|distributed|available|published) under (?:the )?(?:terms of the )?{name}
 2 | 0.8 | - | under (?:the )?terms (?:and conditions )?of (?:the )?{name}
 1 | 0.7 | - | {name}
+1 | 0.6 | licensed under, licenced under, released under, distributed under, available under, published under | (?:licen[sc]ed|released|distributed|available|published) under (?:the )?{short}
+1 | 0.6 | license, licence | licen[sc]e {short}(?! licen[sc]e)
 """
 
+#: Wordings of the licences themselves, which often don't name them: label | keywords | expression.
+#: {bsd} opens every BSD-like text; {gap} skips the words up to the clause that tells them apart.
+TEXTS = """
+mit | obtaining a copy of this software | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files(?: the software)? to deal in the software without restriction
+mit-0 | obtaining a copy of this software | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files(?: the software)? to deal in the software without restriction{gap} furnished to do so the software is provided
+ncsa | obtaining a copy of this software | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files(?: the software)? to deal with the software without restriction
+bsl-1.0 | person or organization obtaining | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+ofl-1.1 | copy of the font software | permission is hereby granted free of charge to any person obtaining a copy of the font software
+isc | for any purpose with or without fee | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that
+0bsd | for any purpose with or without fee | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software is provided
+postgresql | without a written agreement | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+bsd-2-clause | use in source and binary forms | {bsd}
+bsd-3-clause | use in source and binary forms | {bsd}{gap} (?:neither the names? of|the names? of) {gap_name}(?:may|must) (?:not )?be used to endorse or promote products derived from this software
+bsd-4-clause | use in source and binary forms | {bsd}{gap} all advertising materials mentioning features or use of this software must display{gap} (?:neither the names? of|the names? of) {gap_name}(?:may|must) (?:not )?be used to endorse or promote products derived from this software
+apache-1.1 | use in source and binary forms | {bsd}{gap} the names apache and apache software foundation must not be used to endorse or promote products derived from this software
+zlib | alter it and redistribute it freely | permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely
+unlicense | free and unencumbered | this is free and unencumbered software released into the public domain
+wtfpl | you just do what | you just do what the (?:fuck|f k) you want to
+mpl-2.0 | source code form is subject | this source code form is subject to the terms of the mozilla public licen[sc]e v 2 0
+"""
+TEXT_PARTS = {
+    "{bsd}": "redistribution and use in source and binary forms with or without modifications? are permitted",
+    "{gap_name}": r"(?:[^ ]+ ){1,40}?",
+    "{gap}": r"(?: (?!redistribution and use |all advertising |permission is hereby )[^ ]+){0,200}?",
+}
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A signature: tried where ``keyword`` occurs; higher ``priority`` wins overlaps."""
+    """A signature: tried where any of ``keywords`` occurs; higher ``priority`` wins overlaps."""
 
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     pattern: str
     priority: int
     score: float
@@ -120,14 +160,25 @@ def table(text: str) -> list[list[str]]:
     return [[cell.strip() for cell in line.split(" | ")] for line in text.strip().splitlines()]
 
 
+def filled(pattern: str, parts: dict[str, str]) -> str:
+    for name, part in parts.items():
+        pattern = pattern.replace(name, part)
+    return pattern
+
+
 def signature_rules() -> list[Rule]:
-    """Every family in every kind of notice, and the bare phrases last."""
+    """The licences' own wordings, every family in every kind of notice, and the bare phrases last."""
+    several = lambda keywords: tuple(keywords.split(", "))
+    texts = [Rule(label, several(keywords), filled(pattern, TEXT_PARTS), 5, 1.0) for label, keywords, pattern in table(TEXTS)]
     notices = [
-        Rule(label, family if keyword == "-" else keyword, pattern.format(name=f"(?:{name})", short=f"(?:{short})"), int(priority), float(score))
-        for priority, score, keyword, pattern in table(NOTICES)
+        Rule(
+            label, several(family if keywords == "-" else keywords),
+            filled(pattern, {"{name}": f"(?:{filled(name, PARTS)})", "{short}": f"(?:{short})"}), int(priority), float(score),
+        )
+        for priority, score, keywords, pattern in table(NOTICES)
         for label, family, name, short in table(FAMILIES)
     ]
-    return notices + [Rule(label, phrase, phrase, 0, 0.5) for phrase, label in PHRASES.items()]
+    return texts + notices + [Rule(label, (phrase,), phrase, 0, 0.5) for phrase, label in PHRASES.items()]
 
 
 @dataclass(frozen=True)
@@ -170,9 +221,11 @@ class Scanner:
     def __init__(self, rules: Sequence[Rule]):
         import ahocorasick
 
-        self.by_keyword: dict[str, list[tuple[Rule, re.Pattern]]] = {}
-        for rule in rules:
-            self.by_keyword.setdefault(rule.keyword, []).append((rule, re.compile(f"(?<= )(?:{rule.pattern})(?= )")))
+        self.rules = [(rule, re.compile(f"(?<= )(?:{rule.pattern})(?= )")) for rule in rules]
+        self.by_keyword: dict[str, list[int]] = {}
+        for number, rule in enumerate(rules):
+            for keyword in rule.keywords:
+                self.by_keyword.setdefault(keyword, []).append(number)
         self.keywords = ahocorasick.Automaton()
         for keyword in self.by_keyword:
             self.keywords.add_word(keyword, keyword)
@@ -181,11 +234,11 @@ class Scanner:
     def scan(self, spaced: str) -> list[Detection]:
         """Detections in words that have one space before, between and after them."""
         found = []
-        for keyword in {k for _, k in self.keywords.iter(spaced)}:
-            for rule, pattern in self.by_keyword[keyword]:
-                matches = list(pattern.finditer(spaced))
-                for m, first in zip(matches, word_positions(spaced, (m.start() for m in matches))):
-                    found.append(Detection(rule.label, first, m[0].count(" ") + 1, rule.priority, rule.score))
+        for number in {n for k in {k for _, k in self.keywords.iter(spaced)} for n in self.by_keyword[k]}:
+            rule, pattern = self.rules[number]
+            matches = list(pattern.finditer(spaced))
+            for m, first in zip(matches, word_positions(spaced, (m.start() for m in matches))):
+                found.append(Detection(rule.label, first, m[0].count(" ") + 1, rule.priority, rule.score))
         return uncontained(found)
 
 

@@ -183,6 +183,58 @@ def test_licence_notices(docs, texts):
     assert found[0].n_words == 0 and not found[0].detections
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+ * following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions
+ * and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice."""
+ENDORSE = " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software."
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the "Software"), to deal in the Software without restriction, and to permit persons to whom the Software is furnished to do so"""
+FSF = "under the terms of the GNU {} License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+
+
+@pytest.mark.parametrize("text, label", [
+    ("BSD License", "bsd"), ("3-clause BSD License", "bsd-3-clause"), ("GPLv3", "gpl-3.0"), ("GNU GPL v2 or later", "gpl-2.0"), ("LGPLv2.1+", "lgpl-2.1"),
+    (FSF.format("General Public", "3"), "gpl-3.0"), (FSF.format("Lesser General Public", "2.1"), "lgpl-2.1"), (FSF.format("Affero General Public", "3"), "agpl-3.0"),
+    ("Expat License", "mit"), ("Open RAIL-M", "openrail"), ('license = "MIT"', "mit"), ("Apache License, Version 2.0", "apache-2.0"),
+    (MIT + ", subject to the following conditions", "mit"), (MIT + '. THE SOFTWARE IS PROVIDED "AS IS"', "mit-0"),
+    (BSD, "bsd-2-clause"), (BSD + ENDORSE, "bsd-3-clause"), (BSD + " All advertising materials mentioning features or use of this software must display this." + ENDORSE, "bsd-4-clause"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that", "isc"),
+    ("Apache 2 license", "apache-2.0"), ("We submit the list to a committee and run Apache 2.4.", None),
+])
+def test_usual_licence_wordings(text, label):
+    assert {d["label"] for d in license_scan.scan_text(text)["detections"]} == ({label} if label else set())
+
+
+def test_licence_rules_pass_their_own_keywords():
+    rng = random.Random(1)
+
+    def example(parsed) -> str:
+        """A text that the parsed expression matches, choices taken at random."""
+        text = ""
+        for kind, value in parsed:
+            kind = str(kind)
+            if kind == "LITERAL":
+                text += chr(value)
+            elif kind == "IN":
+                text += "x" if str(value[0][0]) == "NEGATE" else chr(rng.choice(value)[1])
+            elif kind == "NOT_LITERAL":
+                text += "x"
+            elif kind == "BRANCH":
+                text += example(rng.choice(value[1]))
+            elif kind == "SUBPATTERN":
+                text += example(value[3])
+            elif kind in ("MAX_REPEAT", "MIN_REPEAT"):
+                text += "".join(example(value[2]) for _ in range(rng.randint(value[0], min(int(value[1]), value[0] + 1))))
+            else:
+                assert kind == "ASSERT_NOT"
+        return text
+
+    for rule in license_scan.signature_rules():
+        for _ in range(40):
+            text = example(re._parser.parse(rule.pattern))
+            assert re.fullmatch(rule.pattern, text) and any(keyword in text for keyword in rule.keywords), (rule.label, text)
+
+
 def test_passages_stay_where_they_come_first(docs, texts, scratch_dir, monkeypatch):
     monkeypatch.setattr(substring_dedup, "OWNER_BYTES", 20_000)
     seen, left = set(), {}
