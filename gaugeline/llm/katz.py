@@ -1,21 +1,22 @@
-"""A bigram language model with Katz backoff, trained and applied in one go.
+"""An n-gram language model with Katz backoff, trained and applied in one go.
 
-A word seen after another gets its Good-Turing discounted share of that
+A word seen after a history gets its Good-Turing discounted share of that
 history's count.  What discounting sets free goes to the words never seen
-there, in proportion to their unigram probability; dividing by the unigram
-mass of exactly those words makes each history's probabilities add up to one.
+there, in proportion to their probability after the history without its first
+word, and so on down to single words; dividing by the mass of exactly those
+words makes each history's probabilities add up to one.
 
 Counts are kept in tables dealt out by word and by history.  Frequent
 histories are dealt out over several owners.  Documents ask the owners for
-the counts of their own words and bigrams and work out each token's
-probability from the answers.
+the counts of their own words and n-grams, order by order, and work out each
+token's probability from the answers.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -63,11 +64,11 @@ def discounts(seen: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Totals:
-    """What training adds up to: tokens, distinct words, and the discount factors."""
+    """What training adds up to: tokens, distinct words, and the discount factors of each order from 2."""
 
     tokens: float
     distinct: float
-    factors: np.ndarray | None = None
+    factors: tuple[np.ndarray, ...] = ()
 
     def unigram(self, counts: np.ndarray) -> np.ndarray:
         """Probability of words with these counts; all unknown words share one class."""
@@ -89,7 +90,7 @@ def pack_documents(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
 
 
 class Block:
-    """One block's tokens and distinct bigrams, and later their counts."""
+    """One block's tokens, and the corpus counts of its words."""
 
     def __init__(self, folder: str, path: str):
         self.ids, packed = blocks.read_block(folder, path)
@@ -110,33 +111,90 @@ class Block:
         # A text's start comes before as many words as there are ends.
         self.counts[START] = self.counts[END]
 
-    def find_bigrams(self) -> None:
-        previous = np.empty_like(self.tokens)
-        previous[1:] = self.tokens[:-1]
-        previous[np.cumsum(self.lengths) - self.lengths] = START
-        pairs, self.bigram = np.unique(previous * len(self.hashes) + self.tokens, return_inverse=True)
-        self.learned = np.bincount(self.bigram, self.learn, len(pairs)).astype(np.int64)
-        self.history, self.word = np.divmod(pairs, len(self.hashes))
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Keys with their bits spread evenly."""
+    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> np.uint64(31))
+
+
+class Grams:
+    """A block's distinct n-grams of one order.
+
+    ``at`` are the tokens that have a history this long, the text's start
+    being its first word, and ``gram`` the n-gram that ends at each of them.
+    """
+
+    def __init__(self, block: Block, shorter: Grams | None = None):
+        self.block, words = block, len(block.hashes)
+        starts = np.cumsum(block.lengths) - block.lengths
+        if shorter is None:
+            self.order, self.at = 2, np.arange(len(block.tokens))
+            before = np.empty_like(block.tokens)
+            before[1:] = block.tokens[:-1]
+            before[starts] = START
+            self.totals, self.keys = block.counts, block.numbers.astype(np.uint64)
+        else:
+            self.order = shorter.order + 1
+            place = self.at = shorter.at[shorter.at - np.repeat(starts, block.lengths)[shorter.at] >= shorter.order - 1]
+            ending = np.zeros(len(block.tokens), np.int64)
+            ending[shorter.at] = shorter.gram
+            before = ending[place - 1]
+            self.totals = shorter.counts
+            first = shorter.keys[shorter.history]
+            self.keys = (first if shorter.order == 2 else mixed(first)) << np.uint64(32) ^ block.numbers[shorter.word].astype(np.uint64)
+            if shorter.order > 2:
+                self.keys ^= mixed(first) >> np.uint64(32)
+        found, example, self.gram = np.unique(before * words + block.tokens[self.at], return_index=True, return_inverse=True)
+        self.learned = np.bincount(self.gram, block.learn[self.at], len(found)).astype(np.int64)
+        self.history, self.word = np.divmod(found, words)
+        # Owners of bigrams work out the probabilities of single words from their counts.
+        self.lower = block.counts[self.word] if shorter is None else shorter.probability[ending[self.at[example]]].astype(np.float32)
 
     def questions(self, owners: int, tokens: float) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each owner: histories, words and positions of the bigrams it is asked for.
+        """For each owner: histories, words and positions of the n-grams it is asked for.
 
         A history with many tokens is dealt out by word.  All its owners are
         asked about it, at position -1 and without a word, as each knows only
         a part of what follows it.
         """
-        spread = np.minimum(1 + (4 * self.counts * owners // max(int(tokens), 1)), owners)
+        numbers = self.block.numbers
+        spread = np.minimum(1 + (4 * self.totals * owners // max(int(tokens), 1)), owners)
         wide = np.unique(self.history[spread[self.history] > 1])
         times = spread[wide]
         share = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         history = np.concatenate([self.history, np.repeat(wide, times)])
         word = np.concatenate([self.word, np.full(len(share), -1)])
-        share = np.concatenate([self.numbers[self.word] % spread[self.history], share])
+        share = np.concatenate([numbers[self.word] % spread[self.history], share])
         position = np.where(word < 0, -1, np.arange(len(word)))
-        for owner, at in blocks.split((self.numbers[history] + share) % owners):
-            at = at[np.lexsort((self.numbers[word[at]], self.numbers[history[at]]))]
+        first = ((self.keys if self.order == 2 else mixed(self.keys)) % np.uint64(owners)).astype(np.int64)
+        for owner, at in blocks.split((first[history] + share) % owners):
+            at = at[np.lexsort((numbers[word[at]], self.keys[history[at]]))]
             yield owner, history[at], word[at], position[at]
 
+    def know(self, told: list[dict], owners: int, totals: Totals) -> None:
+        """Take in the corpus counts of the n-grams and work out their probabilities."""
+        answers = {one["owner"]: one["arrays"] for one in told}
+        counts = np.zeros(len(self.word), np.int64)
+        follow = np.zeros((DISCOUNTED + 2, len(self.totals)))
+        for owner, history, _, position in self.questions(owners, totals.tokens):
+            answer = {name: blocks.unpack(data) for name, data in answers[owner]}
+            counts[position[position >= 0]] = answer["counts"][position >= 0]
+            # Keys order the answers, as they did the question.
+            new = history[answer["counts"] == 0]
+            new = new[np.unique(self.keys[new], return_index=True)[1]]
+            for k in range(DISCOUNTED + 2):
+                follow[k, new] += answer[f"follow{k}"]
+
+        discount = totals.factors[self.order - 2]
+        tokens = self.totals + ASIDE
+        shares = np.concatenate([[0], discount, [1]])[counts.clip(max=DISCOUNTED + 1)] * counts / tokens[self.history]
+        kept = (discount * np.arange(1, DISCOUNTED + 1)) @ follow[:DISCOUNTED] + follow[DISCOUNTED]
+        backoff = (tokens - kept) / tokens / (1 - follow[-1])
+        lower = totals.unigram(self.lower) if self.order == 2 else self.lower
+        self.counts, self.probability = counts, np.where(counts > 0, shares, backoff[self.history] * lower)
+
 
 def count_words(asking: list[dict[str, np.ndarray]], owner: int, owners: int):
     """Corpus counts of words, and numbers that are small for frequent words."""
@@ -150,60 +208,39 @@ def count_words(asking: list[dict[str, np.ndarray]], owner: int, owners: int):
     return [{"counts": counts[at], "numbers": numbers[at]} for at in places], table, np.array([counts.sum(), known.sum()])
 
 
-def count_bigrams(asking: list[dict[str, np.ndarray]]):
-    """Corpus counts of bigrams, and what follows each history altogether.
+def count_grams(asking: list[dict[str, np.ndarray]], probability: Callable[[np.ndarray], np.ndarray]):
+    """Corpus counts of n-grams, and what follows each history altogether.
 
-    Every asking block learns about the histories of which it has a bigram
+    Every asking block learns about the histories of which it has an n-gram
     that was never seen: how many following words have each discounted count,
-    the tokens of the others, and the unigram counts of all of them.
+    the tokens of the others, and the ``probability`` of all of them after
+    the shorter history.
     """
     together = {name: np.concatenate([one[name] for one in asking]) for name in asking[0]}
-    pairs, place = np.unique(together["history"] << np.uint64(32) | together["word"], return_inverse=True)
-    counts = np.bincount(place, together["learned"], len(pairs)).astype(np.int64)
-    unigrams = np.zeros(len(pairs), np.int64)
-    unigrams[place] = together["unigram"]
-    history = pairs >> np.uint64(32)
+    histories, of = np.unique(together.pop("history"), return_inverse=True)
+    grams, place = np.unique(of.astype(np.uint64) << np.uint64(32) | together.pop("word"), return_inverse=True)
+    counts = np.bincount(place, together.pop("learned"), len(grams)).astype(np.int64)
+    lower = np.zeros(len(grams))
+    lower[place] = probability(together.pop("lower"))
+    of = (grams >> np.uint64(32)).astype(np.int64)
     seen = counts > 0
-    histories, of = np.unique(history, return_inverse=True)
     total = lambda weights: np.bincount(of[seen], weights[seen], len(histories))
     follow = [total((counts == r).astype(float)) for r in range(1, DISCOUNTED + 1)]
-    follow += [total(np.where(counts > DISCOUNTED, counts, 0).astype(float)), total(unigrams + ADDED)]
+    follow += [total(np.where(counts > DISCOUNTED, counts, 0).astype(float)), total(lower)]
     told = []
     for at, one in zip(np.split(place, np.cumsum([len(one["word"]) for one in asking])[:-1]), asking):
-        new = np.unique(one["history"][counts[at] == 0])
-        row = np.searchsorted(histories, new)
+        row = np.searchsorted(histories, np.unique(one["history"][counts[at] == 0]))
         told.append({"counts": counts[at]} | {f"follow{k}": values[row] for k, values in enumerate(follow)})
-    table = {"history": history[seen].astype(np.uint32), "word": (pairs[seen] & np.uint64(NO_WORD)).astype(np.uint32), "counts": counts[seen]}
+    table = {"history": histories[of[seen]], "word": (grams[seen] & np.uint64(NO_WORD)).astype(np.uint32), "counts": counts[seen]}
     return told, table, np.bincount(counts[seen].clip(max=DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
 
 
-def token_scores(block: Block, told: list[dict], owners: int, totals: Totals) -> np.ndarray:
-    """Log10 probability of every token, given the answers about its bigram."""
-    answers = {one["owner"]: {name: blocks.unpack(data) for name, data in one["arrays"]} for one in told}
-    counts = np.zeros(len(block.word), np.int64)
-    follow = np.zeros((DISCOUNTED + 2, len(block.hashes)))
-    for owner, history, _, position in block.questions(owners, totals.tokens):
-        answer = answers[owner]
-        counts[position[position >= 0]] = answer["counts"][position >= 0]
-        # Numbers order the answers, as they did the question.
-        new = np.unique(block.numbers[history[answer["counts"] == 0]], return_index=True)[1]
-        new = history[answer["counts"] == 0][new]
-        for k in range(DISCOUNTED + 2):
-            follow[k, new] += answer[f"follow{k}"]
-
-    factors = np.concatenate([[0], totals.factors, [1]])
-    tokens = block.counts + ASIDE
-    shares = factors[counts.clip(max=DISCOUNTED + 1)] * counts / tokens[block.history]
-    kept = (totals.factors * np.arange(1, DISCOUNTED + 1)) @ follow[:DISCOUNTED] + follow[DISCOUNTED]
-    free = 1 - follow[-1] / (totals.tokens + ADDED * (totals.distinct + 1))
-    backoff = (tokens - kept) / tokens / free
-    unigram = totals.unigram(block.counts)
-    return np.log10(np.where(counts > 0, shares, backoff[block.history] * unigram[block.word]))[block.bigram]
-
-
-def score(docs: DataFrame, learn: Column, folder: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, learn: Column, folder: str, *, order: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Train on the documents where ``learn`` is true and score all of them.
 
+    ``order``, 2 or more, is the length of the longest n-grams: each token is
+    judged by up to ``order - 1`` tokens before it.
+
     A-Z is lower-cased; tokens are words between ASCII white space and one
     end per text.  Returns one row per input row: the id, ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
@@ -212,11 +249,13 @@ def score(docs: DataFrame, learn: Column, folder: str, *, id_col: str = "doc_id"
     to learn from, every token is unknown and all words are equally likely.
 
     ``folder``, which all executors must reach, receives the packed texts
-    and the model's tables ``words`` and ``bigrams``.
+    and the model's tables ``words``, ``grams2``, ``grams3`` and so on.
     """
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
-    packed, listed, told_words, told_bigrams = (os.path.join(folder, name) for name in ("blocks", "listed", "words", "bigrams"))
+    packed, listed, told_words = (os.path.join(folder, name) for name in ("blocks", "listed", "words"))
 
     blocks.write_blocks(
         docs, packed, pack_documents, id_col=id_col, text_col=text_col, extra=F.coalesce(learn, F.lit(False))
@@ -236,33 +275,59 @@ def score(docs: DataFrame, learn: Column, folder: str, *, id_col: str = "doc_id"
     sums = words.where("kind = 'table'").agg(F.sum(F.col("sums")[0]), F.sum(F.col("sums")[1])).first()
     totals = Totals(sums[0] or 0.0, sums[1] or 0.0)
 
-    def with_words(path: str, told: list[dict]) -> Block:
-        block = Block(packed, path)
-        block.know_words(told, owners)
-        block.find_bigrams()
-        return block
-
-    def ask_bigrams(path: str, told: list[dict]) -> Iterable[blocks.Question]:
-        block = with_words(path, told)
-        for owner, history, word, position in block.questions(owners, totals.tokens):
+    def asked(grams: Grams, totals: Totals) -> Iterable[blocks.Question]:
+        for owner, history, word, position in grams.questions(owners, totals.tokens):
             none = position < 0
             yield owner, {
-                "history": block.numbers[history].astype(np.uint64),
-                "word": np.where(none, NO_WORD, block.numbers[word]).astype(np.uint64),
-                "learned": np.where(none, 0, block.learned[position]),
-                "unigram": np.where(none, 0, block.counts[word]),
+                "history": grams.keys[history],
+                "word": np.where(none, NO_WORD, grams.block.numbers[word]).astype(np.uint64),
+                "learned": np.where(none, 0, grams.learned[position]),
+                "lower": np.where(none, grams.lower.dtype.type(0), grams.lower[position]),
             }
 
-    answers = words.where("kind = 'answer'")
-    blocks.answer(blocks.ask(answers, n_blocks, ask_bigrams), owners, lambda asking, _: count_bigrams(asking)).write.partitionBy("kind").parquet(told_bigrams)
-    bigrams = spark.read.schema(blocks.TOLD).parquet(told_bigrams)
-    seen = bigrams.where("kind = 'table'").agg(*[F.sum(F.col("sums")[k]) for k in range(DISCOUNTED + 1)]).first()
-    totals = Totals(totals.tokens, totals.distinct, discounts(np.array([n or 0 for n in seen], float)))
+    def known_grams(path: str, told: list[dict], totals: Totals) -> Iterator[Grams]:
+        """The block's n-grams from order 2 to the last that was told of, and those of the next order."""
+        block = Block(packed, path)
+        block.know_words([one for one in told if one["n"] == 1], owners)
+        grams = Grams(block)
+        yield grams
+        for n in range(2, len(totals.factors) + 2):
+            grams.know([one for one in told if one["n"] == n], owners, totals)
+            if n < order:
+                grams = Grams(block, grams)
+                yield grams
+
+    def ask_grams(totals: Totals) -> Callable[[str, list[dict]], Iterable[blocks.Question]]:
+        def ask(path: str, told: list[dict]) -> Iterable[blocks.Question]:
+            for grams in known_grams(path, told, totals):
+                pass  # only the last are asked about; earlier ones needn't stay in memory
+            yield from asked(grams, totals)
+
+        return ask
+
+    def count(totals: Totals, n: int) -> Callable:
+        return lambda asking, _: count_grams(asking, totals.unigram if n == 2 else lambda lower: lower)
+
+    answers = words.where("kind = 'answer'").withColumn("n", F.lit(1))
+    for n in range(2, order + 1):
+        told_grams = os.path.join(folder, f"grams{n}")
+        blocks.answer(blocks.ask(answers, n_blocks, ask_grams(totals)), owners, count(totals, n)).write.partitionBy("kind").parquet(told_grams)
+        grams = spark.read.schema(blocks.TOLD).parquet(told_grams)
+        seen = grams.where("kind = 'table'").agg(*[F.sum(F.col("sums")[k]) for k in range(DISCOUNTED + 1)]).first()
+        totals = replace(totals, factors=(*totals.factors, discounts(np.array([x or 0 for x in seen], float))))
+        answers = answers.union(grams.where("kind = 'answer'").withColumn("n", F.lit(n)))
 
     def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, told in blocks.gathered(batches, "block"):
-            block = with_words(path, [one for one in told if not one["of_bigrams"]])
-            by_token = token_scores(block, [one for one in told if one["of_bigrams"]], owners, totals)
+            by_token = None
+            for grams in known_grams(path, told, totals):
+                if by_token is not None:
+                    by_token[shorter.at] = shorter.probability[shorter.gram]
+                else:
+                    by_token = np.empty(len(grams.block.tokens))
+                shorter = grams
+            by_token[shorter.at] = shorter.probability[shorter.gram]
+            by_token, block = np.log10(by_token), shorter.block
             starts = np.cumsum(block.lengths) - block.lengths
             by_text = lambda values: pa.array(np.add.reduceat(values, starts))
             seen_before = block.counts[block.tokens]
@@ -275,9 +340,8 @@ def score(docs: DataFrame, learn: Column, folder: str, *, id_col: str = "doc_id"
                 ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )
 
-    everything = answers.withColumn("of_bigrams", F.lit(False)).union(bigrams.where("kind = 'answer'").withColumn("of_bigrams", F.lit(True)))
     return (
-        blocks.by_block(everything, n_blocks)
+        blocks.by_block(answers, n_blocks)
         .mapInArrow(scores, f"id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
         .withColumnRenamed("id", id_col)
     )

@@ -108,7 +108,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's log10 probability by a bigram model trained on nine tenths of them."""
+    """Each document's log10 probability by a trigram model trained on nine tenths of them."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     scored = katz.score(docs, ~held_out, new_work_dir(spark, "language-model"))

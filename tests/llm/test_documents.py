@@ -12,6 +12,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -249,32 +250,41 @@ def test_passages_stay_where_they_come_first(docs, texts, scratch_dir, monkeypat
     assert {r.doc_id: r.kept_text for r in substring_dedup.remove_repeated(docs, scratch_dir).collect()} == left
 
 
-def test_language_model(docs, texts, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model(docs, texts, scratch_dir, monkeypatch, order):
     monkeypatch.setattr(katz, "OWNER_BYTES", 20_000)
-    scored = {r.doc_id: r for r in katz.score(docs, F.col("doc_id") % 10 != 0, scratch_dir).collect()}
-    tokens = {i: [*words(t.translate(LOWER)), None] for i, t in texts.items()}
+    scored = {r.doc_id: r for r in katz.score(docs, F.col("doc_id") % 10 != 0, scratch_dir, order=order).collect()}
+    tokens = {i: ["^", *words(t.translate(LOWER)), None] for i, t in texts.items()}
     learned = [t for i, t in tokens.items() if i % 10]
-    single = Counter(x for t in learned for x in t)
-    pairs = Counter(p for t in learned for p in zip(["^", *t], t))
+    single = Counter(x for t in learned for x in t[1:])
     size = sum(single.values()) + katz.ADDED * (len(single) + 1)
     unigram = lambda w: (single[w] + katz.ADDED) / size
-    factors = katz.discounts(np.array([sum(n == k for n in pairs.values()) for k in range(1, katz.DISCOUNTED + 2)], float))
     after = defaultdict(dict)
-    for (h, w), n in pairs.items():
-        after[h][w] = n * (factors[n - 1] if n <= katz.DISCOUNTED else 1)
+    for n in range(2, order + 1):
+        grams = Counter(tuple(t[k : k + n]) for t in learned for k in range(len(t) - n + 1))
+        factors = katz.discounts(np.array([sum(c == k for c in grams.values()) for k in range(1, katz.DISCOUNTED + 2)], float))
+        for (*h, w), c in grams.items():
+            after[tuple(h)][w] = (c, c * (factors[c - 1] if c <= katz.DISCOUNTED else 1))
+
+    @cache
+    def left(h):
+        """What each word not seen after the history gets of its probability after the shorter one."""
+        total = sum(c for c, _ in after[h].values()) + katz.ASIDE
+        return total, (total - sum(d for _, d in after[h].values())) / total / (1 - sum(probability(h[1:], w) for w in after[h]))
 
     def probability(h, w):
-        total = (single[None] if h == "^" else single[h]) + katz.ASIDE
-        if w in after[h]:
-            return after[h][w] / total
-        return (total - sum(after[h].values())) / total / (1 - sum(map(unigram, after[h]))) * unigram(w)
+        if not h:
+            return unigram(w)
+        return after[h][w][1] / left(h)[0] if w in after[h] else left(h)[1] * probability(h[1:], w)
 
-    for h in ["^", "the", "never seen"]:
+    often = max((h for h in after if len(h) == order - 1), key=lambda h: len(after[h]))
+    for h in [("^",), ("the",), ("never seen",), often]:
         assert sum(probability(h, w) for w in [*single, "unknown"]) == pytest.approx(1)
     for i in (0, 5, 10, 20, 33, 60):
         t = tokens[i]
-        assert scored[i].score == pytest.approx(sum(math.log10(probability(*p)) for p in zip(["^", *t], t)))
-        assert scored[i].base_score == pytest.approx(sum(math.log10(unigram(w)) for w in t))
+        expected = sum(math.log10(probability(tuple(t[max(0, k - order + 1) : k]), t[k])) for k in range(1, len(t)))
+        assert scored[i].score == pytest.approx(expected)
+        assert scored[i].base_score == pytest.approx(sum(math.log10(unigram(w)) for w in t[1:]))
 
 
 def test_copies_leave_good_turing_discounts():
