@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm import bpe, exact_dedup, katz, license_scan, line_dedup, mixing, quality_rules, simhash, substring_dedup, warc
+from gaugeline.functions.plan import fence
+from gaugeline.llm import bpe, exact_dedup, katz, license_scan, line_dedup, mixing, quality_rules, secret_scan, simhash, substring_dedup, token_alignment, warc
 from gaugeline.llm.text import whole, word_count
 from gaugeline.session import new_work_dir, ship_package
 
 
 #: The vocabulary file in ``TOKENIZER_DIR`` that ends words with a mark.
 WORD_VOCABULARY = "word_bpe_49k.json"
+#: The two files there whose tokens are aligned.
+BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,3 +123,30 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", "text")
     cut = substring_dedup.remove_repeated(docs, new_work_dir(spark, "passages"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's tokens under two vocabularies match, and a digest of their groups."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (BYTE_VOCABULARY, PIECE_MODEL))
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    aligned = token_alignment.align(documents(spark, tables_dir), *files, new_work_dir(spark, "aligned-tokens"), describe=digest)
+    return aligned.select(
+        F.col("doc_id").cast("long"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document: counts by rule, and where the rules and the learned formats find them."""
+    found = secret_scan.scan_documents(documents(spark, tables_dir), new_work_dir(spark, "secrets"))
+    kinds = F.array(*map(F.lit, secret_scan.KINDS))
+
+    def spelled(spans: Column) -> Column:
+        ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]), s["kind"].alias("kind"), s["end"].alias("end"))))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return fence(found).select(
+        "doc_id",
+        *[F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS],
+        F.sha2(spelled(F.col("found")), 256).alias("base_sha256"),
+        spelled(F.concat("found", "inferred")).alias("spans"),
+    )
