@@ -144,9 +144,10 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]), s["kind"].alias("kind"), s["end"].alias("end"))))
         return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     return fence(found).select(
         "doc_id",
-        *[F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS],
+        *[count(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS],
         F.sha2(spelled(F.col("found")), 256).alias("base_sha256"),
         spelled(F.concat("found", "inferred")).alias("spans"),
     )

@@ -22,7 +22,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -32,59 +32,111 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text in a block; a longer text is a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 #: From a space up to the next one that follows anything but white space.
 PIECE = re.compile(r" (?:[^ ]+|(?<!\S) )*")
 
 
-class ByteLevel:
+def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sums of the stretches of ``values`` between offsets."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
+
+
+#: Pieces that are encoded together, as one text.
+TOGETHER = 2000
+
+
+class Side:
+    """A tokenizer with its tokens' bytes, their lengths, and their ids as text after a comma or after ``opens``."""
+
+    opens = ""
+
+    def __init__(self, tokens: list[bytes]):
+        self.tokens = tokens
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.names = np.array([[f"{mark}{i}" for i in range(len(tokens))] for mark in (",", self.opens)], object)
+
+    def ids(self, text: str) -> list[int]:
+        """Token ids of a text that begins with a space."""
+        raise NotImplementedError
+
+    def give_back(self, ids: list[int], text: bytes) -> bool:
+        return b"".join(map(self.tokens.__getitem__, ids)) == text
+
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of all pieces, how many each has, and whether they give it back."""
+        found, counts, exact = [np.zeros(0, np.int32)], np.zeros(len(pieces), np.int64), np.ones(len(pieces), bool)
+        # What follows white space at a piece's end would change its tokens.
+        breaks = [k for k, p in enumerate(pieces, 1) if k % TOGETHER == 0 or p[-1].isspace()]
+        for start, stop in zip([0, *breaks], [*breaks, len(pieces)]):
+            text = "".join(pieces[start:stop])
+            ids = self.ids(text) if text else []
+            if self.give_back(ids, text.encode()):
+                found.append(np.array(ids, np.int32))
+                ends = np.cumsum([len(p.encode()) for p in pieces[start:stop]])
+                counts[start:stop] = np.diff(np.searchsorted(np.cumsum(self.sizes[found[-1]]), ends) + 1, prepend=0)
+            else:
+                for k, piece in enumerate(pieces[start:stop], start):
+                    ids = self.ids(piece)
+                    found.append(np.array(ids, np.int32))
+                    counts[k], exact[k] = len(ids), self.give_back(ids, piece.encode())
+        return np.concatenate(found), counts, exact
+
+
+class ByteLevel(Side):
     """A byte-level vocabulary; its entries spell each byte as one printable character."""
 
+    opens = ";"
+    #: Contractions, and runs of letters, digits, other signs and white space.
+    words = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
     def __init__(self, spec: str):
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [b for b in range(256) if b not in printable]
         byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-        vocabulary = json.loads(spec)["model"]["vocab"]
-        self.tokens = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.tokens[i] = bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode()
-
-    def encode(self, pieces: list[str]) -> list[list[int]]:
-        # An encoding holds much more than its ids, so only some stand in memory together.
-        some = (pieces[at : at + 10_000] for at in range(0, len(pieces), 10_000))
-        return [e.ids for part in some for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-
-
-class Pieces:
+        model = json.loads(spec)["model"]
+        special = {t["content"] for t in json.loads(spec)["added_tokens"]}
+        ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+        merged = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the vocabulary's ids don't follow the order of its merges")
+        self.encoding = Encoding("bytes", pat_str=self.words, mergeable_ranks=ranks, special_tokens={})
+        tokens = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            tokens[i] = token
+        super().__init__(tokens)
+
+    def ids(self, text: str) -> list[int]:
+        return self.encoding.encode_ordinary(text)
+
+
+class Pieces(Side):
     """A vocabulary of text pieces that falls back to bytes."""
 
+    opens = "|"
+
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.processor = SentencePieceProcessor(model_proto=model)
-        self.tokens = [self.token(self.processor.id_to_piece(i)) for i in range(self.processor.get_piece_size())]
+        super().__init__([self.token(self.processor.id_to_piece(i)) for i in range(self.processor.get_piece_size())])
 
     @staticmethod
     def token(piece: str) -> bytes:
         byte = re.fullmatch("<0x([0-9A-F]{2})>", piece)
         return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
 
-    def encode(self, pieces: list[str]) -> list[list[int]]:
+    def ids(self, text: str) -> list[int]:
         # The tokenizer puts a space before a text.  A letter up front takes it, as one token.
-        return [ids[1:] for ids in self.processor.encode(["a" + p for p in pieces], num_threads=1)]
+        return self.processor.encode("a" + text)[1:]
 
 
 @lru_cache(maxsize=1)
 def tokenizers(spec: str, model: bytes) -> tuple[ByteLevel, Pieces]:
     """A worker's two tokenizers, built once."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ByteLevel(spec), Pieces(model)
 
 
@@ -111,23 +163,18 @@ class Alignment:
     """
 
     def __init__(self, pieces: list[str], sides: tuple[ByteLevel, Pieces]):
-        encoded = [side.encode(pieces) for side in sides]
-        spelled = [p.encode() for p in pieces]
-        exact = [
-            all(b"".join([side.tokens[i] for i in ids]) == text for side, ids in zip(sides, both))
-            for text, both in zip(spelled, zip(*encoded))
-        ]
-        a, b = ([ids if ok else [] for ids, ok in zip(side, exact)] for side in encoded)
-        self.exact = np.array(exact, bool)
-        self.tokens_a, self.tokens_b = (np.array([len(ids) for ids in side], np.int64) for side in (a, b))
-        ids_a, ids_b = (np.fromiter((i for ids in side for i in ids), np.int64) for side in (a, b))
-        size_a, size_b = (np.array([len(sides[k].tokens[i]) for i in ids], np.int64) for k, ids in enumerate((ids_a.tolist(), ids_b.tolist())))
+        (ids_a, self.tokens_a, exact_a), (ids_b, self.tokens_b, exact_b) = (side.encode(pieces) for side in sides)
+        self.exact = exact_a & exact_b
+        ids_a, ids_b = ids_a[np.repeat(self.exact, self.tokens_a)], ids_b[np.repeat(self.exact, self.tokens_b)]
+        self.tokens_a *= self.exact
+        self.tokens_b *= self.exact
+        size_a, size_b = sides[0].sizes[ids_a], sides[1].sizes[ids_b]
         ends_a, ends_b = np.cumsum(size_a), np.cumsum(size_b)
-        piece_a = np.repeat(np.arange(len(pieces)), self.tokens_a)
+        piece_a = np.repeat(np.arange(len(pieces), dtype=np.int32), self.tokens_a)
 
         last = np.unique(group_ends(ends_a, ends_b)) if len(ids_a) else np.zeros(0, np.int64)
         self.groups = np.bincount(piece_a[last], minlength=len(pieces))
-        self.texts = self.spell(ids_a, ids_b, last + 1, np.searchsorted(ends_b, ends_a[last]) + 1)
+        self.texts = self.spell((ids_a, ids_b), (last + 1, np.searchsorted(ends_b, ends_a[last]) + 1), sides)
 
         first = np.searchsorted(ends_b, ends_a - size_a, side="right")
         n = np.searchsorted(ends_b, ends_a) + 1 - first
@@ -135,15 +182,21 @@ class Alignment:
         self.link_b = ids_b[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]
         self.links = np.bincount(self.link_piece, minlength=len(pieces))
 
-    def spell(self, ids_a: np.ndarray, ids_b: np.ndarray, stops_a: np.ndarray, stops_b: np.ndarray) -> list[str]:
-        """Each piece's groups as ``a1,a2|b1;a3|b2``."""
-        a, b = ids_a.astype(str).tolist(), ids_b.astype(str).tolist()
-        spelled, i, j = [], 0, 0
-        for next_i, next_j in zip(stops_a.tolist(), stops_b.tolist()):
-            spelled.append(f"{','.join(a[i:next_i])}|{','.join(b[j:next_j])}")
-            i, j = next_i, next_j
-        stops = np.cumsum(self.groups).tolist()
-        return [";".join(spelled[k:stop]) for k, stop in zip([0, *stops], stops)]
+    def spell(self, ids: tuple, stops: tuple, sides: tuple) -> list[str]:
+        """Each piece's groups as ``;a1,a2|b1;a3|b2``."""
+        total = len(ids[0]) + len(ids[1])
+        parts = np.empty(total, object)
+        for side, own, own_stops, other_stops in zip(sides, ids, stops, stops[::-1]):
+            # A token comes after the tokens of its side and those of the other side's groups before it.
+            starts = np.concatenate([[0], own_stops[:-1]]) if len(own_stops) else own_stops
+            before = other_stops if side is sides[1] else np.concatenate([[0], other_stops[:-1]]) if len(other_stops) else other_stops
+            place = np.arange(len(own)) + np.repeat(before, own_stops - starts)
+            opens = np.zeros(len(own), np.int64)
+            opens[starts] = 1
+            parts[place] = side.names[opens, own]
+        parts = parts.tolist()
+        ends = np.cumsum(self.tokens_a + self.tokens_b).tolist()
+        return ["".join(parts[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 #: Rows of texts, and rows of id pairs with how often a block links them and in which pieces.
@@ -153,11 +206,6 @@ BLOCK_ROWS = (
 )
 
 
-def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Sums of the stretches of ``values`` between offsets."""
-    return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
-
-
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
 
@@ -167,11 +215,11 @@ def align_block(block: int, texts: pa.RecordBatch, sides: tuple[ByteLevel, Piece
     number: defaultdict[str, int] = defaultdict(count().__next__)
     cut = [[number[p] for p in PIECE.findall(" " + t)] if t else [] for t in texts.column(1).to_pylist()]
     offsets = np.concatenate([[0], np.cumsum([len(c) for c in cut])]).astype(np.int64)
-    pieces = np.fromiter((p for c in cut for p in c), np.int64, offsets[-1])
+    pieces = np.fromiter(chain.from_iterable(cut), np.int32, offsets[-1])
     found = Alignment(list(number), sides)
 
     whole = sums(~found.exact[pieces], offsets) == 0
-    spelled = [";".join([found.texts[p] for p in c]) if ok else "" for c, ok in zip(cut, whole.tolist())]
+    spelled = ["".join([found.texts[p] for p in c])[1:] if ok else "" for c, ok in zip(cut, whole.tolist())]
     pieces = pieces[np.repeat(whole, np.diff(offsets))]
     offsets = np.concatenate([[0], np.cumsum(np.diff(offsets) * whole)])
     yield {

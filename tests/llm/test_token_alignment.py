@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from gaugeline.llm import token_alignment
 from gaugeline.session import ship_package
@@ -57,9 +58,11 @@ def test_groups_links_and_counts(spark, scratch_dir):
 
     with open(FILES[0], encoding="utf-8") as spec, open(FILES[1], "rb") as model:
         bytes_side, piece_side = token_alignment.tokenizers(spec.read(), model.read())
+    library = Tokenizer.from_file(FILES[0])
+    library.encode_special_tokens = True
     expected, counts = {}, Counter()
     for i, text in enumerate(texts()):
-        a = [(t, bytes_side.tokens[t]) for t in bytes_side.tokenizer.encode(f" {text or ''}", add_special_tokens=False).ids]
+        a = [(t, bytes_side.tokens[t]) for t in library.encode(f" {text or ''}", add_special_tokens=False).ids]
         b = [(t, piece_side.tokens[t]) for t in piece_side.processor.encode(text or "")]
         if text and all(b"".join(t for _, t in side) == f" {text}".encode() for side in (a, b)):
             groups, links = walk(a, b)
