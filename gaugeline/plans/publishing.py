@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gaugeline.operators import catalog, gauges, ledger, otlp, responses
-from gaugeline.plans.commits import publish
+from gaugeline.plans.commits import publish, published
 from gaugeline.plans.fleet import Fleet
 from gaugeline.session import new_work_dir
 from gaugeline.sources.tables import Tables
@@ -42,6 +43,11 @@ def catalog_build(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
     return spark.createDataFrame(rows, "table_name string, rows long, rejected long")
 
 
+def catalog_mapping(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The mapping that ``catalog_build`` published last: a name and unit per file and OID."""
+    return published(spark, catalog_dir, "mapping", T.StructType.fromDDL("mapping_id string, oid string, name string, unit string"))
+
+
 def catalog_build_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish a fleet's catalogue and return what each table holds and lacks."""
     return catalog_build(spark, tables_dir, new_work_dir(spark, "catalog"))
