@@ -1,4 +1,4 @@
-"""Batch jobs that write tables: the export cycle, capture ingest, point upserts and delivery.
+"""Batch jobs that write tables: the export cycle, capture ingest, delivery and replays.
 
 Each job takes table locations and an output folder.  Outputs are written
 to a fresh folder per attempt and made visible by a commit record written
@@ -116,19 +116,20 @@ def ingest_captures(spark: SparkSession, captures_path: str, polls_path: str, ta
     quarantined as ``unknown_poll`` (no such poll), ``bad_attempt`` (attempt
     outside 0..retries) or ``conflict`` (same poll and attempt as another row
     that differs elsewhere, in this run or an earlier one).  A clean row that
-    a later run contradicts counts as quarantined from then on, so the tables
-    don't depend on how the captures were split into runs.  Clean rows get
-    ``day``, the UTC date of ``recv_ts``, and are written partitioned by
-    it.  Each run writes new folders and then commits them with the ingest
-    time it reached, so a crashed run is simply redone.
+    a later run contradicts counts as quarantined from then on, and rows held
+    back as ``unknown_poll`` are judged again once their poll is in the log, so
+    the tables don't depend on how captures and polls were split into runs.
+    Clean rows get ``day``, the UTC date of ``recv_ts``, and are written
+    partitioned by it.  Each run writes new folders and then commits them with
+    the ingest time it reached, so a crashed run is simply redone.
     """
     runs = committed(spark, table_dir)
     upto = runs[-1]["upto_us"] if runs else None
     src = spark.read.schema(CAPTURES).parquet(captures_path)
     if upto is not None:
-        # Rows of the last ingest time may have landed since; those already stored drop out below.
         src = src.filter(F.col("ingest_ts") >= F.timestamp_micros(F.lit(upto)))
     hi = src.agg(F.max(F.unix_micros("ingest_ts")).alias("hi")).first()["hi"]
+    hi = upto if hi is None else hi
     if hi is None:
         return {"attempt": None}
     batch = src.filter(F.col("ingest_ts") <= F.timestamp_micros(F.lit(hi))).distinct()
@@ -137,11 +138,14 @@ def ingest_captures(spark: SparkSession, captures_path: str, polls_path: str, ta
 
     clash = F.lit(False)
     if runs:
-        stored = _stored_rows(spark, table_dir)
-        batch = batch.subtract(stored.select(*batch.columns))
+        # A row seen before has the same ingest time, so only rows of the last one can come again.
+        again = _stored_rows(spark, table_dir).filter(F.col("ingest_ts") >= F.timestamp_micros(F.lit(upto)))
+        held = _held_rows(spark, table_dir)
+        batch = batch.subtract(again.select(*batch.columns)).unionByName(held.join(polls, "poll_id", "left_semi"))
         if batch.isEmpty():
             return {"attempt": None}
-        seen = stored.select("poll_id", "attempt").distinct().withColumn("_seen", F.lit(True))
+        judged = _stored_rows(spark, table_dir).join(held.select("poll_id").distinct(), "poll_id", "left_anti")
+        seen = judged.select("poll_id", "attempt").distinct().withColumn("_seen", F.lit(True))
         batch = batch.join(seen, ["poll_id", "attempt"], "left")
         clash = F.coalesce(F.col("_seen"), F.lit(False))
     keyed = batch.withColumn("_rows_per_key", F.count("*").over(Window.partitionBy("poll_id", "attempt")))
@@ -187,6 +191,20 @@ def _stored_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return clean.unionByName(_written(spark, table_dir, "quarantine", _QUARANTINE_SCHEMA).drop("reason"))
 
 
+def _quarantined(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Quarantined rows, without those held back until their poll came."""
+    rows = _written(spark, table_dir, "quarantine", _QUARANTINE_SCHEMA)
+    # All of a poll's rows are judged together, so any other verdict on one shows that the poll is known.
+    clean = _written(spark, table_dir, "clean", _CLEAN_SCHEMA).select("poll_id")
+    known = clean.unionByName(rows.filter(F.col("reason") != "unknown_poll").select("poll_id")).distinct().withColumn("_known", F.lit(True))
+    return rows.join(known, "poll_id", "left").filter(F.col("_known").isNull() | (F.col("reason") != "unknown_poll")).drop("_known")
+
+
+def _held_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows that still wait for their poll."""
+    return _quarantined(spark, table_dir).filter(F.col("reason") == "unknown_poll").drop("reason")
+
+
 def _contradicted(spark: SparkSession, table_dir: str) -> DataFrame:
     """Polls' attempts that some run found in conflict."""
     rows = _written(spark, table_dir, "quarantine", _QUARANTINE_SCHEMA).filter(F.col("reason") == "conflict")
@@ -202,8 +220,7 @@ def read_clean(spark: SparkSession, table_dir: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quarantined capture rows with their reason, clean ones contradicted later among them."""
     withdrawn = _written(spark, table_dir, "clean", _CLEAN_SCHEMA).join(_contradicted(spark, table_dir), ["poll_id", "attempt"], "left_semi")
-    rows = _written(spark, table_dir, "quarantine", _QUARANTINE_SCHEMA)
-    return rows.unionByName(withdrawn.drop("day").withColumn("reason", F.lit("conflict")))
+    return _quarantined(spark, table_dir).select(*withdrawn.drop("day").columns, "reason").unionByName(withdrawn.drop("day").withColumn("reason", F.lit("conflict")))
 
 
 def capture_ingest_at(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,95 +230,7 @@ def capture_ingest_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_clean(spark, table_dir)
 
 
-# Points upsert.
-
 _MICROS_PER_DAY = 86_400_000_000
-_ATTEMPT_COLUMNS = ("poll_id", "attempt", "recv_ts", *responses.DECODED_COLUMNS)
-_DELTA_SCHEMA = (
-    "poll_id long, target_id long, name string, unit string, value double, time_unix_nano long, "
-    "deleted boolean, batch long, batch_tag string"
-)
-
-
-def upsert_points(
-    spark: SparkSession, tables_dir: str, table_dir: str, batch_length_s: int = 86_400,
-    stop_after: int | None = None, engine: str = "arrow",
-) -> int:
-    """Merge captures batch by batch into the points table at ``table_dir``.
-
-    Batch k holds the captures whose ingest time falls in the k-th period of
-    ``batch_length_s`` seconds.  Only those captures are decoded.  Their
-    decoded attempts are kept in ``attempts``, partitioned by the UTC day of
-    their poll, so a later batch re-resolves the polls it touches from every
-    attempt seen so far by reading just those polls' days.  Each batch then
-    writes the new state of every touched poll to ``deltas``: its point, or
-    a deletion when it no longer gives one.  Rows of a batch only count once
-    the batch is committed; a rerun starts at the first uncommitted batch,
-    and merging a committed batch again changes nothing.  Returns the number
-    of batches merged.
-    """
-    t = Tables(spark, tables_dir)
-    period = batch_length_s * 1_000_000
-    stats = t.captures.agg(F.min(F.unix_micros("ingest_ts")).alias("lo"), F.max(F.unix_micros("ingest_ts")).alias("hi")).first()
-    if stats["lo"] is None:
-        return 0
-    first_k, last_k = stats["lo"] // period, stats["hi"] // period
-    attempts_root = os.path.join(table_dir, "attempts")
-    deltas_root = os.path.join(table_dir, "deltas")
-    mapping = gauges.sized_broadcast(Fleet(spark, tables_dir, engine=engine).mapping)
-    records = committed(spark, table_dir)
-    tags = [os.path.basename(r["attempt"]) for r in records]
-    done = {r["seq"] for r in records}
-    merged = 0
-    for k in range(first_k, last_k + 1):
-        if k in done:
-            continue
-        tag = os.path.basename(_attempt_dir(table_dir, f"batch{k}"))
-        lo = F.timestamp_micros(F.lit(k * period - 1 if k > first_k else stats["lo"] - 1))
-        hi = F.timestamp_micros(F.lit((k + 1) * period - 1))
-        new_caps = responses.distinct_captures(t.captures.filter((F.col("ingest_ts") > lo) & (F.col("ingest_ts") <= hi)))
-        touched = responses.distinct_polls(t.polls).join(new_caps.select("poll_id").distinct(), "poll_id", "left_semi")
-        touched = touched.withColumn("poll_day", utc_day(F.col("poll_ts"))).persist()
-        fresh = responses.decode_payloads(new_caps, engine=engine).select(*_ATTEMPT_COLUMNS)
-        fresh = fresh.join(touched.select("poll_id", "poll_day"), "poll_id")
-        fresh = fresh.withColumn("batch_tag", F.lit(tag))
-        fresh.write.mode("append").partitionBy("poll_day", "batch_tag").parquet(
-            attempts_root
-        )
-        # Joining on the partition column lets Spark prune the stored
-        # attempts to the touched polls' days at run time.
-        stored = spark.read.schema(fresh.schema).parquet(attempts_root).filter(F.col("batch_tag").isin(tags + [tag]))
-        seen = stored.join(touched.select("poll_id", "poll_day"), ["poll_id", "poll_day"], "left_semi")
-        seen = seen.select(*_ATTEMPT_COLUMNS).distinct()
-        matched = responses.match_attempts(touched.drop("poll_day"), seen)
-        points = gauges.points_of(gauges.point_rows(responses.resolve_matched(matched), mapping))
-        deltas = touched.select("poll_id").join(points, "poll_id", "left").select(
-            *gauges.POINT_COLUMNS, F.col("name").isNull().alias("deleted"), F.lit(k).alias("batch"),
-        )
-        deltas.withColumn("batch_tag", F.lit(tag)).write.mode("append").partitionBy("batch_tag").parquet(deltas_root)
-        commit(spark, table_dir, k, os.path.join(table_dir, tag), known=records, batch=k)
-        touched.unpersist()
-        tags.append(tag)
-        merged += 1
-        if stop_after is not None and merged >= stop_after:
-            break
-    return merged
-
-
-def read_points_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current points: for each poll the state written by its newest committed batch."""
-    tags = [os.path.basename(r["attempt"]) for r in committed(spark, table_dir)]
-    d = read_parquet_or_empty(spark, os.path.join(table_dir, "deltas"), _DELTA_SCHEMA).filter(F.col("batch_tag").isin(tags))
-    newest = d.groupBy("poll_id").agg(F.max_by(F.struct(*gauges.POINT_COLUMNS[1:], "deleted"), F.col("batch")).alias("_r"))
-    live = newest.filter(~F.col("_r.deleted"))
-    return live.select("poll_id", *[F.col("_r")[c].alias(c) for c in gauges.POINT_COLUMNS[1:]])
-
-
-def points_upsert_at(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge a fleet's captures day by day into a fresh points table and return it."""
-    table_dir = new_work_dir(spark, "points_upsert")
-    upsert_points(spark, tables_dir, table_dir)
-    return read_points_table(spark, table_dir)
 
 
 # Replay of a window.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import os
 
 import pytest
@@ -12,6 +13,7 @@ from gaugeline.operators import catalog, otlp
 from gaugeline.operators.components import connected_components
 from gaugeline.plans import jobs
 from gaugeline.sources.tables import CAPTURES, POLLS
+from tests.helpers import spark_rows
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -59,17 +61,74 @@ def test_text_after_a_mapping_object_is_bad(spark):
     assert {r.mapping_id for r in catalog.bad_mapping_files(files).collect()} == {"bracket", "brace"}
 
 
-class Answer:
-    """Stands in for a connection and fails like one whose other side doesn't speak HTTP."""
+class Connection:
+    """Stands in for a connection and fails like one whose other side doesn't speak HTTP; sends nothing."""
 
-    def __init__(self, error):
-        self.error = error
+    sock = None
 
-    def open(self, request, timeout):
-        assert " " not in request.full_url
-        raise self.error
+    def __init__(self, host, port, timeout):
+        assert (host, port) == ("host.example", 80)
 
+    def request(self, method, path, body, headers):
+        assert method == "POST" and " " not in path
 
-def test_bad_answers_are_recorded(monkeypatch):
-    monkeypatch.setattr(otlp.urllib.request, "build_opener", lambda *_: Answer(otlp.http.client.BadStatusLine("x")))
-    assert otlp.HttpTransport().post("http", "host.example", 80, "/a path/" + "x" * 300, "{}") == -1
+    def getresponse(self):
+        raise http.client.BadStatusLine("220 mail.example ready")
+
+    def close(self):
+        pass
+
+
+def test_an_answer_that_is_not_http_fails_only_its_document(monkeypatch):
+    monkeypatch.setattr(http.client, "HTTPConnection", Connection)
+    session = otlp.HttpTransport().open()
+    for _ in range(2):
+        assert session.post("http", "host.example", 80, "/a path/" + "x" * 300, "{}") == -1
+    session.close()
+
+
+def test_connections_are_kept(monkeypatch):
+    opened = []
+
+    class Kept(Connection):
+        def __init__(self, host, port, timeout):
+            opened.append(host)
+
+        def getresponse(self):
+            return Answer()
+
+    class Answer:
+        """A made-up answer."""
+
+        status = 202
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *_):
+            pass
+
+        def read(self):
+            return b""
+
+    monkeypatch.setattr(http.client, "HTTPConnection", Kept)
+    session = otlp.HttpTransport().open()
+    assert [session.post("http", host, 80, "/", "{}") for host in "aabbab"] == [202] * 6
+    assert opened == ["a", "b"]
+
+
+@pytest.mark.parametrize("late", [1, 2, 9])
+def test_captures_wait_for_their_poll(spark, scratch_dir, late):
+    """A poll that reaches the log after its captures is treated like one that was there before."""
+    everything = [(i, 5, None, "1.3.0", 1, 2, T0) for i in (1, 2, 3, 9)]
+    captures, tables = os.path.join(scratch_dir, "captures"), []
+    spark.createDataFrame(ROWS, CAPTURES).write.parquet(captures)
+    for name, logs in (("once", [everything]), ("later", [[p for p in everything if p[0] != late], everything, everything])):
+        tables.append(os.path.join(scratch_dir, name))
+        for n, polls in enumerate(logs):
+            path = os.path.join(scratch_dir, f"{name}-polls{n}")
+            spark.createDataFrame(polls, POLLS).write.parquet(path)
+            jobs.ingest_captures(spark, captures, path, tables[-1])
+    for read in (jobs.read_clean, jobs.read_quarantine):
+        once, later = (spark_rows(read(spark, table)) for table in tables)
+        assert once == later and once
