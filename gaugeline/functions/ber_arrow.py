@@ -1,15 +1,18 @@
-"""Arrow-batch BER decoding for ``mapInArrow``.
+"""Decode the SNMP datagrams of a whole Arrow batch at a time.
 
-The same rules as the expression decoder in ``operators.responses``, written
-as a loop over the datagrams of one Arrow record batch.  Spark ships each
-partition's batches to a Python worker, so the work stays distributed; the
-loop body is a handful of integer operations per item.
+All datagrams of a batch lie in one buffer.  Each step reads the next item
+(tag, length, content) of every datagram together, at the places where the last
+step left them, so the number of steps depends on the message layout and not on
+the number of datagrams.  A datagram that fails a check keeps its status and
+takes no part in what follows.
 """
 
 from __future__ import annotations
 
 import sys
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -17,148 +20,160 @@ from pyspark import cloudpickle
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DECODED_ARROW_FIELDS = [
-    ("status", pa.string()),
-    ("response_id", pa.int64()),
-    ("error_status", pa.int64()),
-    ("error_index", pa.int64()),
-    ("oid", pa.string()),
-    ("value_tag", pa.int32()),
-    ("int_value", pa.int64()),
-    ("raw_value", pa.binary()),
-    ("community", pa.binary()),
-]
-
-
-def _item(buf: bytes, off: int, size: int):
-    """(tag, content start, content length) of the item at ``off``, or None."""
-    if off + 2 > size:
-        return None
-    tag = buf[off]
-    first = buf[off + 1]
-    pos = off + 2
-    if first < 0x80:
-        length = first
-    else:
-        extra = first & 0x7F
-        if extra == 0 or extra > 8 or pos + extra > size:
-            return None
-        length = int.from_bytes(buf[pos : pos + extra], "big")
-        pos += extra
-    if pos + length > size:
-        return None
-    return tag, pos, length
-
-
-def _integer(buf: bytes, item):
-    if item is None or item[0] != 0x02 or not 1 <= item[2] <= 8:
-        return None
-    return int.from_bytes(buf[item[1] : item[1] + item[2]], "big", signed=True)
-
-
-def _oid(buf: bytes, start: int, length: int) -> str:
-    first = buf[start]
-    arcs = [str(first // 40), str(first % 40)]
-    val = 0
-    pending = False
-    for b in buf[start + 1 : start + length]:
-        val = ((val << 7) | (b & 0x7F)) & 0xFFFFFFFF
-        pending = True
-        if not b & 0x80:
-            arcs.append(str(val))
-            val = 0
-            pending = False
-    if pending:
-        arcs.append(str(val))
-    return ".".join(arcs)
-
-
-def _community(buf: bytes):
-    """The community's item and, where it can't be reached, the check that failed."""
-    size = len(buf)
-    msg = _item(buf, 0, size)
-    if msg is None or msg[0] != 0x30:
-        return None, "bad_message"
-    version_item = _item(buf, msg[1], size)
-    version = _integer(buf, version_item)
-    if version is None:
-        return None, "no_version"
-    if version != 1:
-        return None, "version_mismatch"
-    com = _item(buf, version_item[1] + version_item[2], size)
-    if com is None or com[0] != 0x04:
-        return None, "no_community"
-    return com, None
+INTEGER, OCTET_STRING, OID, SEQUENCE, TIMETICKS, RESPONSE_PDU = 0x02, 0x04, 0x06, 0x30, 0x43, 0xA2
+
+
+class Items(NamedTuple):
+    """One item of every datagram: whether there is one, its tag, and where its content starts and ends."""
+
+    there: np.ndarray
+    tag: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+    def having(self, tag: int) -> Items:
+        return self._replace(there=self.there & (self.tag == tag))
+
+
+class Buffer:
+    """The datagrams of a batch in one array; places are positions in it."""
+
+    def __init__(self, payloads: pa.Array):
+        payloads = payloads.cast(pa.large_binary())
+        _, offsets, data = payloads.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[payloads.offset : payloads.offset + len(payloads) + 1]
+        self.begin, self.end = offsets[:-1], offsets[1:]
+        self.there = payloads.is_valid().to_numpy(zero_copy_only=False)
+        # Reads past the last datagram meet zeros; the length checks then reject them.
+        self.data = np.concatenate([np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), np.zeros(16, np.uint8)])
+
+    def byte(self, place: np.ndarray) -> np.ndarray:
+        return self.data[np.minimum(place, len(self.data) - 1)]
+
+    def number(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Up to eight bytes from each place as an unsigned number, the highest first."""
+        value = np.zeros(len(start), np.uint64)
+        for k in range(int(size.max(initial=0))):
+            more = size > k
+            value[more] = (value[more] << np.uint64(8)) | self.byte(start[more] + k)
+        return value
+
+    def item(self, there: np.ndarray, place: np.ndarray) -> Items:
+        """The item at ``place`` of each datagram, if it lies inside the datagram."""
+        first = self.byte(place + 1).astype(np.int64)
+        extra = np.where(first < 0x80, 0, first & 0x7F)
+        start = place + 2 + extra
+        there = there & (start <= self.end) & (first != 0x80) & (extra <= 8)
+        size = np.where(extra > 0, self.number(place + 2, np.where(there, extra, 0)), first.astype(np.uint64))
+        there &= size <= np.maximum(self.end - start, 0).astype(np.uint64)
+        size = np.where(there, size, np.uint64(0)).astype(np.int64)
+        return Items(there, self.byte(place), start, start + size)
+
+    def integer(self, item: Items) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each item is an INTEGER of one to eight bytes, and its signed value."""
+        size = item.end - item.start
+        there = item.there & (item.tag == INTEGER) & (size >= 1) & (size <= 8)
+        return there, self.signed(item.start, np.where(there, size, 0))
+
+    def signed(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        unused = (np.uint64(64) - np.uint64(8) * size.astype(np.uint64)) % np.uint64(64)
+        return (self.number(start, size) << unused).view(np.int64) >> unused.view(np.int64)
+
+    def contents(self, item: Items) -> pa.Array:
+        """The bytes of each item; null where there is none."""
+        size = np.where(item.there, item.end - item.start, 0)
+        offsets = np.concatenate([[0], np.cumsum(size)])
+        places = np.repeat(item.start - offsets[:-1], size) + np.arange(offsets[-1])
+        return pa.Array.from_buffers(
+            pa.large_binary(), len(size), [validity(item.there), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(self.data[places])]
+        ).cast(pa.binary())
+
+
+def validity(there: np.ndarray) -> pa.Buffer:
+    return pa.py_buffer(np.packbits(there, bitorder="little"))
+
+
+def oid_text(oid: bytes) -> str:
+    """Dotted text of an encoded object identifier; arcs wrap at 32 bits."""
+    arcs, value, open_ = [oid[0] // 40, oid[0] % 40], 0, False
+    for byte in oid[1:]:
+        value, open_ = (value << 7 | byte & 0x7F) & 0xFFFFFFFF, byte >= 0x80
+        if not open_:
+            arcs.append(value)
+            value = 0
+    return ".".join(map(str, [*arcs, value] if open_ else arcs))
+
+
+def oid_texts(oids: pa.Array) -> pa.Array:
+    """Each distinct identifier is spelled out once."""
+    known = oids.dictionary_encode()
+    return pa.array([oid_text(o) for o in known.dictionary.to_pylist()], pa.string()).take(known.indices)
+
+
+def community(buffer: Buffer) -> tuple[Items, list[tuple[str, np.ndarray]]]:
+    """The community's item, and the checks on the way there with the datagrams that pass each."""
+    message = buffer.item(buffer.there, buffer.begin).having(SEQUENCE)
+    version = buffer.item(message.there, message.start)
+    numbered, number = buffer.integer(version)
+    second = numbered & (number == 1)
+    name = buffer.item(second, version.end).having(OCTET_STRING)
+    return name, [("bad_message", message.there), ("no_version", numbered), ("version_mismatch", second), ("no_community", name.there)]
 
 
 def mask_community(payloads: pa.Array) -> pa.Array:
     """Datagrams with each byte of their community turned into ``*``; null where it can't be found."""
-
-    def masked(buf):
-        com, _ = (None, None) if buf is None else _community(buf)
-        return com and buf[: com[1]] + b"*" * com[2] + buf[com[1] + com[2] :]
-
-    return pa.array([masked(b) for b in payloads.to_pylist()], pa.binary())
-
-
-def decode_one(buf):
-    """Decoded fields of one datagram (``None`` payload is a timeout)."""
-    none = None
-    if buf is None:
-        return ("timeout", none, none, none, none, none, none, none, none)
-    size = len(buf)
-    com, failed = _community(buf)
-    if failed:
-        return (failed, none, none, none, none, none, none, none, none)
-    community = buf[com[1] : com[1] + com[2]]
-    pdu = _item(buf, com[1] + com[2], size)
-    if pdu is None:
-        return ("no_pdu", none, none, none, none, none, none, none, community)
-    if pdu[0] != 0xA2:
-        return ("bad_pdu_tag", none, none, none, none, none, none, none, community)
-    rid_item = _item(buf, pdu[1], size)
-    rid = _integer(buf, rid_item)
-    es = ei = None
-    if rid is not None:
-        es_item = _item(buf, rid_item[1] + rid_item[2], size)
-        es = _integer(buf, es_item)
-        if es is not None:
-            ei_item = _item(buf, es_item[1] + es_item[2], size)
-            ei = _integer(buf, ei_item)
-    if ei is None:
-        return ("bad_pdu_header", rid, es, none, none, none, none, none, community)
-    vbl = _item(buf, ei_item[1] + ei_item[2], size)
-    if vbl is None or vbl[0] != 0x30:
-        return ("bad_varbind_list", rid, es, ei, none, none, none, none, community)
-    vb = _item(buf, vbl[1], size)
-    if vb is None or vb[0] != 0x30:
-        return ("bad_varbind", rid, es, ei, none, none, none, none, community)
-    oid = _item(buf, vb[1], size)
-    if oid is None or oid[0] != 0x06 or oid[2] == 0:
-        return ("bad_oid", rid, es, ei, none, none, none, none, community)
-    val = _item(buf, oid[1] + oid[2], size)
-    if val is None:
-        return ("no_value", rid, es, ei, none, none, none, none, community)
-    tag, start, length = val
-    raw = buf[start : start + length]
-    int_value = 0
-    if tag in (0x02, 0x43) and 1 <= length <= 8:
-        int_value = int.from_bytes(raw, "big", signed=True)
-    return ("ok", rid, es, ei, _oid(buf, oid[1], oid[2]), tag, int_value, raw, community)
-
-
-def decode_batches(batches, payload: str = "payload", keep_community: bool = False):
-    """``mapInArrow`` function: append decoded columns to each record batch."""
-    names = [n for n, _ in DECODED_ARROW_FIELDS if keep_community or n != "community"]
-    types = dict(DECODED_ARROW_FIELDS)
+    buffer = Buffer(payloads)
+    name, _ = community(buffer)
+    size = np.where(name.there, name.end - name.start, 0)
+    buffer.data[np.repeat(name.start - np.cumsum(size) + size, size) + np.arange(size.sum())] = ord("*")
+    return buffer.contents(Items(name.there, name.tag, buffer.begin, buffer.end))
+
+
+def decode(payloads: pa.Array) -> dict[str, pa.Array]:
+    """Decoded fields of every datagram; a missing one is a timeout.
+
+    Header fields are set as soon as they are read, fields of the varbind only
+    when the status is ``ok``.  No byte string makes it fail.
+    """
+    buffer = Buffer(payloads)
+    name, checks = community(buffer)
+    pdu = buffer.item(name.there, name.end)
+    response = pdu.having(RESPONSE_PDU)
+    headers, there, place = [], response.there, response.start
+    for _ in ("request id", "error status", "error index"):
+        item = buffer.item(there, place)
+        there, value = buffer.integer(item)
+        headers.append(pa.array(value, mask=~there))
+        place = item.end
+    varbinds = buffer.item(there, place).having(SEQUENCE)
+    varbind = buffer.item(varbinds.there, varbinds.start).having(SEQUENCE)
+    oid = buffer.item(varbind.there, varbind.start).having(OID)
+    oid = oid._replace(there=oid.there & (oid.end > oid.start))
+    value = buffer.item(oid.there, oid.end)
+    checks += [
+        ("no_pdu", pdu.there), ("bad_pdu_tag", response.there), ("bad_pdu_header", there), ("bad_varbind_list", varbinds.there),
+        ("bad_varbind", varbind.there), ("bad_oid", oid.there), ("no_value", value.there),
+    ]
+    passed = np.sum([ok for _, ok in checks], axis=0)
+    status = np.where(buffer.there, passed, len(checks) + 1)
+    names = pa.array([check for check, _ in checks] + ["ok", "timeout"])
+
+    size = value.end - value.start
+    whole = value.there & ((value.tag == INTEGER) | (value.tag == TIMETICKS)) & (size >= 1) & (size <= 8)
+    return {
+        "status": names.take(pa.array(status)),
+        **dict(zip(("response_id", "error_status", "error_index"), headers)),
+        "oid": oid_texts(buffer.contents(oid._replace(there=value.there))),
+        "value_tag": pa.array(value.tag.astype(np.int32), mask=~value.there),
+        "int_value": pa.array(buffer.signed(value.start, np.where(whole, size, 0)), mask=~value.there),
+        "raw_value": buffer.contents(value),
+        "community": buffer.contents(name),
+    }
+
+
+def decode_batches(batches, payload: str, fields: list[str]):
+    """``mapInArrow`` function: decoded ``fields`` in the place of each batch's payload."""
     for batch in batches:
-        rows = [decode_one(b) for b in batch.column(payload).to_pylist()]
-        cols = list(zip(*rows)) if rows else [()] * len(DECODED_ARROW_FIELDS)
-        arrays = list(batch.columns)
-        fields = list(batch.schema)
-        for i, (name, _) in enumerate(DECODED_ARROW_FIELDS):
-            if name not in names:
-                continue
-            arrays.append(pa.array(list(cols[i]), type=types[name]))
-            fields.append(pa.field(name, types[name]))
-        yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
+        decoded = decode(batch.column(payload))
+        kept = {n: batch.column(n) for n in batch.schema.names if n != payload}
+        yield pa.RecordBatch.from_pydict(kept | {n: decoded[n] for n in fields})

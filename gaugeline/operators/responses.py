@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeline.functions import ber, ber_arrow
+from gaugeline.functions import ber_arrow
 from gaugeline.functions.plan import fence
 
 # Failures of the envelope end the poll whatever the request id says.
@@ -46,115 +46,22 @@ DECODED_COLUMNS = (
 )
 
 
-def decode_payloads(
-    df: DataFrame, payload: str = "payload", keep_community: bool = False, engine: str = "arrow"
-) -> DataFrame:
-    """Add the decoded fields of column ``payload`` to every row of ``df``.
+_DECODED_TYPES = (
+    T.StringType(), T.LongType(), T.LongType(), T.LongType(), T.StringType(), T.IntegerType(), T.LongType(), T.BinaryType(),
+)
+DECODED_FIELDS = [T.StructField(name, kind) for name, kind in zip(DECODED_COLUMNS, _DECODED_TYPES)]
+COMMUNITY_FIELD = T.StructField("community", T.BinaryType())
 
-    ``engine`` picks the implementation: ``arrow`` (default) walks each
-    Arrow batch of a partition in a Python worker; ``expressions`` chains
-    built-in column expressions and never leaves the JVM.  Both give the
-    same rows; on the test fleet the Arrow walk measured about four times
-    faster, because the expression chain compiles to one very large method.
-    """
-    if engine == "arrow":
-        return _decode_arrow(df, payload, keep_community)
-    return _decode_expressions(df, payload, keep_community)
-
-
-def _decode_arrow(df: DataFrame, payload: str, keep_community: bool) -> DataFrame:
-    fields = [
-        T.StructField("status", T.StringType()),
-        T.StructField("response_id", T.LongType()),
-        T.StructField("error_status", T.LongType()),
-        T.StructField("error_index", T.LongType()),
-        T.StructField("oid", T.StringType()),
-        T.StructField("value_tag", T.IntegerType()),
-        T.StructField("int_value", T.LongType()),
-        T.StructField("raw_value", T.BinaryType()),
-    ]
-    if keep_community:
-        fields.append(T.StructField("community", T.BinaryType()))
-    schema = T.StructType(list(df.schema.fields) + fields)
-    fn = functools.partial(ber_arrow.decode_batches, payload=payload, keep_community=keep_community)
-    return df.mapInArrow(fn, schema)
-
-
-def _decode_expressions(df: DataFrame, payload: str, keep_community: bool) -> DataFrame:
-    """Expression decoder: successive projections, one TLV item per step.
-
-    Adds ``status, response_id, error_status, error_index, oid, value_tag,
-    int_value, raw_value`` (and ``community`` bytes when asked, for audits).
-    Header fields are set as soon as they are read; the varbind fields only
-    when the status is ``ok``.  Never raises on any byte string.
+
+def decode_payloads(df: DataFrame, keep_community: bool = False) -> DataFrame:
+    """``df`` with its datagrams, the column ``payload``, replaced by their decoded fields.
+
+    ``keep_community`` adds the community's bytes, for audits.
     """
-    p = F.col(payload)
-    h = F.col("_h")
-    keep = [F.col(c) for c in df.columns]
-
-    def step(frame: DataFrame, name: str, offset: Column) -> DataFrame:
-        return ber.read_item(frame, "_h", "_n", offset, name)
-
-    s = df.select(*keep, F.octet_length(p).cast("bigint").alias("_n"), F.hex(p).alias("_h"))
-    s = step(s, "_msg", F.lit(0).cast("bigint"))
-    msg_ok = F.col("_msg.tag") == ber.TAG_SEQUENCE
-    s = step(s, "_ver", F.when(msg_ok, F.col("_msg.start")))
-    s = s.select("*", ber.integer_item(h, F.col("_ver")).alias("_version"))
-    s = step(s, "_com", F.when(F.col("_version") == 1, ber.item_end(F.col("_ver"))))
-    com_ok = F.col("_com.tag") == ber.TAG_OCTET_STRING
-    s = step(s, "_pdu", F.when(com_ok, ber.item_end(F.col("_com"))))
-    pdu_ok = F.col("_pdu.tag") == ber.TAG_RESPONSE_PDU
-    s = step(s, "_rid", F.when(pdu_ok, F.col("_pdu.start")))
-    s = s.select("*", ber.integer_item(h, F.col("_rid")).alias("response_id"))
-    s = step(s, "_es", F.when(F.col("response_id").isNotNull(), ber.item_end(F.col("_rid"))))
-    s = s.select("*", ber.integer_item(h, F.col("_es")).alias("error_status"))
-    s = step(s, "_ei", F.when(F.col("error_status").isNotNull(), ber.item_end(F.col("_es"))))
-    s = s.select("*", ber.integer_item(h, F.col("_ei")).alias("error_index"))
-    s = step(s, "_vbl", F.when(F.col("error_index").isNotNull(), ber.item_end(F.col("_ei"))))
-    vbl_ok = F.col("_vbl.tag") == ber.TAG_SEQUENCE
-    s = step(s, "_vb", F.when(vbl_ok, F.col("_vbl.start")))
-    vb_ok = F.col("_vb.tag") == ber.TAG_SEQUENCE
-    s = step(s, "_oid", F.when(vb_ok, F.col("_vb.start")))
-    oid_ok = (F.col("_oid.tag") == ber.TAG_OID) & (F.col("_oid.len") > 0)
-    s = step(s, "_val", F.when(oid_ok, ber.item_end(F.col("_oid"))))
-
-    status = (
-        F.when(p.isNull(), F.lit("timeout"))
-        .when(~F.coalesce(msg_ok, F.lit(False)), F.lit("bad_message"))
-        .when(F.col("_version").isNull(), F.lit("no_version"))
-        .when(F.col("_version") != 1, F.lit("version_mismatch"))
-        .when(~F.coalesce(com_ok, F.lit(False)), F.lit("no_community"))
-        .when(F.col("_pdu").isNull(), F.lit("no_pdu"))
-        .when(~pdu_ok, F.lit("bad_pdu_tag"))
-        .when(F.col("error_index").isNull(), F.lit("bad_pdu_header"))
-        .when(~F.coalesce(vbl_ok, F.lit(False)), F.lit("bad_varbind_list"))
-        .when(~F.coalesce(vb_ok, F.lit(False)), F.lit("bad_varbind"))
-        .when(~F.coalesce(oid_ok, F.lit(False)), F.lit("bad_oid"))
-        .when(F.col("_val").isNull(), F.lit("no_value"))
-        .otherwise(F.lit("ok"))
-    )
-    s = s.select("*", status.alias("status"))
-    ok = F.col("status") == "ok"
-    val = F.col("_val")
-    int_value = F.when(
-        val["tag"].isin(ber.TAG_INTEGER, ber.TAG_TIMETICKS) & (val["len"] >= 1) & (val["len"] <= 8),
-        ber.signed_content(h, val["start"], val["len"]),
-    ).otherwise(F.lit(0).cast("bigint"))
-    s = s.select("*", F.when(ok, ber.hex_span(h, F.col("_oid.start"), F.col("_oid.len"))).alias("_oid_hex"))
-    out = [
-        *keep,
-        F.col("status"),
-        F.col("response_id"),
-        F.col("error_status"),
-        F.col("error_index"),
-        ber.oid_text_from_hex(F.col("_oid_hex")).alias("oid"),
-        F.when(ok, val["tag"]).alias("value_tag"),
-        F.when(ok, int_value).alias("int_value"),
-        F.when(ok, ber.content(p, val)).alias("raw_value"),
-    ]
-    if keep_community:
-        out.append(F.when(F.col("_com.tag") == ber.TAG_OCTET_STRING, ber.content(p, F.col("_com"))).alias("community"))
-    return fence(s.select(*out))
+    fields = [*DECODED_FIELDS, *([COMMUNITY_FIELD] if keep_community else [])]
+    schema = T.StructType([*(f for f in df.schema.fields if f.name != "payload"), *fields])
+    decode = functools.partial(ber_arrow.decode_batches, payload="payload", fields=[f.name for f in fields])
+    return df.mapInArrow(decode, schema)
 
 
 def distinct_captures(captures: DataFrame) -> DataFrame:
@@ -171,14 +78,14 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.repartition("poll_id").distinct()
 
 
-def decoded_captures(captures: DataFrame, keep_community: bool = False, engine: str = "arrow") -> DataFrame:
+def decoded_captures(captures: DataFrame, keep_community: bool = False) -> DataFrame:
     """Every distinct capture with its decoded fields (orphans included)."""
-    return decode_payloads(distinct_captures(captures), keep_community=keep_community, engine=engine)
+    return decode_payloads(distinct_captures(captures), keep_community=keep_community)
 
 
-def response_decode(captures: DataFrame, engine: str = "arrow") -> DataFrame:
+def response_decode(captures: DataFrame) -> DataFrame:
     """One decoded row per ``(poll_id, attempt)`` of the captures."""
-    d = decoded_captures(captures, engine=engine)
+    d = decoded_captures(captures)
     return d.select("poll_id", "attempt", "recv_ts", *DECODED_COLUMNS)
 
 

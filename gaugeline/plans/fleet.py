@@ -19,10 +19,9 @@ from gaugeline.sources.tables import Tables
 class Fleet:
     """Stage DataFrames of the fleet stored under ``tables_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, engine: str = "arrow"):
+    def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
-        self.engine = engine
 
     # Inventory, watch lists and mapping files.
     @cached_property
@@ -64,7 +63,7 @@ class Fleet:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return responses.decoded_captures(self.tables.captures, engine=self.engine)
+        return responses.decoded_captures(self.tables.captures)
 
     @cached_property
     def matched(self) -> DataFrame:

@@ -32,7 +32,7 @@ RESULT_COLUMNS = (
 )
 
 
-def fleet_export(spark: SparkSession, tables_dir: str, out_dir: str, engine: str = "arrow") -> DataFrame:
+def fleet_export(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """The whole batch cycle: validate inputs, render documents per endpoint, write the ledger.
 
     Every poll is decoded and settled once, into a ``poll_results`` table
@@ -43,7 +43,7 @@ def fleet_export(spark: SparkSession, tables_dir: str, out_dir: str, engine: str
     committed output; nothing is appended twice.  Returns the committed
     documents.
     """
-    f = Fleet(spark, tables_dir, engine=engine)
+    f = Fleet(spark, tables_dir)
     attempt = _attempt_dir(out_dir, "cycle")
     results_path = os.path.join(attempt, "poll_results")
     f.point_rows.select(*RESULT_COLUMNS).write.mode("errorifexists").parquet(results_path)
@@ -248,7 +248,7 @@ def to_epoch_micros(when) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
-def points_for_window(spark: SparkSession, tables_dir: str, start, end, engine: str = "arrow") -> DataFrame:
+def points_for_window(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
     """Gauge points of the polls sent in ``[start, end)`` (UTC), whatever their captures' times.
 
     The window filter reaches the polls scan as pushed-down Parquet
@@ -263,7 +263,7 @@ def points_for_window(spark: SparkSession, tables_dir: str, start, end, engine:
     ids = polls.select("poll_id").distinct()
     first, last = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
     caps = t.captures.filter(F.col("poll_id").between(first, last)).join(ids, "poll_id", "left_semi")
-    resolved = responses.resolve_matched(responses.match_attempts(polls, responses.decoded_captures(caps, engine=engine)))
+    resolved = responses.resolve_matched(responses.match_attempts(polls, responses.decoded_captures(caps)))
     return gauges.points_of(gauges.point_rows(resolved, Fleet(spark, tables_dir).mapping))
 
 

@@ -203,7 +203,7 @@ def error_status_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 def community_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies whose community differs from the configured one."""
     f = Fleet(spark, tables_dir)
-    decoded = responses.decoded_captures(f.tables.captures, keep_community=True, engine=f.engine)
+    decoded = responses.decoded_captures(f.tables.captures, keep_community=True)
     return reports.community_mismatch(decoded, f.targets)
 
 

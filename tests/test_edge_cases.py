@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.functions import numbers, oidurl
+from gaugeline.functions import ber_arrow, numbers, oidurl
 from gaugeline.operators import catalog, gauges, otlp, responses
 from gaugeline.sources.tables import CAPTURES, POLLS
+from tests import bruteforce
 
 
 def tlv(tag: int, content: bytes) -> bytes:
@@ -79,12 +82,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("engine", ["arrow", "expressions"])
-def test_datagrams(spark, engine):
+def test_datagrams(spark):
     rows = [(i, 0, 1, dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 2), bytearray(c[1])) for i, c in enumerate(CASES)]
     rows.append((len(CASES), 0, 1, dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 2), None))
     df = spark.createDataFrame(rows, CAPTURES)
-    got = {r["poll_id"]: r for r in responses.decode_payloads(df, engine=engine).collect()}
+    got = {r["poll_id"]: r for r in responses.decode_payloads(df).collect()}
     for i, (label, _, status, tag, value, oid) in enumerate(CASES):
         r = got[i]
         assert r["status"] == status, label
@@ -99,23 +101,19 @@ def test_datagrams(spark, engine):
     assert got[len(CASES)]["status"] == "timeout"
 
 
-def test_random_bytes_never_fail(spark):
-    import random
-
+def test_broken_datagrams_decode_like_a_plain_walk():
     rnd = random.Random(7)
-    rows = []
-    for i in range(400):
-        b = bytearray(BASE)
+    payloads = [None, b"", BASE]
+    for i in range(20_000):
+        b = bytearray(rnd.choice(CASES)[1] or BASE)
         for _ in range(rnd.randint(1, 6)):
-            b[rnd.randrange(len(b))] = rnd.randrange(256)
-        if i % 5 == 0:
-            b = bytearray(rnd.randbytes(rnd.randint(0, 40)))
-        rows.append((i, 0, 1, dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 2), b))
-    df = spark.createDataFrame(rows, CAPTURES)
-    a = responses.decode_payloads(df, engine="arrow").drop("payload")
-    e = responses.decode_payloads(df, engine="expressions").drop("payload")
-    assert a.count() == 400
-    assert a.exceptAll(e).count() == 0 and e.exceptAll(a).count() == 0
+            b[rnd.randrange(len(b))] = rnd.choice([rnd.randrange(256), 0x80, 0x84, 0x88, 0x89, 0xFF, 0])
+        payloads.append(rnd.randbytes(rnd.randint(0, 40)) if i % 5 == 0 else bytes(b[: rnd.choice([len(b), rnd.randrange(len(b))])]))
+    for batch in (pa.array(payloads, pa.binary()), pa.array(payloads, pa.binary()).slice(1, 50)):
+        decoded = {name: column.to_pylist() for name, column in ber_arrow.decode(batch).items()}
+        for i, payload in enumerate(batch.to_pylist()):
+            expected = bruteforce.decode(payload)
+            assert all(decoded[name][i] == expected[name] for name in responses.DECODED_COLUMNS), payload
 
 
 TEXTS = [

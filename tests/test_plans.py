@@ -35,13 +35,6 @@ def test_capture_filters_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<poll_id:bigint,attempt:int>" in text
 
 
-def test_expression_decoder_is_computed_once(spark, sf001):
-    decoded = responses.decode_payloads(Tables(spark, sf001).captures, engine="expressions")
-    filtered = decoded.filter(decoded.status == "ok")
-    plan = filtered._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("regexp_extract_all") == 1
-
-
 def test_window_replay_prunes_the_poll_scan(spark, sf001):
     from gaugeline.plans import jobs
 
