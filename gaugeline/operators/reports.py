@@ -8,7 +8,7 @@ device never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions import numbers
@@ -498,14 +498,19 @@ NAME_OID = "1.3.6.1.2.1.1.5.0"
 LOCATION_OID = "1.3.6.1.2.1.1.6.0"
 
 
+def reported_text(raw_value: Column) -> Column:
+    """A device's text: UTF-8 where the bytes are valid, else ISO-8859-1."""
+    as_utf8 = raw_value.cast("string")
+    return F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(F.decode(raw_value, "ISO-8859-1"))
+
+
 def device_descriptions(resolved: DataFrame) -> DataFrame:
     """Latest system description, name and location each target reported about itself."""
     ok = resolved.filter(
         (F.col("outcome") == "ok") & (F.col("value_tag") == OCTET_STRING)
         & F.col("oid").isin(DESCR_OID, NAME_OID, LOCATION_OID)
     )
-    as_utf8 = F.col("raw_value").cast("string")
-    text = F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(F.decode("raw_value", "ISO-8859-1"))
+    text = reported_text(F.col("raw_value"))
     latest = ok.groupBy("target_id", "oid").agg(
         F.max_by(F.struct(text.alias("text"), F.col("recv_ts").alias("recv_ts")), F.struct("recv_ts", "poll_id")).alias("_r")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeline.operators import catalog, gauges, ledger, otlp, responses
+from gaugeline.operators import catalog, gauges, ledger, otlp, readings, responses
 from gaugeline.plans.commits import publish, published
 from gaugeline.plans.fleet import Fleet
 from gaugeline.session import new_work_dir
@@ -101,6 +101,17 @@ def gauge_points_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gauge_points(spark, tables_dir, new_work_dir(spark, "gauge_points"))
 
 
+def counter_rates_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the rates of a fleet's counters."""
+    f = Fleet(spark, tables_dir)
+    return _published(spark, "counter_rates", readings.counter_rates(f.resolved, f.mapping))
+
+
+def device_history_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the change log of what a fleet's devices say about themselves."""
+    return _published(spark, "device_history", readings.device_history(Fleet(spark, tables_dir).resolved))
+
+
 def poller_assignment(spark: SparkSession, tables_dir: str, out_dir: str, pollers: int = 16) -> DataFrame:
     """Share the poll plan out among pollers; each one's work list is a folder of ``work_lists``."""
     plan = Fleet(spark, tables_dir).plan

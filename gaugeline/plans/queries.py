@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators import catalog, gauges, identity, otlp, reports, responses
+from gaugeline.operators import catalog, gauges, identity, otlp, readings, reports, responses
 from gaugeline.plans.fleet import Fleet
 
 # Inventory, lists and mapping files.
@@ -326,3 +326,15 @@ def capture_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metric_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every exported metric name with its units, targets and time span."""
     return reports.metric_catalog(Fleet(spark, tables_dir).points)
+
+
+def mapping_preview(spark: SparkSession, tables_dir: str, candidate: str = "maps/site-overrides.json") -> DataFrame:
+    """Series that a mapping file would rename or merge if the whole fleet used it."""
+    f = Fleet(spark, tables_dir)
+    return readings.mapping_preview(f.point_rows, f.mapping, candidate)
+
+
+def reading_loss_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings lost per device and day, by the step that lost them."""
+    f = Fleet(spark, tables_dir)
+    return readings.reading_loss_daily(_fates(f), catalog.collector_endpoints(f.tables.targets), f.tables.collector_replies)
