@@ -360,3 +360,12 @@ SELECT target_id, host, port, community, watchlist_id, mapping_id, interval_s, r
        reason
 FROM r
 """
+
+
+def file_digests(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """A digest of every OID list and mapping file (``kind``, ``file_id``, ``digest``), equal only for equal content."""
+    line = lambda seed: F.bit_xor(F.xxhash64("line_no", "line", F.lit(seed)))
+    lists = lines.groupBy(F.col("watchlist_id").alias("file_id")).agg(F.concat_ws(":", F.count("*"), line(1), line(2)).alias("digest"))
+    mappings = files.select(F.col("mapping_id").alias("file_id"), F.sha2("body", 256).alias("digest"))
+    kind = lambda df, name: df.select(F.lit(name).alias("kind"), "file_id", "digest")
+    return kind(lists, "watchlist").unionByName(kind(mappings, "mapping"))

@@ -20,22 +20,30 @@ OCTET_STRING = 4
 TIMETICKS = 67
 SUPPORTED_TAGS = (INTEGER, OCTET_STRING, TIMETICKS)
 
-# Dimension tables of at most this many rows are broadcast to their join.
+# Dimension tables of at most this many rows, and bytes as text, are broadcast to their join.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 256 << 20
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether a table has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    This is a proven bound, unlike the optimizer's size estimate; counting stops
+    after ``max_rows + 1`` rows, so the check stays cheap for the dimension
+    tables it is meant for.
+    """
+    some = df.limit(max_rows + 1).select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
+    rows, size = some.agg(F.count("*"), F.sum("size")).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
+    """``broadcast(df)`` when ``df`` is small, else ``df`` unchanged.
 
-    The row count is a proven bound, unlike the optimizer's size estimate;
-    counting stops after ``max_rows + 1`` rows, so the check stays cheap for
-    the dimension tables it is meant for.  Beyond the limit the join stays a
-    shuffled sort-merge join instead of shipping a large table to every
-    executor.
+    Beyond the limit the join stays a shuffled sort-merge join instead of
+    shipping a large table to every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def varbinds(resolved: DataFrame) -> DataFrame:
@@ -78,16 +86,29 @@ def with_gauge_value(typed: DataFrame) -> DataFrame:
     )
 
 
-def join_mapping(gauges: DataFrame, mapping: DataFrame) -> DataFrame:
+#: Parts that a busy entry's rows are split into where the mapping is too large to broadcast.
+MAPPING_PARTS = 16
+
+
+def join_mapping(gauges: DataFrame, mapping: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Left-join the mapping entry of each row's response OID in its poll's mapping file.
 
     ``mapping`` has unique ``(mapping_id, oid)``, so rows are never
     multiplied.  Adds ``mapped_name`` and ``mapped_unit`` (NULL on a miss).
+    A mapping of more than ``max_rows`` rows is shuffled: each entry goes to
+    several tasks, which share the rows of a busy one, and rows without a
+    mapping file are spread over all tasks, as they match nothing.
     """
     dim = mapping.select(
         "mapping_id", "oid", F.col("name").alias("mapped_name"), F.col("unit").alias("mapped_unit")
     )
-    return gauges.join(sized_broadcast(dim), ["mapping_id", "oid"], "left")
+    if is_small(dim, max_rows):
+        return gauges.join(F.broadcast(dim), ["mapping_id", "oid"], "left")
+    spread = F.xxhash64("poll_id")
+    part = F.when(F.col("mapping_id").isNull() | F.col("oid").isNull(), -1 - F.pmod(spread, F.lit(1 << 20))).otherwise(F.pmod(spread, F.lit(MAPPING_PARTS)))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(MAPPING_PARTS - 1).cast("long")))
+    joined = gauges.withColumn("_part", part).join(dim.withColumn("_part", parts).hint("merge"), ["mapping_id", "oid", "_part"], "left")
+    return joined.drop("_part")
 
 
 def metric_name(mapped_name: Column, oid: Column) -> Column:

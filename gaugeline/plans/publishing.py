@@ -13,25 +13,69 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugeline.operators import catalog, gauges, ledger, otlp, readings, responses
-from gaugeline.plans.commits import publish, published
+from gaugeline.plans.commits import committed, publish, published
 from gaugeline.plans.fleet import Fleet
 from gaugeline.session import new_work_dir
 from gaugeline.sources.tables import Tables
 
 
+CATALOG_TABLES = {
+    "watchlist": "watchlist_id string, ordinal int, line_no int, oid string, arcs array<bigint>",
+    "mapping": "mapping_id string, oid string, name string, unit string",
+    "ledger": "stage string, key string, reason string, detail string",
+    "files": "kind string, file_id string, digest string, parsed boolean",
+}
+
+
+def _catalog_table(spark: SparkSession, catalog_dir: str, name: str) -> DataFrame:
+    return published(spark, catalog_dir, name, T.StructType.fromDDL(CATALOG_TABLES[name]))
+
+
 def catalog_build(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Publish the targets, watch lists, mapping and poll plan, with a ledger of what they left out.
 
-    Returns each table's number of rows written and rejected.
+    A later run into the same folder parses only files whose content has changed
+    and takes over the rest; the table ``files`` tells which it parsed.  Returns
+    each table's number of rows written and rejected.
     """
-    f = Fleet(spark, tables_dir)
+    t = Tables(spark, tables_dir)
+    lines, files = t.watchlist_lines, t.mapping_files
+    digests = catalog.file_digests(lines, files)
+    kept = None
+    if committed(spark, out_dir):
+        earlier = _catalog_table(spark, out_dir, "files").select("kind", "file_id", "digest")
+        kept = digests.join(earlier, ["kind", "file_id", "digest"], "left_semi").select("kind", "file_id").persist()
+        same = lambda kind, name: kept.filter(F.col("kind") == kind).select(F.col("file_id").alias(name))
+        lines = lines.join(same("watchlist", "watchlist_id"), "watchlist_id", "left_anti")
+        files = files.join(same("mapping", "mapping_id"), "mapping_id", "left_anti")
+    validated = catalog.oid_validate(catalog.watchlist_scan(lines))
+    watchlist, mapping = catalog.watchlist_cap(validated), catalog.mapping_scan(files)
+    rejects = ledger.watchlist_rejects(validated, catalog.watchlist_overflow_lines(validated)).unionByName(
+        ledger.mapping_rejects(catalog.bad_mapping_files(files))
+    )
+    parsed = digests.withColumn("parsed", F.lit(True))
+    if kept is not None:
+        watchlist = watchlist.unionByName(_catalog_table(spark, out_dir, "watchlist").join(same("watchlist", "watchlist_id"), "watchlist_id", "left_semi"))
+        mapping = mapping.unionByName(_catalog_table(spark, out_dir, "mapping").join(same("mapping", "mapping_id"), "mapping_id", "left_semi"))
+        # A list line's key is its list and line number.
+        file_id = F.when(F.col("stage") == "watchlist", F.regexp_replace("key", ":[0-9]+$", "")).otherwise(F.col("key"))
+        old = _catalog_table(spark, out_dir, "ledger").withColumn("kind", F.col("stage")).withColumn("file_id", file_id)
+        rejects = rejects.unionByName(old.join(kept, ["kind", "file_id"], "left_semi").drop("kind", "file_id"))
+        known = kept.withColumn("_kept", F.lit(True))
+        parsed = digests.join(known, ["kind", "file_id"], "left").select(*digests.columns, F.col("_kept").isNull().alias("parsed"))
+    targets = catalog.target_resolve(t.targets)
     written = publish(spark, out_dir, {
-        "targets": f.targets.filter(F.col("reason").isNull()),
-        "watchlist": f.capped,
-        "mapping": f.mapping,
-        "plan": f.plan,
-        "ledger": ledger.failure_ledger(*f.catalog_ledger_parts()),
+        "targets": targets.filter(F.col("reason").isNull()),
+        "watchlist": watchlist,
+        "mapping": mapping,
+        "plan": catalog.poll_plan(targets, watchlist),
+        "ledger": ledger.failure_ledger(
+            ledger.target_rejects(targets), ledger.no_oid_rejects(catalog.targets_without_oids(targets, watchlist)), rejects
+        ),
+        "files": parsed,
     })
+    if kept is not None:
+        kept.unpersist()
     unplanned = (F.col("stage") == "target") & (F.col("reason") == "no_valid_oids")
     rejected = written["ledger"].agg(
         F.count_if((F.col("stage") == "target") & ~unplanned).alias("targets"),
@@ -45,7 +89,7 @@ def catalog_build(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFra
 
 def catalog_mapping(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The mapping that ``catalog_build`` published last: a name and unit per file and OID."""
-    return published(spark, catalog_dir, "mapping", T.StructType.fromDDL("mapping_id string, oid string, name string, unit string"))
+    return _catalog_table(spark, catalog_dir, "mapping")
 
 
 def catalog_build_at(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from gaugeline.operators import responses
+from pyspark.sql import functions as F
+
+from gaugeline.operators import gauges, responses
 from gaugeline.plans import queries as q
 from gaugeline.plans.fleet import Fleet
 from gaugeline.sources.tables import Tables
+from tests.helpers import spark_rows
 
 
 def plan_text(df) -> str:
@@ -41,3 +44,17 @@ def test_window_replay_prunes_the_poll_scan(spark, sf001):
     df = jobs.points_for_window(spark, sf001, "2026-03-04", "2026-03-05")
     text = plan_text(df)
     assert "GreaterThanOrEqual(poll_ts,2026-03-04" in text
+
+
+def test_a_busy_mapping_entry_is_shared_by_tasks(spark):
+    rows = spark.range(6000).selectExpr("id AS poll_id", "if(id % 3 = 0, NULL, 'busy') AS mapping_id", "'1.3.0' AS oid")
+    mapping = spark.createDataFrame([("busy", "1.3.0", "n", "u"), ("other", "1.3.0", "x", "y")], "mapping_id string, oid string, name string, unit string")
+    small = gauges.join_mapping(rows, mapping)
+    shuffled = gauges.join_mapping(rows, mapping, max_rows=1)
+    assert spark_rows(small) == spark_rows(shuffled, small.columns)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = shuffled.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("mapped_name").alias("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r.n for r in tasks) == 4000 and max(r.n for r in tasks) < 2000
