@@ -65,7 +65,8 @@ def hashes(dictionary: pa.Array) -> np.ndarray:
 
 
 def write_blocks(
-    docs: DataFrame, folder: str, make: Callable[[pa.RecordBatch], dict[str, np.ndarray]], *, id_col: str, text_col: str, extra: Column
+    docs: DataFrame, folder: str, make: Callable[[pa.RecordBatch], dict[str, np.ndarray]], *, id_col: str, text_col: str, extra: Column,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Pack documents into files under ``folder``.
 
@@ -80,7 +81,7 @@ def write_blocks(
         system.create_dir(root, recursive=True)
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-            starts = np.unique(np.concatenate([[0], np.cumsum(sizes) // BLOCK_BYTES]), return_index=True)[1]
+            starts = np.unique(np.concatenate([[0], np.cumsum(sizes) // block_bytes]), return_index=True)[1]
             for start, stop in zip(starts, [*starts[1:], len(batch)]):
                 if start == stop:
                     continue

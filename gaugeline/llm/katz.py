@@ -35,7 +35,9 @@ ADDED = 0.1
 #: Count that every history sets aside for new words on top of discounts.
 ASIDE = 0.5
 #: Bytes of text whose distinct keys one owner holds.
-OWNER_BYTES = 24 << 20
+OWNER_BYTES = 12 << 20
+#: Bytes of text in a block, whose n-grams of two orders stand in memory together.
+BLOCK_BYTES = 6 << 20
 NO_WORD = 2**32 - 1
 
 
@@ -258,7 +260,7 @@ def score(docs: DataFrame, learn: Column, folder: str, *, order: int = 3, id_col
     packed, listed, told_words = (os.path.join(folder, name) for name in ("blocks", "listed", "words"))
 
     blocks.write_blocks(
-        docs, packed, pack_documents, id_col=id_col, text_col=text_col, extra=F.coalesce(learn, F.lit(False))
+        docs, packed, pack_documents, id_col=id_col, text_col=text_col, extra=F.coalesce(learn, F.lit(False)), block_bytes=BLOCK_BYTES,
     ).write.parquet(listed)
     known = spark.read.parquet(listed)
     n_blocks, n_bytes = known.agg(F.greatest(F.count("*"), F.lit(1)), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
