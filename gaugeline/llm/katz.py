@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ ASIDE = 0.5
 #: Bytes of text whose distinct keys one owner holds.
 OWNER_BYTES = 12 << 20
 #: Bytes of text in a block, whose n-grams of two orders stand in memory together.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 8 << 20
 NO_WORD = 2**32 - 1
 
 
@@ -76,6 +77,10 @@ class Totals:
         """Probability of words with these counts; all unknown words share one class."""
         return (counts + ADDED) / (self.tokens + ADDED * (self.distinct + 1))
 
+    def share(self, order: int, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Discounted probability of n-grams with these counts, their histories having those."""
+        return np.concatenate([[0], self.factors[order - 2], [1]])[counts.clip(max=DISCOUNTED + 1)] * counts / (totals + ASIDE)
+
 
 def pack_documents(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     """Word codes with an end mark after each text; the extra column says which texts to learn from."""
@@ -144,15 +149,19 @@ class Grams:
             ending[shorter.at] = shorter.gram
             before = ending[place - 1]
             self.totals = shorter.counts
-            first = shorter.keys[shorter.history]
-            self.keys = (first if shorter.order == 2 else mixed(first)) << np.uint64(32) ^ block.numbers[shorter.word].astype(np.uint64)
-            if shorter.order > 2:
-                self.keys ^= mixed(first) >> np.uint64(32)
+            # The last word stands first in a key, so histories that share it lie together.
+            first, word = shorter.keys[shorter.history], block.numbers[shorter.word].astype(np.uint64)
+            self.keys = (first if shorter.order == 2 else mixed(first)) ^ word << np.uint64(32)
         found, example, self.gram = np.unique(before * words + block.tokens[self.at], return_index=True, return_inverse=True)
         self.learned = np.bincount(self.gram, block.learn[self.at], len(found)).astype(np.int64)
         self.history, self.word = np.divmod(found, words)
-        # Owners of bigrams work out the probabilities of single words from their counts.
-        self.lower = block.counts[self.word] if shorter is None else shorter.probability[ending[self.at[example]]].astype(np.float32)
+        # Owners work out the probabilities after the shorter history from counts, which pack better.
+        if shorter is None:
+            self.lower, self.below = None, {"count": block.counts[self.word]}
+        else:
+            of = ending[self.at[example]]
+            self.lower = shorter.probability[of]
+            self.below = {"count": shorter.counts[of], "total": shorter.totals[shorter.history[of]]}
 
     def questions(self, owners: int, tokens: float) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each owner: histories, words and positions of the n-grams it is asked for.
@@ -191,10 +200,10 @@ class Grams:
 
         discount = totals.factors[self.order - 2]
         tokens = self.totals + ASIDE
-        shares = np.concatenate([[0], discount, [1]])[counts.clip(max=DISCOUNTED + 1)] * counts / tokens[self.history]
+        shares = totals.share(self.order, counts, self.totals[self.history])
         kept = (discount * np.arange(1, DISCOUNTED + 1)) @ follow[:DISCOUNTED] + follow[DISCOUNTED]
         backoff = (tokens - kept) / tokens / (1 - follow[-1])
-        lower = totals.unigram(self.lower) if self.order == 2 else self.lower
+        lower = totals.unigram(self.below["count"]) if self.lower is None else self.lower
         self.counts, self.probability = counts, np.where(counts > 0, shares, backoff[self.history] * lower)
 
 
@@ -204,26 +213,28 @@ def count_words(asking: list[dict[str, np.ndarray]], owner: int, owners: int):
     counts = np.bincount(place, np.concatenate([one["counts"] for one in asking]), len(found)).astype(np.int64)
     numbers = np.empty_like(counts)
     numbers[np.argsort(-counts, kind="stable")] = np.arange(len(counts)) * owners + owner
+    if numbers.max(initial=0) >= NO_WORD:
+        raise OverflowError("more distinct words than 32 bits can number")
     places = np.split(place, np.cumsum([len(one["hashes"]) for one in asking])[:-1])
     known = counts > 0
     table = {"hashes": found[known], "numbers": numbers[known], "counts": counts[known]}
     return [{"counts": counts[at], "numbers": numbers[at]} for at in places], table, np.array([counts.sum(), known.sum()])
 
 
-def count_grams(asking: list[dict[str, np.ndarray]], probability: Callable[[np.ndarray], np.ndarray]):
+def count_grams(asking: list[dict[str, np.ndarray]], probability: Callable[..., np.ndarray]):
     """Corpus counts of n-grams, and what follows each history altogether.
 
     Every asking block learns about the histories of which it has an n-gram
     that was never seen: how many following words have each discounted count,
     the tokens of the others, and the ``probability`` of all of them after
-    the shorter history.
+    the shorter history, worked out from the counts there.
     """
     together = {name: np.concatenate([one[name] for one in asking]) for name in asking[0]}
     histories, of = np.unique(together.pop("history"), return_inverse=True)
     grams, place = np.unique(of.astype(np.uint64) << np.uint64(32) | together.pop("word"), return_inverse=True)
     counts = np.bincount(place, together.pop("learned"), len(grams)).astype(np.int64)
     lower = np.zeros(len(grams))
-    lower[place] = probability(together.pop("lower"))
+    lower[place] = probability(*together.values())
     of = (grams >> np.uint64(32)).astype(np.int64)
     seen = counts > 0
     total = lambda weights: np.bincount(of[seen], weights[seen], len(histories))
@@ -284,7 +295,7 @@ def score(docs: DataFrame, learn: Column, folder: str, *, order: int = 3, id_col
                 "history": grams.keys[history],
                 "word": np.where(none, NO_WORD, grams.block.numbers[word]).astype(np.uint64),
                 "learned": np.where(none, 0, grams.learned[position]),
-                "lower": np.where(none, grams.lower.dtype.type(0), grams.lower[position]),
+                **{name: np.where(none, 0, values[position]) for name, values in grams.below.items()},
             }
 
     def known_grams(path: str, told: list[dict], totals: Totals) -> Iterator[Grams]:
@@ -308,7 +319,7 @@ def score(docs: DataFrame, learn: Column, folder: str, *, order: int = 3, id_col
         return ask
 
     def count(totals: Totals, n: int) -> Callable:
-        return lambda asking, _: count_grams(asking, totals.unigram if n == 2 else lambda lower: lower)
+        return lambda asking, _: count_grams(asking, totals.unigram if n == 2 else partial(totals.share, n - 1))
 
     answers = words.where("kind = 'answer'").withColumn("n", F.lit(1))
     for n in range(2, order + 1):
