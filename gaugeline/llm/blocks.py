@@ -9,6 +9,7 @@ blocks at once and answers each block in the order of its question.
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of text in a block; a longer document is a block of its own.
@@ -98,6 +99,16 @@ def write_blocks(
     return rows.mapInArrow(write, "block string, n_docs bigint, n_bytes bigint")
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results have been written.
+
+    It does so when the driver collects its garbage, which can be long after
+    the disks of a large job are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def read_block(folder: str, path: str) -> tuple[pa.Array, dict[str, np.ndarray]]:
     """A block's document ids and its arrays."""
     system, _ = fs.FileSystem.from_uri(folder)
