@@ -284,7 +284,6 @@ def score(docs: DataFrame, learn: Column, folder: str, *, order: int = 3, id_col
             yield owner, {"hashes": block.hashes[at], "counts": counts[at]}
 
     blocks.answer(blocks.ask(known, n_blocks, ask_words), owners, lambda asking, owner: count_words(asking, owner, owners)).write.partitionBy("kind").parquet(told_words)
-    blocks.free_shuffles(spark)
     words = spark.read.schema(blocks.TOLD).parquet(told_words)
     sums = words.where("kind = 'table'").agg(F.sum(F.col("sums")[0]), F.sum(F.col("sums")[1])).first()
     totals = Totals(sums[0] or 0.0, sums[1] or 0.0)
@@ -326,7 +325,6 @@ def score(docs: DataFrame, learn: Column, folder: str, *, order: int = 3, id_col
     for n in range(2, order + 1):
         told_grams = os.path.join(folder, f"grams{n}")
         blocks.answer(blocks.ask(answers, n_blocks, ask_grams(totals)), owners, count(totals, n)).write.partitionBy("kind").parquet(told_grams)
-        blocks.free_shuffles(spark)
         grams = spark.read.schema(blocks.TOLD).parquet(told_grams)
         seen = grams.where("kind = 'table'").agg(*[F.sum(F.col("sums")[k]) for k in range(DISCOUNTED + 1)]).first()
         totals = replace(totals, factors=(*totals.factors, discounts(np.array([x or 0 for x in seen], float))))
