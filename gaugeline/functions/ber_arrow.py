@@ -171,9 +171,7 @@ def decode(payloads: pa.Array) -> dict[str, pa.Array]:
     }
 
 
-def decode_batches(batches, payload: str, fields: list[str]):
-    """``mapInArrow`` function: decoded ``fields`` in the place of each batch's payload."""
-    for batch in batches:
-        decoded = decode(batch.column(payload))
-        kept = {n: batch.column(n) for n in batch.schema.names if n != payload}
-        yield pa.RecordBatch.from_pydict(kept | {n: decoded[n] for n in fields})
+def decode_struct(payloads: pa.Array, fields: list[str]) -> pa.StructArray:
+    """The named decoded fields of every datagram as one column."""
+    decoded = decode(payloads)
+    return pa.StructArray.from_arrays([decoded[name] for name in fields], fields)

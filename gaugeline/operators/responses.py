@@ -12,8 +12,7 @@ partitioning, so the whole chain costs one shuffle per input table.
 
 from __future__ import annotations
 
-import functools
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,10 +57,16 @@ def decode_payloads(df: DataFrame, keep_community: bool = False) -> DataFrame:
 
     ``keep_community`` adds the community's bytes, for audits.
     """
-    fields = [*DECODED_FIELDS, *([COMMUNITY_FIELD] if keep_community else [])]
-    schema = T.StructType([*(f for f in df.schema.fields if f.name != "payload"), *fields])
-    decode = functools.partial(ber_arrow.decode_batches, payload="payload", fields=[f.name for f in fields])
-    return df.mapInArrow(decode, schema)
+    fields = T.StructType([*DECODED_FIELDS, *([COMMUNITY_FIELD] if keep_community else [])])
+    names = fields.names
+
+    def decode(payloads: pa.Array) -> pa.Array:
+        return ber_arrow.decode_struct(payloads, names)
+
+    # Only the datagrams go to Python.  Spark may repeat a deterministic function in
+    # filters above; this one runs once a row.
+    decoded = df.withColumn("_decoded", F.arrow_udf(decode, fields).asNondeterministic()(F.col("payload")))
+    return decoded.select(*[c for c in df.columns if c != "payload"], "_decoded.*")
 
 
 def distinct_captures(captures: DataFrame) -> DataFrame:
@@ -73,14 +78,21 @@ def distinct_captures(captures: DataFrame) -> DataFrame:
     return captures.repartition("poll_id").distinct()
 
 
-def distinct_polls(polls: DataFrame) -> DataFrame:
-    """Polls hash-partitioned on ``poll_id`` with identical rows collapsed."""
-    return polls.repartition("poll_id").distinct()
+def distinct_polls(polls: DataFrame, together: bool = False) -> DataFrame:
+    """Polls hash-partitioned on ``poll_id`` with identical rows collapsed.
+
+    ``together`` says that they are stored so already.
+    """
+    return (polls if together else polls.repartition("poll_id")).distinct()
 
 
 def decoded_captures(captures: DataFrame, keep_community: bool = False) -> DataFrame:
-    """Every distinct capture with its decoded fields (orphans included)."""
-    return decode_payloads(distinct_captures(captures), keep_community=keep_community)
+    """Every distinct capture with its decoded fields (orphans included).
+
+    Datagrams are decoded where they are read.  Rows that come out of a Python
+    function have no known partitioning, so the one shuffle follows it.
+    """
+    return distinct_captures(decode_payloads(captures, keep_community=keep_community))
 
 
 def response_decode(captures: DataFrame) -> DataFrame:
@@ -103,7 +115,7 @@ def capture_redact(captures: DataFrame) -> DataFrame:
     )
 
 
-def match_attempts(polls: DataFrame, decoded: DataFrame) -> DataFrame:
+def match_attempts(polls: DataFrame, decoded: DataFrame, together: bool = False) -> DataFrame:
     """Polls left-joined to their decoded attempts on ``poll_id``.
 
     Carries every poll column, the attempt's decoded fields, ``recv_ts`` and
@@ -115,7 +127,7 @@ def match_attempts(polls: DataFrame, decoded: DataFrame) -> DataFrame:
     # needs no further shuffle and leaves rows sorted for the per-poll
     # aggregation, where broadcasting the decoded replies would copy the
     # largest table to every executor.
-    joined = distinct_polls(polls).join(att.hint("merge"), "poll_id", "left")
+    joined = distinct_polls(polls, together).join(att.hint("merge"), "poll_id", "left")
     return joined.withColumn("status", F.coalesce(F.col("status"), F.lit("no_capture"))).withColumn(
         "id_match",
         F.when(F.col("response_id").isNotNull(), F.col("response_id") == F.col("request_id")),

@@ -124,7 +124,7 @@ def _take_in(spark: SparkSession, t: Tables, mapping: DataFrame, table_dir: str,
     touched = {s for s, k in kept.items() if any(low <= k["last_id"] and high >= k["first_id"] for _, low, high in ranges)}
     polls = t.polls.filter(_within(F.col("poll_ts"), {*touched, batch}, period_s)).withColumn("slot", _slot(F.col("poll_ts"), period_s))
 
-    decoded = responses.decode_payloads(responses.distinct_captures(captures)).select(*waiting.columns)
+    decoded = responses.decoded_captures(captures).select(*waiting.columns)
     new = decoded.unionByName(waiting).join(polls.select("poll_id", "slot").distinct(), "poll_id", "left")
     attempts_path = os.path.join(table_dir, "attempts", f"run={os.path.basename(folder)}")
     _write(new.withColumn("slot", F.coalesce("slot", F.lit(WAITING))), attempts_path)

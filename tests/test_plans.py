@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from gaugeline.operators import gauges, responses
+from gaugeline.plans import buckets
 from gaugeline.plans import queries as q
 from gaugeline.plans.fleet import Fleet
 from gaugeline.sources.tables import Tables
@@ -58,3 +59,13 @@ def test_a_busy_mapping_entry_is_shared_by_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(r.n for r in tasks) == 4000 and max(r.n for r in tasks) < 2000
+
+
+def test_polls_and_captures_in_buckets_need_no_shuffle(spark, sf001, scratch_dir):
+    buckets.store_in_buckets(spark, sf001, scratch_dir, buckets=6)
+    fleet = buckets.BucketedFleet(spark, sf001, scratch_dir)
+    assert "Exchange" not in plan_text(fleet.resolved)
+    # Read as they come, either table is shuffled once.
+    assert plan_text(Fleet(spark, sf001).resolved).split("Initial Plan")[0].count("Exchange hashpartitioning") == 2
+    columns = ["poll_id", "target_id", "outcome", "winning_attempt", "recv_ts", "attempts", "oid", "raw_value"]
+    assert spark_rows(fleet.resolved, columns) == spark_rows(Fleet(spark, sf001).resolved, columns)
