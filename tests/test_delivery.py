@@ -32,6 +32,13 @@ def test_recorded_answers(spark):
     assert got == want | {len(ANSWERS): (-1, False), len(ANSWERS) + 1: (None, None)}
 
 
+def test_answers_are_not_broadcast(spark, sf001):
+    """A fleet has an answer per document, so they outgrow a broadcast however small a row is."""
+    plan = lambda table: table._jdf.queryExecution().executedPlan().toString()
+    documents = publishing.answered_documents(spark, sf001)
+    assert "BroadcastHashJoin [poll_id" not in plan(documents.select(*otlp.RECEIPT_COLUMNS))
+
+
 @pytest.fixture(scope="module")
 def answered(spark, sf001):
     return [r.asDict() for r in publishing.answered_documents(spark, sf001).collect()]
