@@ -37,6 +37,7 @@ def test_answers_are_not_broadcast(spark, sf001):
     plan = lambda table: table._jdf.queryExecution().executedPlan().toString()
     documents = publishing.answered_documents(spark, sf001)
     assert "BroadcastHashJoin [poll_id" not in plan(documents.select(*otlp.RECEIPT_COLUMNS))
+    assert "BroadcastHashJoin [poll_id" not in plan(publishing.delivery_summary(spark, sf001))
 
 
 @pytest.fixture(scope="module")
