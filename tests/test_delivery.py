@@ -38,6 +38,7 @@ def test_answers_are_not_broadcast(spark, sf001):
     documents = publishing.answered_documents(spark, sf001)
     assert "BroadcastHashJoin [poll_id" not in plan(documents.select(*otlp.RECEIPT_COLUMNS))
     assert "BroadcastHashJoin [poll_id" not in plan(publishing.delivery_summary(spark, sf001))
+    assert "BroadcastHashJoin [poll_id" not in plan(otlp.batched_documents(documents.filter(~F.col("delivered"))))
 
 
 @pytest.fixture(scope="module")
