@@ -86,10 +86,15 @@ def _part(path: str, slot: int) -> str:
     return os.path.join(path, f"part={slot}")
 
 
-def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """What became of each period's polls: ``COUNTS``, the range of their ids and the number of points now."""
-    both = new.alias("new").join(old.alias("old"), "poll_id", "left")
+def _changes(old: DataFrame, new: DataFrame, late: DataFrame, batch: int) -> DataFrame:
+    """What became of each period's polls: ``COUNTS``, the range of their ids and the number of points now.
+
+    Only polls of period ``batch`` and those in ``late`` can have changed.
+    """
+    before = late.withColumn("_late", F.lit(True)).join(old.join(late, "poll_id", "left_semi"), "poll_id", "left")
+    both = new.alias("new").join(gauges.sized_broadcast(before).alias("old"), "poll_id", "left")
     known, was, now = F.col("old.slot").isNotNull(), F.col("old.reason"), F.col("new.reason")
+    settled = (F.col("new.slot") == batch) | F.col("old._late").isNotNull()
     was_point, same = known & was.isNull(), F.lit(True)
     for column in gauges.POINT_COLUMNS[1:]:
         same &= F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}"))
@@ -98,7 +103,7 @@ def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
         now.isNotNull() & was.isNull(), now.isNull() & was.isNotNull(), now != was,
     )
     return both.groupBy("new.slot").agg(
-        *[F.count_if(c).alias(name) for name, c in zip(COUNTS, counts)],
+        *[F.count_if(settled & c).alias(name) for name, c in zip(COUNTS, counts)],
         F.min("poll_id").alias("first_id"), F.max("poll_id").alias("last_id"), F.count_if(now.isNull()).alias("points"),
     )
 
@@ -118,35 +123,41 @@ def _take_in(spark: SparkSession, t: Tables, mapping: DataFrame, table_dir: str,
     captures = t.captures.filter(_within(F.col("ingest_ts"), [batch], period_s))
     waiting = _attempts(spark, [last["waiting"]] if last else []).filter(F.col("part") == WAITING).drop("part", "slot")
 
-    # Poll ids rise with time, so a few ranges of ids tell which periods the attempts concern.
+    # Poll ids rise with time, so a few ranges of ids tell where to look for the polls that the attempts concern.
     ids = captures.select("poll_id", "recv_ts").unionByName(waiting.select("poll_id", "recv_ts"))
     ranges = ids.groupBy(_slot(F.col("recv_ts"), period_s)).agg(F.min("poll_id"), F.max("poll_id")).collect()
-    touched = {s for s, k in kept.items() if any(low <= k["last_id"] and high >= k["first_id"] for _, low, high in ranges)}
-    polls = t.polls.filter(_within(F.col("poll_ts"), {*touched, batch}, period_s)).withColumn("slot", _slot(F.col("poll_ts"), period_s))
+    near = {s for s, k in kept.items() if any(low <= k["last_id"] and high >= k["first_id"] for _, low, high in ranges)}
+    sent = t.polls.withColumn("slot", _slot(F.col("poll_ts"), period_s))
+    known = sent.filter(_within(F.col("poll_ts"), {*near, batch}, period_s)).select("poll_id", "slot").dropDuplicates(["poll_id"])
 
-    decoded = responses.decoded_captures(captures).select(*waiting.columns)
-    new = decoded.unionByName(waiting).join(polls.select("poll_id", "slot").distinct(), "poll_id", "left")
+    decoded = responses.decode_payloads(captures).select(*waiting.columns)
+    new = responses.distinct_captures(decoded.unionByName(waiting)).join(known.hint("merge"), "poll_id", "left")
     attempts_path = os.path.join(table_dir, "attempts", f"run={os.path.basename(folder)}")
     _write(new.withColumn("slot", F.coalesce("slot", F.lit(WAITING))), attempts_path)
 
+    # Of earlier periods only the polls with new attempts are settled again, mostly a few late ones.
+    fresh = _attempts(spark, [attempts_path]).filter(~F.col("part").isin(WAITING, batch))
+    touched = {r.part for r in fresh.select("part").distinct().collect()}
+    late = gauges.sized_broadcast(fresh.select("poll_id").distinct())
     earlier = sorted({path for s in touched for path in kept[s]["attempts"]})
-    attempts = _attempts(spark, [*earlier, attempts_path]).filter(F.col("part").isin([*touched, batch]))
-    fresh = _attempts(spark, [attempts_path]).filter(F.col("part") != WAITING).select("poll_id")
-    concerned = polls.join(fresh.distinct().withColumn("_fresh", F.lit(True)), "poll_id", "left").filter((F.col("slot") == batch) | F.col("_fresh"))
-    concerned = concerned.drop("_fresh")
-    seen = attempts.drop("slot", "part").distinct().join(concerned.select("poll_id").distinct(), "poll_id", "left_semi")
+    attempts = _attempts(spark, [*earlier, attempts_path])
+    again = attempts.filter(F.col("part").isin([*touched])).join(late, "poll_id", "left_semi")
+    seen = responses.distinct_captures(attempts.filter(F.col("part") == batch).unionByName(again).drop("slot", "part"))
+    concerned = sent.filter(_within(F.col("poll_ts"), [batch], period_s)).unionByName(
+        sent.filter(_within(F.col("poll_ts"), touched, period_s)).join(late, "poll_id", "left_semi").select(*sent.columns)
+    )
     resolved = responses.resolve_matched(responses.match_attempts(concerned.drop("slot"), seen))
     rows = gauges.point_rows(resolved.withColumn("slot", _slot(F.col("poll_ts"), period_s)), mapping)
     settled = rows.select(*gauges.POINT_COLUMNS, "reason", F.when(F.col("reason").isNotNull(), ledger.poll_detail()).alias("detail"), "slot")
 
     old = _read(spark, RESULTS, [kept[s]["results"] for s in sorted(touched)])
     results_path, rollup_path = os.path.join(folder, "results"), os.path.join(folder, "rollup")
-    _write(old.join(concerned.select("poll_id").distinct(), "poll_id", "left_anti").unionByName(settled), results_path)
+    _write(old.join(late, "poll_id", "left_anti").unionByName(settled), results_path)
     results = _read(spark, RESULTS, [results_path])
     _write(_hourly(results.filter(F.col("reason").isNull())), rollup_path)
 
     counts = dict.fromkeys(COUNTS, 0)
-    for row in _changes(old, results).collect():
+    for row in _changes(old, results, late, batch).collect():
         before = kept.get(row.slot, {"attempts": []})
         kept[row.slot] = {
             "slot": row.slot, "first_id": row.first_id, "last_id": row.last_id, "results": _part(results_path, row.slot),
