@@ -64,3 +64,17 @@ def test_captures_wait_for_a_later_poll(spark, sf001, scratch_dir):
         os.symlink(f"{sf001}/{name}.parquet", f"{feed}/{name}.parquet")
     refresh.refresh(spark, feed, table, PERIOD_S)
     assert stored(spark, table)[:2] == full(spark, feed)[:2]
+
+
+def test_an_unknown_poll_rewrites_no_earlier_period(spark, sf001, scratch_dir):
+    """The captures are made up: each day has one of a known poll and one of a poll older than any in the log."""
+    feed, table, t = os.path.join(scratch_dir, "feed"), os.path.join(scratch_dir, "table"), Tables(spark, sf001)
+    first = t.polls.agg(F.min(F.floor(F.unix_micros("poll_ts") / (PERIOD_S * 1_000_000)))).first()[0]
+    polls = t.polls.filter(F.unix_micros("poll_ts") < (first + 2) * PERIOD_S * 1_000_000)
+    polls.write.parquet(f"{feed}/polls.parquet")
+    unknown = polls.withColumn("day", F.floor(F.unix_micros("poll_ts") / (PERIOD_S * 1_000_000))).groupBy("day").agg(F.max("poll_ts").alias("ts"), F.max_by("poll_id", "poll_ts").alias("id"))
+    unknown.selectExpr("explode(array(1L, id)) AS poll_id", "0 AS attempt", "1L AS target_id", "ts AS recv_ts", "ts AS ingest_ts", "CAST(NULL AS BINARY) AS payload").write.parquet(f"{feed}/captures.parquet")
+    os.symlink(f"{sf001}/mapping_files.parquet", f"{feed}/mapping_files.parquet")
+    assert refresh.refresh(spark, feed, table, PERIOD_S) == 2
+    state = refresh._state(spark, refresh.committed(spark, table)[-1]["attempt"])
+    assert len({os.path.dirname(s["results"]) for s in state["slots"]}) == 2
