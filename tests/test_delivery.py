@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.operators import otlp
+from gaugeline.operators import catalog, otlp
 from gaugeline.plans import publishing
 from gaugeline.sources.tables import Tables
 from gaugeline.streaming import delivery
@@ -41,6 +41,15 @@ def test_answers_are_not_broadcast(spark, sf001):
     assert "BroadcastHashJoin [poll_id" not in plan(otlp.batched_documents(documents.filter(~F.col("delivered"))))
 
 
+def test_collectors_take_one_look_at_the_inventory(spark, sf001):
+    """Joined with itself, a large inventory passed through the driver twice as often."""
+    endpoints = catalog.collector_endpoints(Tables(spark, sf001).targets)
+    assert "Join" not in endpoints._jdf.queryExecution().executedPlan().toString()
+    urls = {r.target_id: r.endpoint_url for r in Tables(spark, sf001).targets.collect()}
+    rows = endpoints.collect()
+    assert rows and all(r.endpoint == urls[r.target_id] and r.endpoint_host in r.endpoint for r in rows)
+
+
 @pytest.fixture(scope="module")
 def answered(spark, sf001):
     return [r.asDict() for r in publishing.answered_documents(spark, sf001).collect()]
