@@ -26,21 +26,50 @@ BLOCK_BYTES = 16 << 20
 Question = tuple[int, dict[str, np.ndarray]]
 
 
+#: Marks packed arrays of sorted keys, of which only the steps are kept.
+SORTED = b"+"
+
+
+def steps(keys: np.ndarray) -> np.ndarray:
+    """From each sorted 64-bit key to the next: the step of its upper half and, where that is 0, of its lower half."""
+    upper, lower = np.diff(keys >> np.uint64(32), prepend=np.uint64(0)), keys & np.uint64(2**32 - 1)
+    return upper << np.uint64(32) | np.where(upper == 0, np.diff(lower, prepend=np.uint64(0)), lower)
+
+
+def keys_of(steps: np.ndarray) -> np.ndarray:
+    """The keys that have these ``steps``."""
+    upper, lower = steps >> np.uint64(32), steps & np.uint64(2**32 - 1)
+    added = np.cumsum(lower)
+    # What was added before a new upper half doesn't count; the sum never falls, so its maximum finds it.
+    before = np.maximum.accumulate(np.where(upper > 0, added - lower, 0))
+    return np.cumsum(upper) << np.uint64(32) | added - before
+
+
 def pack(values: np.ndarray) -> bytes:
-    """Compress an array, bytes of equal weight together."""
+    """Compress an array, bytes of equal weight together and without the upper bytes that no number needs."""
     import zstandard
 
     values = np.ascontiguousarray(values)
-    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
-    return values.dtype.char.encode() + zstandard.compress(planes.tobytes(), 1)
+    mark = values.dtype.char.encode()
+    if values.dtype == np.uint64 and len(values) and (values[1:] >= values[:-1]).all():
+        mark, values = SORTED, steps(values)
+    width = values.itemsize
+    if len(values) and values.dtype.kind in "iu" and values.min() >= 0:
+        width = max(1, -(-int(values.max()).bit_length() // 8))
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize)[:, :width].T
+    return mark + bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
     import zstandard
 
-    kind = np.dtype(data[:1].decode())
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(kind.itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
+    in_order = data[:1] == SORTED
+    kind = np.dtype(np.uint64 if in_order else data[:1].decode())
+    planes = np.frombuffer(zstandard.decompress(data[2:]), np.uint8).reshape(data[1], -1)
+    values = np.zeros((planes.shape[1], kind.itemsize), np.uint8)
+    values[:, : data[1]] = planes.T
+    values = values.view(kind).ravel()
+    return keys_of(values) if in_order else values
 
 
 def words(texts: pa.Array, *, lower: bool) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -18,7 +18,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.llm import bpe, exact_dedup, katz, license_scan, line_dedup, mixing, quality_rules, simhash, substring_dedup
+from gaugeline.llm import blocks, bpe, exact_dedup, katz, license_scan, line_dedup, mixing, quality_rules, simhash, substring_dedup
 from gaugeline.session import ship_package
 
 SCHEMA = "doc_id long, text string, source string, size string, row int, id string, lines int, text_hash string"
@@ -308,3 +308,15 @@ def test_empty_tables(spark, docs, scratch_dir):
         license_scan.scan_documents(none), substring_dedup.remove_repeated(none, scratch_dir + "/a"), katz.score(none, F.lit(True), scratch_dir + "/b"),
     ):
         assert result.count() == 0
+
+
+def test_sorted_keys_take_less_room():
+    """Histories of n-grams travel sorted; two words make a key."""
+    rng = np.random.default_rng(5)
+    last, first = (rng.zipf(1.3, 30_000).clip(max=10**6).astype(np.uint64) for _ in range(2))
+    keys = last << np.uint64(32) | first
+    assert len(blocks.pack(np.sort(keys))) < 0.32 * len(blocks.pack(keys))
+    edges = np.array([0, 0, 7, 2**32 - 1, 2**32, 2**32, 2**32 + 5, 2**63, 2**64 - 1, 2**64 - 1], np.uint64)
+    counts = np.array([3, 0, 70_000])
+    for some in (keys, np.sort(keys), edges, edges[:1], edges[-1:], edges[:0], counts, -counts, counts / 7, counts.astype(np.uint32), counts[1:2], counts[:0]):
+        assert np.array_equal(blocks.unpack(blocks.pack(some)), some)
