@@ -200,7 +200,8 @@ def answer(asked: DataFrame, owners: int, reply: Callable[[list[dict[str, np.nda
 
 def split(owners: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Positions that go to each owner, in a fixed order."""
-    order = np.argsort(owners, kind="stable")
+    # Numbers of 16 bits are sorted several times as fast.
+    order = np.argsort(owners.astype(np.uint16) if owners.max(initial=0) < 2**16 else owners, kind="stable")
     found, starts = np.unique(owners[order], return_index=True)
     for owner, positions in zip(found.tolist(), np.split(order, starts[1:])):
         yield owner, positions

@@ -108,11 +108,16 @@ class Block:
     def word_counts(self) -> np.ndarray:
         return np.bincount(self.tokens, self.learn, len(self.hashes)).astype(np.int64)
 
+    def words_of(self, owners: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each owner its words, by hash: sorted hashes pack better."""
+        for owner, at in blocks.split(self.hashes % np.uint64(owners)):
+            yield owner, at[np.argsort(self.hashes[at], kind="stable")]
+
     def know_words(self, told: list[dict], owners: int) -> None:
         """Take in the corpus counts and numbers of the block's words."""
         self.counts, self.numbers = np.zeros((2, len(self.hashes)), np.int64)
         answers = {one["owner"]: dict(one["arrays"]) for one in told}
-        for owner, at in blocks.split(self.hashes % np.uint64(owners)):
+        for owner, at in self.words_of(owners):
             self.counts[at] = blocks.unpack(answers[owner]["counts"])
             self.numbers[at] = blocks.unpack(answers[owner]["numbers"])
         # A text's start comes before as many words as there are ends.
@@ -150,19 +155,33 @@ class Grams:
             before = ending[place - 1]
             self.totals = shorter.counts
             # The last word stands first in a key, so histories that share it lie together.
+            self.last = shorter.word
             first, word = shorter.keys[shorter.history], block.numbers[shorter.word].astype(np.uint64)
             self.keys = (first if shorter.order == 2 else mixed(first)) ^ word << np.uint64(32)
-        found, example, self.gram = np.unique(before * words + block.tokens[self.at], return_index=True, return_inverse=True)
+        found, self.gram = np.unique(before * words + block.tokens[self.at], return_inverse=True)
         self.learned = np.bincount(self.gram, block.learn[self.at], len(found)).astype(np.int64)
         self.history, self.word = np.divmod(found, words)
         # Owners work out the probabilities after the shorter history from counts, which pack better.
         if shorter is None:
             self.lower, self.below = None, {"count": block.counts[self.word]}
         else:
-            of = ending[self.at[example]]
+            of = np.empty(len(found), np.int64)
+            of[self.gram] = ending[self.at]
             self.lower = shorter.probability[of]
             self.below = {"count": shorter.counts[of], "total": shorter.totals[shorter.history[of]]}
 
+    def dealt(self, owners: int, tokens: float) -> np.ndarray:
+        """The first owner of each history.
+
+        Histories that end in the same word go to one owner, or to several in a
+        row if the word is frequent.  Sorted keys that lie close together pack
+        much better than ones dealt out at random.
+        """
+        if self.order == 2:
+            return (self.keys % np.uint64(owners)).astype(np.int64)
+        spread = np.minimum(1 + (16 * self.block.counts[self.last] * owners // max(int(tokens), 1)), owners)
+        return self.block.numbers[self.last] % owners + (mixed(self.keys) % spread.astype(np.uint64)).astype(np.int64)
+
     def questions(self, owners: int, tokens: float) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each owner: histories, words and positions of the n-grams it is asked for.
 
@@ -179,11 +198,26 @@ class Grams:
         word = np.concatenate([self.word, np.full(len(share), -1)])
         share = np.concatenate([numbers[self.word] % spread[self.history], share])
         position = np.where(word < 0, -1, np.arange(len(word)))
-        first = ((self.keys if self.order == 2 else mixed(self.keys)) % np.uint64(owners)).astype(np.int64)
-        for owner, at in blocks.split((first[history] + share) % owners):
-            at = at[np.lexsort((numbers[word[at]], self.keys[history[at]]))]
+        # By history's key, then by word, both in one number; sorting all together is faster than owner by owner.
+        place = np.empty(len(self.keys), np.int64)
+        place[np.argsort(self.keys, kind="stable")] = np.arange(len(self.keys))
+        order = np.argsort(place[history] << 32 | np.where(word < 0, NO_WORD, numbers[word]))
+        owner_of = (self.dealt(owners, tokens)[history] + share) % owners
+        for owner, at in blocks.split(owner_of[order]):
+            at = order[at]
             yield owner, history[at], word[at], position[at]
 
+    def asked(self, owners: int, tokens: float) -> Iterator[blocks.Question]:
+        """The questions as they travel: corpus-wide keys instead of places in the block, and the counts below each n-gram."""
+        for owner, history, word, position in self.questions(owners, tokens):
+            none = position < 0
+            numbers = np.where(none, NO_WORD, self.block.numbers[word]).astype(np.uint64)
+            below = {name: np.where(none, 0, values[position]) for name, values in self.below.items()}
+            if self.order == 2:
+                # Below a pair is its word alone, whose count is sent once for all its pairs.
+                below["count"] = below["count"][np.unique(numbers, return_index=True)[1]]
+            yield owner, {"history": self.keys[history], "word": numbers, "learned": np.where(none, 0, self.learned[position]), **below}
+
     def know(self, told: list[dict], owners: int, totals: Totals) -> None:
         """Take in the corpus counts of the n-grams and work out their probabilities."""
         answers = {one["owner"]: one["arrays"] for one in told}
@@ -221,6 +255,12 @@ def count_words(asking: list[dict[str, np.ndarray]], owner: int, owners: int):
     return [{"counts": counts[at], "numbers": numbers[at]} for at in places], table, np.array([counts.sum(), known.sum()])
 
 
+def count_pairs(asking: list[dict[str, np.ndarray]], probability: Callable[..., np.ndarray]):
+    """``count_grams`` for pairs, which come with one count for each distinct word."""
+    each = [one | {"count": one["count"][np.unique(one["word"], return_inverse=True)[1]]} for one in asking]
+    return count_grams(each, probability)
+
+
 def count_grams(asking: list[dict[str, np.ndarray]], probability: Callable[..., np.ndarray]):
     """Corpus counts of n-grams, and what follows each history altogether.
 
@@ -280,7 +320,7 @@ def score(docs: DataFrame, learn: Column, folder: str, *, order: int = 3, id_col
     def ask_words(path: str, _: list[dict]) -> Iterable[blocks.Question]:
         block = Block(packed, path)
         counts = block.word_counts()
-        for owner, at in blocks.split(block.hashes % np.uint64(owners)):
+        for owner, at in block.words_of(owners):
             yield owner, {"hashes": block.hashes[at], "counts": counts[at]}
 
     blocks.answer(blocks.ask(known, n_blocks, ask_words), owners, lambda asking, owner: count_words(asking, owner, owners)).write.partitionBy("kind").parquet(told_words)
@@ -288,16 +328,6 @@ def score(docs: DataFrame, learn: Column, folder: str, *, order: int = 3, id_col
     sums = words.where("kind = 'table'").agg(F.sum(F.col("sums")[0]), F.sum(F.col("sums")[1])).first()
     totals = Totals(sums[0] or 0.0, sums[1] or 0.0)
 
-    def asked(grams: Grams, totals: Totals) -> Iterable[blocks.Question]:
-        for owner, history, word, position in grams.questions(owners, totals.tokens):
-            none = position < 0
-            yield owner, {
-                "history": grams.keys[history],
-                "word": np.where(none, NO_WORD, grams.block.numbers[word]).astype(np.uint64),
-                "learned": np.where(none, 0, grams.learned[position]),
-                **{name: np.where(none, 0, values[position]) for name, values in grams.below.items()},
-            }
-
     def known_grams(path: str, told: list[dict], totals: Totals) -> Iterator[Grams]:
         """The block's n-grams from order 2 to the last that was told of, and those of the next order."""
         block = Block(packed, path)
@@ -314,12 +344,14 @@ def score(docs: DataFrame, learn: Column, folder: str, *, order: int = 3, id_col
         def ask(path: str, told: list[dict]) -> Iterable[blocks.Question]:
             for grams in known_grams(path, told, totals):
                 pass  # only the last are asked about; earlier ones needn't stay in memory
-            yield from asked(grams, totals)
+            yield from grams.asked(owners, totals.tokens)
 
         return ask
 
     def count(totals: Totals, n: int) -> Callable:
-        return lambda asking, _: count_grams(asking, totals.unigram if n == 2 else partial(totals.share, n - 1))
+        if n == 2:
+            return lambda asking, _: count_pairs(asking, totals.unigram)
+        return lambda asking, _: count_grams(asking, partial(totals.share, n - 1))
 
     answers = words.where("kind = 'answer'").withColumn("n", F.lit(1))
     for n in range(2, order + 1):

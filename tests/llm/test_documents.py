@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -287,6 +288,27 @@ def test_language_model(docs, texts, scratch_dir, monkeypatch, order):
         assert scored[i].base_score == pytest.approx(sum(math.log10(unigram(w)) for w in t[1:]))
 
 
+def test_ngrams_travel_in_little_space(monkeypatch):
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2], "text": ["a b c b a b", "c b " * 50], "learn": [True, True]})
+    monkeypatch.setattr(blocks, "read_block", lambda folder, path: (batch.column(0), katz.pack_documents(batch)))
+    block = katz.Block("", "")
+    (owner, at), = block.words_of(1)
+    assert np.all(np.diff(block.hashes[at].astype(object)) > 0)
+    block.counts, block.numbers = block.word_counts(), np.arange(len(block.hashes))
+    (_, asked), = katz.Grams(block).asked(1, block.counts.sum())
+    assert len(asked["word"]) > len(asked["count"]) == len(set(asked["word"].tolist()))
+
+    triples = katz.Grams(block)
+    triples.counts, triples.probability = triples.learned, np.ones(len(triples.word))
+    triples = katz.Grams(block, triples)
+    dealt = triples.dealt(1000, 1e9)
+    assert len(set(dealt.tolist())) == len(set(triples.last.tolist())) < len(dealt)
+
+    given = []
+    katz.count_pairs([asked], lambda counts: given.append(counts) or np.zeros(len(counts)))
+    assert given[0].tolist() == [block.counts[w] if w < len(block.counts) else 0 for w in asked["word"].tolist()]
+
+
 def test_copies_leave_good_turing_discounts():
     # Made-up texts with rare and frequent words; every tenth stands there five times.
     rng = random.Random(5)
