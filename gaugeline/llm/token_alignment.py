@@ -19,10 +19,11 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,9 @@ from pyspark.sql import functions as F
 #: Bytes of text in a block; a longer text is a block of its own.
 BLOCK_BYTES = 8 << 20
 
+#: Bytes of text whose rows are made at a time.
+PART_BYTES = 1 << 20
+
 #: From a space up to the next one that follows anything but white space.
 PIECE = re.compile(r" (?:[^ ]+|(?<!\S) )*")
 
@@ -43,8 +47,9 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
 
 
-#: Pieces that are encoded together, as one text.
+#: Pieces that are encoded together, as one text, and those that are aligned together.
 TOGETHER = 2000
+ALIGNED = 10 * TOGETHER
 
 
 class Side:
@@ -162,6 +167,19 @@ class Alignment:
     ``exact`` and has no tokens.
     """
 
+    @classmethod
+    def of_all(cls, pieces: list[str], sides: tuple[ByteLevel, Pieces]) -> Alignment:
+        """Like ``Alignment(pieces, sides)``, but some pieces at a time, to save memory."""
+        whole, parts = cls([], sides), []
+        for start in range(0, len(pieces), ALIGNED):
+            part = vars(cls(pieces[start : start + ALIGNED], sides))
+            part["link_piece"] += np.int32(start)
+            whole.texts += part.pop("texts")
+            parts.append(part)
+        for name in parts[0] if parts else ():
+            setattr(whole, name, np.concatenate([part[name] for part in parts]))
+        return whole
+
     def __init__(self, pieces: list[str], sides: tuple[ByteLevel, Pieces]):
         (ids_a, self.tokens_a, exact_a), (ids_b, self.tokens_b, exact_b) = (side.encode(pieces) for side in sides)
         self.exact = exact_a & exact_b
@@ -210,28 +228,41 @@ def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
 
 
+def cuts(texts: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Rows in a row with about ``size`` bytes of text; a longer text stands alone or ends its part."""
+    sizes = pc.fill_null(pc.binary_length(texts.column(1)), 0).to_numpy(zero_copy_only=False)
+    edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1).tolist(), len(texts)]
+    for start, stop in zip(edges, edges[1:]):
+        if start < stop:
+            yield texts.slice(start, stop - start)
+
+
 def align_block(block: int, texts: pa.RecordBatch, sides: tuple[ByteLevel, Pieces]) -> Iterator[dict[str, pa.Array]]:
-    """The rows of one block, texts first."""
+    """The rows of one block, texts first and those in parts, because spelled groups take several times a text's space."""
     number: defaultdict[str, int] = defaultdict(count().__next__)
-    cut = [[number[p] for p in PIECE.findall(" " + t)] if t else [] for t in texts.column(1).to_pylist()]
-    offsets = np.concatenate([[0], np.cumsum([len(c) for c in cut])]).astype(np.int64)
-    pieces = np.fromiter(chain.from_iterable(cut), np.int32, offsets[-1])
-    found = Alignment(list(number), sides)
-
-    whole = sums(~found.exact[pieces], offsets) == 0
-    spelled = ["".join([found.texts[p] for p in c])[1:] if ok else "" for c, ok in zip(cut, whole.tolist())]
-    pieces = pieces[np.repeat(whole, np.diff(offsets))]
-    offsets = np.concatenate([[0], np.cumsum(np.diff(offsets) * whole)])
-    yield {
-        "id": texts.column(0),
-        **{
-            name: pa.array(sums(values[pieces], offsets))
-            for name, values in (("n_a", found.tokens_a), ("n_b", found.tokens_b), ("n_groups", found.groups), ("n_links", found.links))
-        },
-        "groups": pa.array(spelled, pa.string()),
-        "pieces": lists(pieces, offsets),
-    }
-    often = np.bincount(pieces, minlength=len(number))
+    cut = [array("i", map(number.__getitem__, PIECE.findall(" " + t) if t else [])) for part in cuts(texts, PART_BYTES) for t in part.column(1).to_pylist()]
+    found = Alignment.of_all(list(number), sides)
+
+    often, done = np.zeros(len(number), np.int64), 0
+    for part in cuts(texts, PART_BYTES):
+        own = cut[done : done + len(part)]
+        done += len(part)
+        offsets = np.concatenate([[0], np.cumsum([len(c) for c in own])]).astype(np.int64)
+        pieces = np.frombuffer(b"".join(own), np.int32)
+        whole = sums(~found.exact[pieces], offsets) == 0
+        spelled = ["".join([found.texts[p] for p in c])[1:] if ok else "" for c, ok in zip(own, whole.tolist())]
+        pieces = pieces[np.repeat(whole, np.diff(offsets))]
+        offsets = np.concatenate([[0], np.cumsum(np.diff(offsets) * whole)])
+        often += np.bincount(pieces, minlength=len(number))
+        yield {
+            "id": part.column(0),
+            **{
+                name: pa.array(sums(values[pieces], offsets))
+                for name, values in (("n_a", found.tokens_a), ("n_b", found.tokens_b), ("n_groups", found.groups), ("n_links", found.links))
+            },
+            "groups": pa.array(spelled, pa.string()),
+            "pieces": lists(pieces, offsets),
+        }
     order = np.lexsort((found.link_b, found.link_a))
     a, b, piece = found.link_a[order], found.link_b[order], found.link_piece[order]
     starts = np.flatnonzero(np.diff(a, prepend=-1) | np.diff(b, prepend=-1))
@@ -242,15 +273,6 @@ def align_block(block: int, texts: pa.RecordBatch, sides: tuple[ByteLevel, Piece
     }
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-        edges = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_BYTES)) + 1).tolist(), len(batch)]
-        for start, stop in zip(edges, edges[1:]):
-            if start < stop:
-                yield batch.slice(start, stop - start)
-
-
 def align(
     docs: DataFrame, byte_vocabulary: str, piece_model: str, work_dir: str, *, id_col: str = "doc_id", text_col: str = "text",
     describe: Callable[[Column], Column] = lambda groups: groups,
@@ -277,7 +299,7 @@ def align(
     def aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = tokenizers(*files.value)
         first = TaskContext.get().partitionId() << 32
-        for block, texts in enumerate(blocks(batches), first):
+        for block, texts in enumerate((texts for batch in batches for texts in cuts(batch, BLOCK_BYTES)), first):
             for columns in align_block(block, texts, sides):
                 size = len(columns["pieces"])
                 kinds = {"groups": pa.string(), "a": pa.int32(), "b": pa.int32(), "id": texts.schema.field(0).type}

@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -84,3 +85,23 @@ def test_groups_links_and_counts(spark, scratch_dir):
 def test_empty_table(spark, scratch_dir):
     ship_package(spark)
     assert token_alignment.align(spark.createDataFrame([], "doc_id long, text string"), *FILES, scratch_dir).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(FILES[0]), reason="TOKENIZER_DIR has no vocabulary files")
+def test_rows_of_a_large_block_come_in_parts(monkeypatch):
+    with open(FILES[0], encoding="utf-8") as spec, open(FILES[1], "rb") as model:
+        sides = token_alignment.tokenizers(spec.read(), model.read())
+    rng = random.Random(7)
+    rows = [" ".join(f"{rng.randrange(10**6):x}" for _ in range(1500)) for _ in range(400)]
+    batch = pa.RecordBatch.from_pydict({"id": range(len(rows)), "text": rows})
+    *of_texts, of_links = token_alignment.align_block(0, batch, sides)
+    assert pa.chunked_array([part["id"] for part in of_texts]).to_pylist() == list(range(len(rows)))
+    assert len(of_texts) > 3 and max(part["groups"].nbytes for part in of_texts) < 10 << 20
+    assert len({p for pieces in of_links["pieces"].to_pylist() for p in pieces}) > token_alignment.ALIGNED
+
+    monkeypatch.setattr(token_alignment, "ALIGNED", 10**9)
+    monkeypatch.setattr(token_alignment, "PART_BYTES", 10**9)
+    at_once, links = token_alignment.align_block(0, batch, sides)
+    assert links == of_links
+    for name, column in at_once.items():
+        assert pa.chunked_array([part[name] for part in of_texts]).to_pylist() == column.to_pylist()
