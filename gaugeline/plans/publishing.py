@@ -193,6 +193,7 @@ def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_backfill_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every undelivered point in batches ready to be sent again."""
-    undelivered = answered_documents(spark, tables_dir).filter(~F.col("delivered"))
-    batches = otlp.batched_documents(undelivered)
+    undelivered = answered_documents(spark, tables_dir).filter(~F.col("delivered")).select("endpoint", "time_unix_nano", "poll_id", "body")
+    # Numbering reads its rows twice.  Stored first, the few undelivered ones don't take all replies to be decoded again.
+    batches = otlp.batched_documents(_published(spark, "undelivered", undelivered))
     return _published(spark, "batches", batches.repartitionByRange("endpoint", "batch").sortWithinPartitions("endpoint", "batch"))

@@ -84,6 +84,20 @@ def test_backfill_holds_every_document_in_order(spark, answered):
         assert len(json.loads(r.body)["resourceMetrics"][0]["scopeMetrics"][0]["metrics"]) == len(part)
 
 
+def test_backfill_settles_polls_once(spark, sf001, monkeypatch):
+    """Numbering reads its rows twice, so they must not come straight from the captures."""
+    files, batched = [], otlp.batched_documents
+
+    def noted(documents):
+        files.extend(documents.inputFiles())
+        return batched(documents)
+
+    monkeypatch.setattr(otlp, "batched_documents", noted)
+    undelivered = publishing.answered_documents(spark, sf001).filter(~F.col("delivered")).count()
+    assert publishing.delivery_backfill_at(spark, sf001).agg(F.sum("documents")).first()[0] == undelivered > 0
+    assert files and not [f for f in files if f"{sf001}/" in f]
+
+
 def test_live_delivery_takes_polls_sent_after_its_start(spark, sf001, answered, scratch_dir):
     """The feed arrives in two halves with a restart in between."""
     feed, work, middle = f"{scratch_dir}/feed", f"{scratch_dir}/work", F.lit("2026-03-05").cast("timestamp")
